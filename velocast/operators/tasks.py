@@ -8,7 +8,10 @@ no step funnels the tables through one task.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,10 @@ TASK_COLUMNS = [
     "id", "suggestion_id", "from_station_id", "to_station_id", "qty", "reason", "priority",
     "status", "worker_id", "created_at", "assigned_at", "completed_at", "notes",
 ]
+# The pandas step below runs on executors; shipping it by value means
+# executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Urgency of task priorities, most urgent first; anything else ranks last.
 PRIORITY_ORDER = ["critical", "high", "medium", "low"]
 
@@ -359,7 +366,7 @@ def approve_station_suggestions(suggestions: DataFrame, requests: DataFrame) ->
     ap = requests.where(F.col("action") == "approve").groupBy(F.col("target_id").alias("id")).agg(
         F.min("requested_at").alias("approved_at")
     )
-    pend = suggestions.where(F.col("status") == "pending").join(ap, "id")
+    pend = suggestions.drop("approved_at").where(F.col("status") == "pending").join(ap, "id")
     add = F.when(F.col("to_station_id").isNotNull(), F.col("qty"))
     remove = F.when(F.col("to_station_id").isNull(), F.col("qty"))
     return pend.select(
