@@ -1,7 +1,358 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Reference SQL (DuckDB dialect) stating what queries return.
 
-Tests run these over the same Parquet tables and compare results with the
-Spark jobs. Each constant is named for what it computes.
+Each constant is named for what it computes and reads the project's tables
+as views under their own names. Tests run them over the same Parquet files
+and compare with the Spark jobs. They are written the plain way (correlated
+subqueries, cross joins, windows over everything), which is what makes
+them a good check and a poor plan at scale.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+AS_OF = "TIMESTAMP '2025-07-27 00:00:00'"
+
+HAVERSINE = (
+    "(2 * 6371000 * asin(sqrt(power(sin(radians({la2} - {la1}) / 2), 2) + cos(radians({la1})) * "
+    "cos(radians({la2})) * power(sin(radians({lo2} - {lo1}) / 2), 2))))"
+)
+
+DEMAND_PROFILE = """
+WITH m AS (
+  SELECT start_station_id AS station_id, started_at AS m_at, 0 AS arr FROM trip_history
+   WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, ended_at, 1 FROM trip_history
+   WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL
+), c AS (
+  SELECT station_id, dayofweek(m_at) AS dw, hour(m_at) AS hh, minute(m_at) // 15 AS qq,
+         sum(arr) AS a, sum(1 - arr) AS d
+    FROM m GROUP BY ALL
+)
+SELECT station_id, dw::INT AS day_of_week, hh::INT AS hour_of_day, qq::INT AS quarter_hour,
+       a / k AS avg_arrivals_15m, d / k AS avg_departures_15m, (a - d) / k AS avg_net_flow_15m
+  FROM (SELECT *, ((a > 0)::INT + (d > 0)::INT)::DOUBLE AS k FROM c)
+"""
+
+FORECASTS = f"""
+WITH p AS ({DEMAND_PROFILE}),
+pts AS (
+  SELECT i.*, dayofweek(last_reported) AS dw, hour(last_reported) AS hh, minute(last_reported) // 15 AS qq
+    FROM station_inventory i
+   WHERE last_reported IS NOT NULL AND station_id IN (SELECT station_id FROM station)
+),
+f AS (
+  SELECT pts.*, COALESCE(
+    (SELECT avg_net_flow_15m FROM p WHERE p.station_id = pts.station_id AND p.day_of_week = dw
+        AND p.hour_of_day = hh AND p.quarter_hour = qq),
+    (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = pts.station_id AND p.day_of_week = dw
+        AND p.hour_of_day = hh),
+    (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = pts.station_id AND p.hour_of_day = hh
+        AND p.quarter_hour = qq),
+    (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = pts.station_id),
+    0) AS flow
+  FROM pts
+),
+r AS (SELECT *, round(current_bikes + flow) AS raw FROM f)
+SELECT station_id, last_reported AS forecast_ts,
+       greatest(0, least(capacity, raw))::INT AS predicted_bikes_15m,
+       CASE WHEN raw <= 2 THEN 'empty_soon' WHEN raw >= capacity - 3 THEN 'full_soon' ELSE 'balanced' END
+         AS risk_status,
+       flow AS expected_net_flow, current_bikes, capacity
+  FROM r
+"""
+
+RUN_FORECAST = f"SELECT station_id, forecast_ts, predicted_bikes_15m, risk_status FROM ({FORECASTS})"
+
+_ROLES = f"""
+fc AS ({FORECASTS}),
+snap AS (
+  SELECT fc.station_id, fc.forecast_ts, fc.predicted_bikes_15m AS p, fc.risk_status AS risk,
+         s.lat, s.lon, i.capacity, round(i.capacity * 0.5)::INT AS target
+    FROM fc JOIN station s USING (station_id) JOIN station_inventory i USING (station_id)
+   WHERE fc.forecast_ts = (SELECT max(forecast_ts) FROM fc) AND s.lat IS NOT NULL AND s.lon IS NOT NULL
+),
+src AS (
+  SELECT station_id, lat, lon, p - target AS available,
+         CASE WHEN risk = 'full_soon' THEN 1 ELSE 2 END AS pr
+    FROM snap WHERE p > target AND risk <> 'empty_soon'
+),
+snk AS (
+  SELECT station_id, lat, lon, target - p AS needed, capacity, p,
+         CASE WHEN risk = 'empty_soon' THEN 1 ELSE 2 END AS pr, risk
+    FROM snap WHERE p < target AND risk <> 'full_soon'
+)
+"""
+
+BUILD_SUGGESTIONS = f"""
+WITH {_ROLES},
+pairs AS (
+  SELECT src.station_id AS f, snk.station_id AS t, least(available, needed) AS mv, snk.pr,
+         {HAVERSINE.format(la1='src.lat', lo1='src.lon', la2='snk.lat', lo2='snk.lon')} AS dm,
+         row_number() OVER (PARTITION BY src.station_id ORDER BY snk.pr,
+           sqrt(power(snk.lat - src.lat, 2) + power(snk.lon - src.lon, 2)), snk.station_id) AS rn
+    FROM src CROSS JOIN snk WHERE src.station_id <> snk.station_id
+)
+SELECT row_number() OVER (ORDER BY f, t) AS job_id, f AS from_station_id, t AS to_station_id,
+       mv::INT AS bikes_to_move, dm AS distance_m, pr AS priority,
+       (SELECT max(forecast_ts) FROM fc) AS forecast_ts, {AS_OF} AS created_at
+  FROM pairs WHERE rn = 1 AND mv > 0
+"""
+
+RADIUS_PAIRS_M = f"""
+WITH {_ROLES}
+SELECT * FROM (
+  SELECT src.station_id AS from_station_id, snk.station_id AS to_station_id,
+         {HAVERSINE.format(la1='src.lat', lo1='src.lon', la2='snk.lat', lo2='snk.lon')} AS distance_m,
+         src.pr AS source_priority, snk.pr AS sink_priority, available, needed,
+         least(available, needed)::INT AS move_count
+    FROM src CROSS JOIN snk WHERE src.station_id <> snk.station_id)
+ WHERE distance_m <= 5000
+"""
+
+NEAREST_SOURCE_SUGGESTIONS_KEYS = f"""
+WITH {_ROLES},
+pairs AS (
+  SELECT src.station_id AS f, snk.station_id AS t, src.pr AS spr,
+         {HAVERSINE.format(la1='src.lat', lo1='src.lon', la2='snk.lat', lo2='snk.lon')} AS dm,
+         least(available, needed)::INT AS qty
+    FROM src CROSS JOIN snk WHERE src.station_id <> snk.station_id AND snk.risk = 'empty_soon'
+)
+SELECT t AS to_station_id, f AS from_station_id, qty, dm AS distance_m FROM (
+  SELECT *, row_number() OVER (PARTITION BY t ORDER BY spr, dm, f) AS rn FROM pairs WHERE dm <= 5000)
+ WHERE rn = 1
+"""
+
+RISK_COUNTS = f"SELECT risk_status, count(*)::BIGINT AS forecasts FROM ({FORECASTS}) GROUP BY 1"
+
+TIME_TO_STOCKOUT = f"""
+SELECT station_id, current_bikes, capacity, expected_net_flow,
+       CASE WHEN current_bikes IS NULL THEN NULL
+            WHEN expected_net_flow < 0 THEN greatest(0, current_bikes / (-expected_net_flow) * 15)
+            WHEN capacity IS NULL THEN NULL
+            WHEN expected_net_flow > 0 THEN greatest(0, (capacity - current_bikes) / expected_net_flow * 15)
+       END AS minutes_to_stockout,
+       CASE WHEN expected_net_flow < 0 THEN 'empty' WHEN expected_net_flow > 0 THEN 'full' ELSE 'none' END
+         AS direction
+  FROM ({FORECASTS})
+"""
+
+STATION_CARDS = """
+WITH l AS (
+  SELECT station_id, num_bikes_available FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC NULLS LAST, id DESC) AS rn
+      FROM station_status WHERE station_id IN (SELECT station_id FROM station))
+   WHERE rn = 1
+), x AS (
+  SELECT s.station_id, s.station_name, s.lat, s.lon, COALESCE(s.capacity, 0) AS cap,
+         COALESCE(l.num_bikes_available, 0) AS av
+    FROM station s LEFT JOIN l USING (station_id)
+)
+SELECT station_id AS id, station_name AS name, lat, lon AS lng, cap::INT AS capacity, av::INT AS available,
+       CASE WHEN cap <= 0 THEN 'balanced' WHEN av / cap <= 0.1 THEN 'critical' WHEN av / cap >= 0.9 THEN 'critical'
+            WHEN av / cap <= 0.2 THEN 'warning' WHEN av / cap >= 0.8 THEN 'warning' ELSE 'balanced' END AS status,
+       CASE WHEN cap <= 0 THEN 'null' WHEN av / cap <= 0.1 THEN 'empty' WHEN av / cap >= 0.9 THEN 'full'
+            WHEN av / cap <= 0.2 THEN 'empty' WHEN av / cap >= 0.8 THEN 'full' ELSE 'null' END AS type
+  FROM x
+"""
+
+LATEST_STATUS = """
+SELECT station_id, id, num_bikes_available, num_docks_available, last_reported, ts, is_installed, is_renting,
+       is_returning
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC NULLS LAST, id DESC) AS rn
+          FROM station_status)
+ WHERE rn = 1
+"""
+
+RECENT_TRIPS = """
+SELECT ride_id, start_station_id, end_station_id, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 60e6 AS duration_minutes, rideable_type, member_casual
+  FROM trip_history WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+ ORDER BY started_at DESC, ride_id LIMIT 5
+"""
+
+DURATION_BY_RIDEABLE = """
+SELECT rideable_type, count(*)::BIGINT AS trip_count,
+       round(avg((epoch_us(ended_at) - epoch_us(started_at))::DECIMAL(38, 6) / 60000000), 1)::DOUBLE
+         AS avg_duration_minutes,
+       round(min((epoch_us(ended_at) - epoch_us(started_at))::DECIMAL(38, 6) / 60000000), 1)::DOUBLE
+         AS min_duration_minutes,
+       round(max((epoch_us(ended_at) - epoch_us(started_at))::DECIMAL(38, 6) / 60000000), 1)::DOUBLE
+         AS max_duration_minutes
+  FROM trip_history WHERE started_at IS NOT NULL AND ended_at IS NOT NULL AND ended_at > started_at
+ GROUP BY 1
+"""
+
+BUSIEST_STATIONS = """
+WITH e AS (
+  SELECT start_station_id AS station_id FROM trip_history WHERE start_station_id IS NOT NULL
+  UNION ALL SELECT end_station_id FROM trip_history WHERE end_station_id IS NOT NULL
+)
+SELECT station_id, station_name, count(*)::BIGINT AS total_trips
+  FROM e JOIN station USING (station_id) GROUP BY 1, 2 ORDER BY 3 DESC, 1 LIMIT 5
+"""
+
+FULLEST_STATIONS = """
+SELECT i.station_id, s.station_name, i.current_bikes, i.capacity,
+       round(100.0 * i.current_bikes / i.capacity, 1)::DOUBLE AS fill_percentage, i.last_reported
+  FROM station_inventory i JOIN station s USING (station_id)
+ WHERE i.capacity <> 0 AND i.current_bikes IS NOT NULL
+ ORDER BY fill_percentage DESC, i.station_id LIMIT 5
+"""
+
+STATION_FLOWS_HOURLY = f"""
+WITH m AS (
+  SELECT start_station_id AS station_id, date_trunc('hour', started_at) AS time_bin, 1 AS o, 0 AS i
+    FROM trip_history WHERE start_station_id IS NOT NULL AND started_at >= {AS_OF} - INTERVAL 30 DAY
+  UNION ALL
+  SELECT end_station_id, date_trunc('hour', ended_at), 0, 1
+    FROM trip_history WHERE end_station_id IS NOT NULL AND ended_at >= {AS_OF} - INTERVAL 30 DAY
+)
+SELECT station_id, time_bin, sum(o)::BIGINT AS outflow_count, sum(i)::BIGINT AS inflow_count,
+       (sum(i) - sum(o))::BIGINT AS net_flow
+  FROM m GROUP BY 1, 2
+"""
+
+ROLLING_OUTFLOW = f"""
+WITH g AS (
+  SELECT start_station_id AS station_id, date_trunc('hour', started_at) AS hour, count(*)::BIGINT AS outflow_count,
+         round(avg(duration) / 60, 2) AS avg_duration_mins
+    FROM trip_history
+   WHERE started_at >= {AS_OF} - INTERVAL 7 DAY AND start_station_id IN (SELECT station_id FROM station)
+   GROUP BY 1, 2
+)
+SELECT g.station_id, s.station_name, hour, outflow_count, avg_duration_mins,
+       avg(outflow_count) OVER (PARTITION BY g.station_id ORDER BY hour ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS rolling_avg_3hr
+  FROM g JOIN station s USING (station_id)
+"""
+
+QUALITY_CHECKS = f"""
+WITH p AS ({DEMAND_PROFILE}), fc AS ({FORECASTS}), q AS (
+SELECT 'station_geometry' AS "check", count(*)::BIGINT AS checked,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL)::BIGINT AS failing, 'FAIL' AS kind FROM station
+UNION ALL
+SELECT 'trip_endpoints', count(*), count(*) FILTER (WHERE start_station_id IS NULL OR end_station_id IS NULL),
+       'WARNING' FROM trip_history
+UNION ALL
+SELECT 'trip_timestamps', count(*) FILTER (WHERE started_at IS NOT NULL AND ended_at IS NOT NULL),
+       count(*) FILTER (WHERE started_at >= ended_at), 'FAIL' FROM trip_history
+UNION ALL
+SELECT 'inventory_bounds', count(*), count(*) FILTER (WHERE current_bikes > capacity OR current_bikes < 0), 'FAIL'
+  FROM station_inventory
+UNION ALL
+SELECT 'forecast_bounds', count(*),
+       count(*) FILTER (WHERE fc.predicted_bikes_15m > i.capacity OR fc.predicted_bikes_15m < 0), 'FAIL'
+  FROM fc JOIN station_inventory i USING (station_id)
+UNION ALL
+SELECT 'orphan_demand', count(*), count(*) FILTER (WHERE station_id NOT IN (SELECT station_id FROM station)), 'FAIL'
+  FROM p
+)
+SELECT "check", checked::BIGINT AS checked, failing::BIGINT AS failing,
+       CASE WHEN failing = 0 THEN '✓ PASS' WHEN kind = 'WARNING' THEN '⚠ WARNING' ELSE '✗ FAIL' END AS status
+  FROM q
+"""
+
+CHECK_TRIP_DURATION = """
+SELECT ride_id, duration AS stored_duration,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS computed_duration,
+       CASE WHEN abs(duration - (epoch_us(ended_at) - epoch_us(started_at)) / 1e6) < 1 THEN 'PASS' ELSE 'FAIL' END
+         AS status
+  FROM trip_history
+"""
+
+MOVEMENT_BY_HOUR = """
+WITH h AS (SELECT range::INT AS hour_of_day FROM range(24)),
+p AS (SELECT hour(started_at) AS h, count(*) AS n FROM trip_history WHERE started_at IS NOT NULL GROUP BY 1),
+r AS (SELECT hour(ended_at) AS h, count(*) AS n FROM trip_history WHERE ended_at IS NOT NULL GROUP BY 1)
+SELECT hour_of_day, COALESCE(p.n, 0)::BIGINT AS pickups, COALESCE(r.n, 0)::BIGINT AS returns
+  FROM h LEFT JOIN p ON p.h = hour_of_day LEFT JOIN r ON r.h = hour_of_day
+"""
+
+TABLE_PROFILE = """
+SELECT 'station' AS table_name, count(*)::BIGINT AS row_count, min(created_at) AS earliest, max(created_at) AS latest
+  FROM station
+UNION ALL SELECT 'station_inventory', count(*), min(last_reported), max(last_reported) FROM station_inventory
+UNION ALL SELECT 'station_status', count(*), min(last_reported), max(last_reported) FROM station_status
+UNION ALL SELECT 'trip_history', count(*), min(started_at), max(started_at) FROM trip_history
+UNION ALL SELECT 'suggestions', count(*), min(created_at), max(created_at) FROM suggestions
+UNION ALL SELECT 'tasks', count(*), min(created_at), max(created_at) FROM tasks
+"""
+
+IMBALANCE_SCORES = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT st.*, row_number() OVER (PARTITION BY st.station_id ORDER BY last_reported DESC, id DESC) AS rn
+      FROM station_status st WHERE is_installed AND station_id IN (SELECT station_id FROM station))
+   WHERE rn = 1
+)
+SELECT l.station_id, s.station_name, l.num_bikes_available, l.num_docks_available, s.capacity,
+       CASE WHEN s.capacity <> 0 THEN round(100.0 * l.num_bikes_available / s.capacity, 2)::DOUBLE END
+         AS utilization_rate,
+       CASE WHEN l.num_bikes_available < 0.15 * s.capacity THEN 'CRITICAL'
+            WHEN l.num_bikes_available < 0.30 * s.capacity THEN 'HIGH'
+            WHEN l.num_bikes_available > 0.85 * s.capacity THEN 'OVERFULL' ELSE 'NORMAL' END AS urgency_level,
+       l.last_reported AS last_updated
+  FROM l JOIN station s USING (station_id)
+"""
+
+DISPATCH_FIFO = """
+WITH r AS (
+  SELECT request_id, worker_id, row_number() OVER (ORDER BY requested_at, request_id) AS n
+    FROM task_requests WHERE action = 'dispatch'
+), t AS (
+  SELECT id, row_number() OVER (ORDER BY created_at, id) AS n FROM tasks WHERE status = 'ready'
+)
+SELECT request_id, worker_id, t.id AS task_id, CASE WHEN t.id IS NULL THEN 'no_task' ELSE 'assigned' END AS outcome
+  FROM r LEFT JOIN t USING (n)
+"""
+
+COMPLETE_TASKS = """
+SELECT r.request_id, r.target_id AS task_id,
+       CASE WHEN t.id IS NULL THEN 'not_found' ELSE 'completed' END AS outcome, t.worker_id
+  FROM task_requests r LEFT JOIN tasks t ON t.id = r.target_id
+ WHERE r.action = 'complete'
+"""
+
+STOCKOUT_RATE_HOURLY = """
+WITH l AS (
+  SELECT hour, station_id, num_bikes_available AS b, num_docks_available AS d FROM (
+    SELECT *, date_trunc('hour', last_reported) AS hour,
+           row_number() OVER (PARTITION BY station_id, date_trunc('hour', last_reported)
+                              ORDER BY last_reported DESC, id DESC) AS rn
+      FROM station_status WHERE last_reported IS NOT NULL)
+   WHERE rn = 1
+), h AS (
+  SELECT hour, count(*)::BIGINT AS reporting,
+         count(*) FILTER (WHERE COALESCE(b <= 0, false) OR COALESCE(d = 0, false))::BIGINT AS stocked_out
+    FROM l GROUP BY 1
+)
+SELECT a.hour, a.reporting, a.stocked_out, 100.0 * a.stocked_out / a.reporting AS rate_pct,
+       100.0 * a.stocked_out / a.reporting - 100.0 * p.stocked_out / p.reporting AS change_pct,
+       100.0 * a.stocked_out / a.reporting > 5 AS above_target
+  FROM h a LEFT JOIN h p ON p.hour = a.hour - INTERVAL 1 HOUR
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "build_station_flow_15min": DEMAND_PROFILE,
+    "run_forecast": RUN_FORECAST,
+    "build_suggestions": BUILD_SUGGESTIONS,
+    "rebalance_next_15min": BUILD_SUGGESTIONS,
+    "radius_pairs_m": RADIUS_PAIRS_M,
+    "risk_counts": RISK_COUNTS,
+    "time_to_stockout": TIME_TO_STOCKOUT,
+    "station_cards": STATION_CARDS,
+    "latest_status": LATEST_STATUS,
+    "recent_trips": RECENT_TRIPS,
+    "duration_by_rideable": DURATION_BY_RIDEABLE,
+    "busiest_stations": BUSIEST_STATIONS,
+    "fullest_stations": FULLEST_STATIONS,
+    "station_flows_hourly": STATION_FLOWS_HOURLY,
+    "rolling_outflow": ROLLING_OUTFLOW,
+    "check_trip_duration": CHECK_TRIP_DURATION,
+    "movement_by_hour": MOVEMENT_BY_HOUR,
+    "table_profile": TABLE_PROFILE,
+    "imbalance_scores": IMBALANCE_SCORES,
+    "dispatch_fifo": DISPATCH_FIFO,
+    "complete_tasks": COMPLETE_TASKS,
+    "stockout_rate_hourly": STOCKOUT_RATE_HOURLY,
+    "quality_checks": QUALITY_CHECKS,
+    "nearest_source_suggestions": NEAREST_SOURCE_SUGGESTIONS_KEYS,
+}
