@@ -64,15 +64,14 @@ def parse_trip_timestamp(cell: Column | str) -> Column:
     c = F.col(cell) if isinstance(cell, str) else cell
     s = F.trim(c)
     ok = s.rlike(TRIP_TS_SHAPE)
-    date = F.regexp_extract(s, TRIP_TS_SHAPE, 1)
-    clock = F.regexp_extract(s, TRIP_TS_SHAPE, 2)
-    frac = F.substring(F.regexp_extract(s, TRIP_TS_SHAPE, 3), 1, 7)
-    local = F.concat(date, F.lit(" "), clock, frac).try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(s, TRIP_TS_SHAPE, 5) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_min = (
-        F.regexp_extract(s, TRIP_TS_SHAPE, 6).try_cast("int") * 60
-        + F.regexp_extract(s, TRIP_TS_SHAPE, 7).try_cast("int")
-    )
-    has_off = F.regexp_extract(s, TRIP_TS_SHAPE, 4) != ""
+    # The shape fixes the first 19 characters; the rest is fraction and offset.
+    base = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8))
+    rest = F.substring(s, 20, 64)
+    frac = F.substring(F.regexp_extract(rest, r"^(\.\d+)", 1), 1, 7)
+    off = F.regexp_extract(rest, r"([+-]\d{2}:?\d{2})$", 1)
+    local = F.concat(base, frac).try_cast("timestamp_ntz")
+    digits = F.regexp_replace(off, ":", "")
+    off_min = F.substring(digits, 2, 2).try_cast("int") * 60 + F.substring(digits, 4, 2).try_cast("int")
+    sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), sign * off_min, F.lit(0))
-    return F.when(ok, F.when(has_off, shifted).otherwise(local))
+    return F.when(ok, F.when(off != "", shifted).otherwise(local))

@@ -101,7 +101,7 @@ def _grid_start(points: DataFrame) -> tuple[float, float] | None:
         return None
     extent = max(b["a1"] - b["a0"], b["o1"] - b["o0"], 1e-9)
     spacing = extent / math.sqrt(b["n"])
-    return max(spacing / 4.0, 1e-7), extent
+    return max(spacing, 1e-7), extent
 
 
 def nearest_by_planar(queries: DataFrame, targets: DataFrame, qkey: str = "q_id", tkey: str = "t_id") -> DataFrame:
@@ -111,43 +111,41 @@ def nearest_by_planar(queries: DataFrame, targets: DataFrame, qkey: str = "q_id"
     Level by level the grid coarsens by 2. A query is settled when its best
     candidate among the 3 x 3 cells around it lies within one cell width,
     because every target outside those cells is farther than that. Only
-    unsettled queries go on, so each level touches few candidates.
+    unsettled queries go on, so each level touches few candidates, and the
+    last level (cells wider than all points) settles everything.
     """
     start = _grid_start(
         targets.select(F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon")).unionByName(
             queries.select(F.col("q_lat").alias("lat"), F.col("q_lon").alias("lon"))
         )
     )
-    empty = queries.select(qkey, F.lit(None).cast("string").alias(tkey), F.lit(None).cast("double").alias("dist")).where(F.lit(False))
-    if start is None or targets.limit(1).count() == 0:
-        return empty
+    if start is None:
+        return queries.select(qkey, F.lit(None).cast("string").alias(tkey), F.lit(None).cast("double").alias("dist")).where(F.lit(False))
     g, extent = start
-    pending = queries
+    pending = queries.select(qkey, "q_lat", "q_lon")
     done = []
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     while True:
+        last = g > 2 * extent
         cells_t = targets.select(
             tkey, "t_lat", "t_lon",
             F.floor(F.col("t_lat") / g).alias("ci"), F.floor(F.col("t_lon") / g).alias("cj"),
         )
-        probe = pending.select(
-            qkey, "q_lat", "q_lon", F.explode(offsets).alias("o")
-        ).select(
+        probe = pending.select(qkey, "q_lat", "q_lon", F.explode(offsets).alias("o")).select(
             qkey, "q_lat", "q_lon",
             (F.floor(F.col("q_lat") / g) + F.col("o.di")).alias("ci"),
             (F.floor(F.col("q_lon") / g) + F.col("o.dj")).alias("cj"),
         )
-        cand = probe.join(cells_t, ["ci", "cj"]).select(
-            qkey, tkey, planar_deg("q_lat", "q_lon", "t_lat", "t_lon").alias("dist")
-        )
-        best = cand.groupBy(qkey).agg(F.min(F.struct("dist", tkey)).alias("b")).select(
-            qkey, "b.dist", F.col(f"b.{tkey}").alias(tkey)
+        cand = probe.join(cells_t, ["ci", "cj"], "left").select(
+            qkey, "q_lat", "q_lon", tkey, planar_deg("q_lat", "q_lon", "t_lat", "t_lon").alias("dist")
         )
-        last = g > 2 * extent
-        best = cut_lineage(best.withColumn("ok", F.lit(True) if last else F.col("dist") <= g))
-        done.append(best.where("ok").drop("ok"))
-        settled = best.where("ok").select(qkey)
-        pending = cut_lineage(pending.join(settled, qkey, "left_anti"))
+        best = cand.groupBy(qkey, "q_lat", "q_lon").agg(
+            F.min(F.when(F.col(tkey).isNotNull(), F.struct("dist", tkey))).alias("b")
+        ).select(qkey, "q_lat", "q_lon", "b.dist", F.col(f"b.{tkey}").alias(tkey))
+        ok = F.col(tkey).isNotNull() & (F.lit(last) | (F.col("dist") <= F.lit(g)))
+        best = cut_lineage(best.withColumn("ok", ok))
+        done.append(best.where("ok").select(qkey, tkey, "dist"))
+        pending = best.where(~F.col("ok")).select(qkey, "q_lat", "q_lon")
         if last or pending.limit(1).count() == 0:
             break
         g *= 2.0

@@ -64,9 +64,9 @@ def reject_reason() -> Column:
     )
 
 
-def trip_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def trip_clean(raw: DataFrame, resolved: bool = False) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) resolved rows; rejected ones carry ``reason``."""
-    r = resolve_trip_rows(raw).withColumn("reason", reject_reason())
+    r = (raw if resolved else resolve_trip_rows(raw)).withColumn("reason", reject_reason())
     return r.where(F.col("reason").isNull()).drop("reason"), r.where(F.col("reason").isNotNull())
 
 
@@ -81,24 +81,25 @@ def first_copies(accepted: DataFrame) -> DataFrame:
     return best.select("ride_id", *[F.col(f"f.{c}").alias(c) for c in payload])
 
 
-def load_trips(raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_trips(raw: DataFrame, stored: DataFrame, resolved: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new trips, whole trip store after the load, rejected rows).
 
     A ride already stored keeps its stored row, so loading the same files
-    again adds nothing.
+    again adds nothing. ``resolved`` says ``raw`` already went through
+    :func:`resolve_trip_rows`.
     """
-    accepted, rejected = trip_clean(raw)
+    accepted, rejected = trip_clean(raw, resolved)
     new = first_copies(accepted).join(stored.select("ride_id"), "ride_id", "left_anti").select(*STORED_TRIP_COLUMNS)
     return new, stored.select(*STORED_TRIP_COLUMNS).unionByName(new), rejected
 
 
-def stations_per_file(raw: DataFrame) -> DataFrame:
+def stations_per_file(raw: DataFrame, resolved: bool = False) -> DataFrame:
     """Per (file, station): last non-missing name, lat and lon in line order.
 
     A row's end counts after its start. Rows lacking either station id are
     skipped.
     """
-    r = resolve_trip_rows(raw).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    r = (raw if resolved else resolve_trip_rows(raw)).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
     ends = r.select(
         "source_file",
         F.explode(F.array(

@@ -12,6 +12,7 @@ default the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,9 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def latest_version(self, name: str) -> int | None:
+        local = self._local_versions(name)
+        if local is not None:
+            return max(local) if local else None
         try:
             df = self.spark.read.parquet(self.path(name))
         except Exception:
@@ -68,6 +72,19 @@ class TableStore:
         row = df.select(F.max(VERSION_COL).alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def _local_versions(self, name: str) -> list[int] | None:
+        """Committed versions found by listing a local folder; None for remote stores."""
+        path = self.path(name)
+        if "://" in path and not path.startswith("file:"):
+            return None
+        path = path[len("file:"):] if path.startswith("file:") else path
+        if not os.path.isdir(path):
+            return []
+        if not os.path.exists(os.path.join(path, "_SUCCESS")):
+            return None
+        prefix = f"{VERSION_COL}="
+        return [int(d[len(prefix):]) for d in os.listdir(path) if d.startswith(prefix)]
+
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
