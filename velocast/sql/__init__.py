@@ -330,6 +330,156 @@ SELECT a.hour, a.reporting, a.stocked_out, 100.0 * a.stocked_out / a.reporting A
   FROM h a LEFT JOIN h p ON p.hour = a.hour - INTERVAL 1 HOUR
 """
 
+
+LATEST_STATUS_WITH_TIES = """
+WITH j AS (SELECT st.*, s.station_name, s.capacity FROM station_status st JOIN station s USING (station_id)),
+m AS (SELECT station_id, max(last_reported) AS mx FROM j GROUP BY 1)
+SELECT id, j.station_id, station_name, capacity, num_bikes_available, num_docks_available, last_reported
+  FROM j JOIN m ON j.station_id = m.station_id AND j.last_reported = m.mx
+ WHERE is_installed
+"""
+
+STATIONS_NEEDING_ATTENTION = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT st.*, row_number() OVER (PARTITION BY station_id ORDER BY last_reported DESC, id DESC) AS rn
+      FROM station_status st WHERE station_id IN (SELECT station_id FROM station))
+   WHERE rn = 1
+), a AS (
+  SELECT to_station_id AS station_id, count(*)::BIGINT AS n, string_agg(status, ', ' ORDER BY status) AS sts
+    FROM tasks WHERE status IN ('ready', 'assigned') GROUP BY 1
+), x AS (
+  SELECT s.station_id, s.station_name, s.capacity, l.num_bikes_available, l.num_docks_available,
+         CASE WHEN l.num_bikes_available < 0.2 * s.capacity THEN 'CRITICALLY LOW'
+              WHEN l.num_bikes_available > 0.8 * s.capacity THEN 'CRITICALLY HIGH' ELSE 'BALANCED' END AS status,
+         COALESCE(a.n, 0)::BIGINT AS active_tasks, a.sts AS task_statuses
+    FROM station s JOIN l USING (station_id) LEFT JOIN a USING (station_id)
+)
+SELECT * FROM x WHERE active_tasks > 0 OR status <> 'BALANCED'
+"""
+
+DISPATCH_PRIORITY = """
+WITH r AS (
+  SELECT request_id, worker_id, requested_at, row_number() OVER (ORDER BY requested_at, request_id) AS n
+    FROM task_requests WHERE action = 'dispatch'
+), t AS (
+  SELECT id, priority, row_number() OVER (ORDER BY CASE priority WHEN 'critical' THEN 1 WHEN 'high' THEN 2
+         WHEN 'medium' THEN 3 WHEN 'low' THEN 4 ELSE 5 END, created_at, id) AS n
+    FROM tasks WHERE status = 'ready'
+)
+SELECT request_id, worker_id, t.id AS task_id, t.priority,
+       CASE WHEN t.id IS NULL THEN 'no_task' ELSE 'assigned' END AS outcome,
+       CASE WHEN t.id IS NOT NULL THEN requested_at END AS assigned_at
+  FROM r LEFT JOIN t USING (n)
+"""
+
+APPROVE_SUGGESTIONS = """
+WITH r AS (
+  SELECT request_id, target_id, requested_at,
+         row_number() OVER (PARTITION BY target_id ORDER BY requested_at, request_id) AS k
+    FROM task_requests WHERE action = 'approve'
+), w AS (
+  SELECT r.request_id, r.target_id, r.requested_at, s.from_station_id, s.to_station_id, s.qty
+    FROM r JOIN suggestions s ON s.id = r.target_id WHERE r.k = 1
+), n AS (
+  SELECT w.*, (SELECT max(id) FROM tasks) + row_number() OVER (ORDER BY requested_at, request_id) AS task_id FROM w
+)
+SELECT r.request_id, r.target_id AS suggestion_id,
+       CASE WHEN n.task_id IS NULL THEN 'not_found' ELSE 'approved' END AS outcome,
+       n.task_id, n.from_station_id, n.to_station_id, n.qty
+  FROM (SELECT * FROM task_requests WHERE action = 'approve') r LEFT JOIN n USING (request_id)
+"""
+
+ROLLING_FLOW = f"""
+WITH d AS (
+  SELECT start_station_id AS station_id, date_trunc('hour', started_at) AS hour, count(*)::BIGINT AS departures
+    FROM trip_history WHERE started_at >= {AS_OF} - INTERVAL 7 DAY AND start_station_id IS NOT NULL GROUP BY 1, 2
+), a AS (
+  SELECT end_station_id AS station_id, date_trunc('hour', ended_at) AS hour, count(*)::BIGINT AS arrivals
+    FROM trip_history WHERE ended_at >= {AS_OF} - INTERVAL 7 DAY AND end_station_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.station_id, s.station_name, d.hour, departures, COALESCE(arrivals, 0)::BIGINT AS arrivals,
+       (COALESCE(arrivals, 0) - departures)::BIGINT AS net_flow,
+       avg(departures) OVER (PARTITION BY d.station_id ORDER BY d.hour ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+         AS rolling_avg_outflow_4hr
+  FROM d JOIN station s USING (station_id) LEFT JOIN a USING (station_id, hour)
+"""
+
+PEAK_DEMAND_REPORT = f"""
+SELECT station_id, day_of_week,
+       ['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'][day_of_week + 1] AS day_name,
+       hour_of_day::VARCHAR || ':' || (quarter_hour * 15)::VARCHAR AS time_slot,
+       round(avg_arrivals_15m, 2) AS avg_arrivals, round(avg_departures_15m, 2) AS avg_departures,
+       round(avg_net_flow_15m, 2) AS avg_net_flow
+  FROM ({DEMAND_PROFILE}) WHERE hour_of_day BETWEEN 7 AND 9
+"""
+
+WEEKDAY_DEMAND_BY_STATION = f"""
+SELECT s.station_name, count(*)::BIGINT AS pattern_count, avg(p.avg_net_flow_15m) AS avg_net_flow
+  FROM ({DEMAND_PROFILE}) p JOIN station s USING (station_id) WHERE p.day_of_week = 1 GROUP BY 1
+"""
+
+RISK_SUMMARY = f"""
+WITH fc AS ({FORECASTS})
+SELECT fc.risk_status, count(*)::BIGINT AS stations, round(avg(i.capacity), 0)::DOUBLE AS avg_capacity,
+       round(avg(fc.predicted_bikes_15m), 1)::DOUBLE AS avg_predicted
+  FROM fc JOIN station_inventory i USING (station_id)
+ WHERE fc.forecast_ts = (SELECT max(forecast_ts) FROM fc) GROUP BY 1
+"""
+
+LATEST_FORECAST_PER_STATION = f"""
+WITH fc AS ({FORECASTS}),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY forecast_ts DESC) AS rn FROM fc)
+       WHERE rn = 1)
+SELECT l.station_id, l.forecast_ts, l.predicted_bikes_15m, l.risk_status, i.capacity,
+       round(i.capacity * 0.5)::INT AS target, s.lat, s.lon
+  FROM l JOIN station s USING (station_id) JOIN station_inventory i USING (station_id)
+"""
+
+TASK_METRICS = """
+SELECT lower(trim(worker_id, ' \t')) AS worker, count(*)::BIGINT AS tasks,
+       count(*) FILTER (WHERE status = 'completed')::BIGINT AS completed,
+       COALESCE(sum(qty) FILTER (WHERE status = 'completed'), 0)::BIGINT AS bikes_moved,
+       count(*) FILTER (WHERE status = 'completed') / count(*) AS completion_rate,
+       avg((epoch_us(assigned_at) - epoch_us(created_at)) / 6e7) AS mean_wait_min,
+       avg((epoch_us(completed_at) - epoch_us(assigned_at)) / 6e7) FILTER (WHERE status = 'completed')
+         AS mean_service_min
+  FROM tasks WHERE worker_id IS NOT NULL GROUP BY 1
+"""
+
+APPROVAL_AUDIT = """
+WITH s AS (SELECT * FROM suggestions WHERE id IN (SELECT suggestion_id FROM tasks))
+SELECT id AS suggestion_id, 'suggestion' AS record_type, id AS record_id, status, created_at AS at FROM s
+UNION ALL
+SELECT t.suggestion_id, 'task', t.id, t.status, t.created_at FROM tasks t WHERE t.suggestion_id IN (SELECT id FROM s)
+"""
+
+TRIPS_IN_ID_SET = """
+SELECT * FROM trip_history
+ WHERE ride_id IN (SELECT regexp_replace(ride_id, '^\\s+|\\s+$', '', 'g') FROM trip_csv
+                    WHERE regexp_replace(ride_id, '^\\s+|\\s+$', '', 'g') <> '')
+"""
+
+DEMAND_PROFILE_PER_WEEK = """
+WITH m AS (
+  SELECT start_station_id AS station_id, started_at AS m_at, 0 AS arr FROM trip_history
+   WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, ended_at, 1 FROM trip_history WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL
+), span AS (
+  SELECT least(min(started_at::DATE), min(ended_at::DATE)) AS d0,
+         greatest(max(started_at::DATE), max(ended_at::DATE)) AS d1 FROM trip_history
+), w AS (
+  SELECT dayofweek(d) AS dw, count(*) AS n FROM span, range(d0, d1 + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d) GROUP BY 1
+), c AS (
+  SELECT station_id, dayofweek(m_at) AS dw, hour(m_at) AS hh, minute(m_at) // 15 AS qq,
+         sum(arr) AS a, sum(1 - arr) AS d FROM m GROUP BY ALL
+)
+SELECT station_id, c.dw::INT AS day_of_week, hh::INT AS hour_of_day, qq::INT AS quarter_hour,
+       a / n AS avg_arrivals_15m, d / n AS avg_departures_15m, (a - d) / n AS avg_net_flow_15m
+  FROM c JOIN w USING (dw)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -355,4 +505,17 @@ ORACLE_SQL: dict[str, str] = {
     "stockout_rate_hourly": STOCKOUT_RATE_HOURLY,
     "quality_checks": QUALITY_CHECKS,
     "nearest_source_suggestions": NEAREST_SOURCE_SUGGESTIONS_KEYS,
+    "latest_status_with_ties": LATEST_STATUS_WITH_TIES,
+    "stations_needing_attention": STATIONS_NEEDING_ATTENTION,
+    "dispatch_priority": DISPATCH_PRIORITY,
+    "approve_suggestions": APPROVE_SUGGESTIONS,
+    "rolling_flow": ROLLING_FLOW,
+    "peak_demand_report": PEAK_DEMAND_REPORT,
+    "weekday_demand_by_station": WEEKDAY_DEMAND_BY_STATION,
+    "risk_summary": RISK_SUMMARY,
+    "latest_forecast_per_station": LATEST_FORECAST_PER_STATION,
+    "task_metrics": TASK_METRICS,
+    "approval_audit": APPROVAL_AUDIT,
+    "trips_in_id_set": TRIPS_IN_ID_SET,
+    "demand_profile_per_week": DEMAND_PROFILE_PER_WEEK,
 }
