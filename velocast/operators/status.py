@@ -184,11 +184,21 @@ def stations_needing_attention(station: DataFrame, status: DataFrame, tasks: Dat
         .when(b > F.lit(0.8).cast("decimal(2,1)") * c, "CRITICALLY HIGH")
         .otherwise("BALANCED")
     )
+    # Counts per status, not a list of every task: a hot station's statuses
+    # never gather in one aggregation buffer. The sorted text is rebuilt from
+    # the counts ('assigned' sorts before 'ready').
     active = tasks.where(F.col("status").isin("ready", "assigned")).groupBy(
         F.col("to_station_id").alias("station_id")
     ).agg(
         F.count(F.lit(1)).alias("active_tasks"),
-        F.array_join(F.sort_array(F.collect_list("status")), ", ").alias("task_statuses"),
+        F.count_if(F.col("status") == "assigned").cast("int").alias("_na"),
+        F.count_if(F.col("status") == "ready").cast("int").alias("_nr"),
+    ).select(
+        "station_id", "active_tasks",
+        F.array_join(
+            F.concat(F.array_repeat(F.lit("assigned"), F.col("_na")), F.array_repeat(F.lit("ready"), F.col("_nr"))),
+            ", ",
+        ).alias("task_statuses"),
     )
     y = x.withColumn("status", level).join(active, "station_id", "left")
     y = y.withColumn("active_tasks", F.coalesce("active_tasks", F.lit(0)).cast("long"))
