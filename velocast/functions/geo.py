@@ -23,7 +23,7 @@ def haversine_m(lat1, lon1, lat2, lon2) -> Column:
 
 
 def planar_deg(lat1, lon1, lat2, lon2) -> Column:
-    """Euclidean distance in raw degrees, the ranking the shipped matcher uses."""
+    """Euclidean distance in raw degrees, the ranking the one-sink matcher uses."""
     return F.sqrt(F.pow(_c(lat2) - _c(lat1), 2) + F.pow(_c(lon2) - _c(lon1), 2))
 
 

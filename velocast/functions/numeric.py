@@ -1,4 +1,4 @@
-"""Rounding and ratios with the reference's arithmetic.
+"""Rounding and ratios with decimal-style arithmetic.
 
 Numeric rounding sends halves away from zero. Spark's ``round`` does the same
 (``bround`` would not), so these helpers only choose between double and exact

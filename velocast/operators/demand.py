@@ -47,7 +47,7 @@ def slot_counts(trips: DataFrame) -> DataFrame:
 
 
 def demand_profile(trips: DataFrame) -> DataFrame:
-    """Each station's weekly 15-minute profile, as the shipped loader computes it.
+    """Each station's weekly 15-minute profile of per-side averages.
 
     With A arrivals, D departures and k the number of non-zero sides, the
     averages are A/k, D/k and (A-D)/k. This is not a per-week mean; see

@@ -1,6 +1,6 @@
 """Matching surplus stations to stations that need bikes.
 
-Two matchers exist. The shipped one gives each source its single best sink
+Two matchers exist. The one-sink matcher gives each source its single best sink
 (by sink priority, then planar distance in degrees) and never lowers a sink's
 need, so a sink can be oversupplied. The intended one allocates within a
 radius in metres with budgets on both sides (:func:`greedy_allocation`).
@@ -40,7 +40,7 @@ def forecast_snapshot(forecasts: DataFrame, station: DataFrame, inventory: DataF
     """Forecasts at the overall latest ``forecast_ts``, with location and capacity.
 
     A station whose newest forecast is older than the overall latest is left
-    out, as in the shipped matcher. Capacity comes from the inventory.
+    out, as the one-sink matcher expects. Capacity comes from the inventory.
     """
     latest = forecasts.agg(F.max("forecast_ts").alias("t")).first()["t"]
     if latest is None:
@@ -159,7 +159,7 @@ def nearest_sink_jobs(sources: DataFrame, sinks: DataFrame) -> DataFrame:
     """One sink per source: least sink priority, then planar distance, then id.
 
     The best priority present among all sinks is chosen first (the distance
-    limit of the shipped matcher, 5000 degrees, never binds), then the
+    limit of 5000 planar degrees never binds on Earth coordinates), then the
     nearest sink of that priority. Keeps moves above 0.
     """
     best_p = sinks.agg(F.min("priority").alias("p")).first()["p"]

@@ -1,7 +1,7 @@
 """Data-quality checks over the stored tables.
 
 Each check is one aggregate pass; the six integrity checks come back as six
-rows with the labels the project's check script prints.
+rows with the pass, fail and warning labels operators read in reports.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ def _forecasts(t) -> DataFrame:
 
 
 def jobs_from_forecasts(forecasts: DataFrame, station: DataFrame, inventory: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Shipped matcher: one best sink per source, numbered by (from, to)."""
+    """One-sink matcher: one best sink per source, numbered by (from, to)."""
     snap = matching.forecast_snapshot(forecasts, station, inventory)
     ts = snap.agg(F.max("forecast_ts").alias("t")).first()["t"]
     sources, sinks = matching.split_roles(snap)
