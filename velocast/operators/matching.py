@@ -51,7 +51,8 @@ def forecast_snapshot(forecasts: DataFrame, station: DataFrame, inventory: DataF
         "station_id", "lat", "lon"
     )
     inv = inventory.select("station_id", "current_bikes", "capacity")
-    return snap.join(located, "station_id").join(inv, "station_id")
+    # One row per station: materialised once, since matching reads it several times.
+    return cut_lineage(snap.join(located, "station_id").join(inv, "station_id"))
 
 
 def latest_forecast_per_station(forecasts: DataFrame, station: DataFrame, inventory: DataFrame) -> DataFrame:
