@@ -480,6 +480,87 @@ SELECT station_id, c.dw::INT AS day_of_week, hh::INT AS hour_of_day, qq::INT AS
   FROM c JOIN w USING (dw)
 """
 
+
+_STRIP = "nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+_TS_SHAPE = "'^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?([+-]\\d{{2}}:?\\d{{2}})?$'"
+
+
+def _parse_ts(c: str) -> str:
+    x = f"trim({c})"
+    base = f"try_cast(replace(substr({x}, 1, 19), 'T', ' ') || substr(regexp_extract(substr({x}, 20), '^(\\.\\d+)', 1), 1, 7) AS TIMESTAMP)"
+    off = f"regexp_extract({x}, '([+-]\\d{{2}}):?(\\d{{2}})$', 1)"
+    mins = f"(CASE WHEN {off} = '' THEN 0 ELSE (substr({off}, 1, 1) || '1')::INT * (substr({off}, 2, 2)::INT * 60 + regexp_extract({x}, '(\\d{{2}})$', 1)::INT) END)"
+    return f"CASE WHEN regexp_matches({x}, {_TS_SHAPE.format()}) THEN {base} - {mins} * INTERVAL 1 MINUTE END"
+
+
+RESOLVED_TRIP_ROWS = f"""
+SELECT source_file, line_no,
+       {_STRIP.format(c='ride_id')} AS ride_id,
+       COALESCE({_STRIP.format(c='start_station_id')}, {_STRIP.format(c='start_station_code')}) AS start_station_id,
+       COALESCE({_STRIP.format(c='end_station_id')}, {_STRIP.format(c='end_station_code')}) AS end_station_id,
+       {_parse_ts('started_at')} AS started_at, {_parse_ts('ended_at')} AS ended_at,
+       nullif(rideable_type, '') AS rideable_type, nullif(member_casual, '') AS member_casual,
+       {_STRIP.format(c='start_station_name')} AS start_station_name,
+       {_STRIP.format(c='end_station_name')} AS end_station_name,
+       COALESCE(TRY_CAST(trim(start_lat) AS DOUBLE), TRY_CAST(trim(start_latitude) AS DOUBLE)) AS start_lat,
+       COALESCE(TRY_CAST(trim(start_lng) AS DOUBLE), TRY_CAST(trim(start_longitude) AS DOUBLE)) AS start_lng,
+       COALESCE(TRY_CAST(trim(end_lat) AS DOUBLE), TRY_CAST(trim(end_latitude) AS DOUBLE)) AS end_lat,
+       COALESCE(TRY_CAST(trim(end_lng) AS DOUBLE), TRY_CAST(trim(end_longitude) AS DOUBLE)) AS end_lng
+  FROM trip_csv
+"""
+
+LOAD_TRIPS = f"""
+WITH r AS ({RESOLVED_TRIP_ROWS}),
+ok AS (SELECT * FROM r WHERE ride_id IS NOT NULL AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL),
+first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY source_file, line_no) AS k FROM ok)
+   WHERE k = 1 AND ride_id NOT IN (SELECT ride_id FROM trip_history)
+)
+SELECT ride_id, start_station_id, end_station_id, started_at, ended_at, rideable_type, member_casual
+  FROM trip_history
+UNION ALL
+SELECT ride_id, start_station_id, end_station_id, started_at, ended_at, rideable_type, member_casual FROM first
+"""
+
+POPULATE_STATIONS = f"""
+WITH r AS (SELECT * FROM ({RESOLVED_TRIP_ROWS}) WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL),
+ends AS (
+  SELECT source_file, start_station_id AS sid, start_station_name AS nm, start_lat AS la, start_lng AS lo,
+         line_no * 2 AS o FROM r
+  UNION ALL
+  SELECT source_file, end_station_id, end_station_name, end_lat, end_lng, line_no * 2 + 1 FROM r
+),
+pf AS (
+  SELECT source_file, sid,
+         (SELECT nm FROM ends e2 WHERE e2.source_file = e.source_file AND e2.sid = e.sid AND nm IS NOT NULL
+           ORDER BY o DESC LIMIT 1) AS nm,
+         (SELECT la FROM ends e2 WHERE e2.source_file = e.source_file AND e2.sid = e.sid AND la IS NOT NULL
+           ORDER BY o DESC LIMIT 1) AS la,
+         (SELECT lo FROM ends e2 WHERE e2.source_file = e.source_file AND e2.sid = e.sid AND lo IS NOT NULL
+           ORDER BY o DESC LIMIT 1) AS lo
+    FROM (SELECT DISTINCT source_file, sid FROM ends) e
+),
+n AS (SELECT sid, nm FROM (SELECT *, row_number() OVER (PARTITION BY sid ORDER BY source_file DESC) AS k FROM pf)
+       WHERE k = 1),
+p AS (SELECT sid, la, lo FROM (SELECT *, row_number() OVER (PARTITION BY sid ORDER BY source_file DESC) AS k
+                                FROM pf WHERE la IS NOT NULL AND lo IS NOT NULL) WHERE k = 1)
+SELECT COALESCE(st.station_id, n.sid) AS station_id,
+       CASE WHEN n.sid IS NOT NULL THEN n.nm ELSE st.station_name END AS station_name,
+       CASE WHEN p.sid IS NOT NULL THEN p.la ELSE st.lat END AS lat,
+       CASE WHEN p.sid IS NOT NULL THEN p.lo ELSE st.lon END AS lon,
+       st.capacity
+  FROM station st FULL OUTER JOIN n ON st.station_id = n.sid
+  LEFT JOIN p ON p.sid = COALESCE(st.station_id, n.sid)
+"""
+
+INGEST_RUN = f"""
+WITH r AS ({RESOLVED_TRIP_ROWS}),
+ok AS (SELECT * FROM r WHERE ride_id IS NOT NULL AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL),
+loaded AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY source_file, line_no) AS k
+                            FROM ok) WHERE k = 1)
+SELECT * FROM ({DEMAND_PROFILE.replace("trip_history", "loaded")})
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -518,4 +599,7 @@ ORACLE_SQL: dict[str, str] = {
     "approval_audit": APPROVAL_AUDIT,
     "trips_in_id_set": TRIPS_IN_ID_SET,
     "demand_profile_per_week": DEMAND_PROFILE_PER_WEEK,
+    "load_trips": LOAD_TRIPS,
+    "populate_stations": POPULATE_STATIONS,
+    "ingest_run": INGEST_RUN,
 }
