@@ -28,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+        return str([_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v)])
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):

@@ -561,6 +561,112 @@ loaded AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ride_id ORDE
 SELECT * FROM ({DEMAND_PROFILE.replace("trip_history", "loaded")})
 """
 
+RECENT_STATUS = """
+SELECT st.id, s.station_name AS name, num_bikes_available, num_docks_available, last_reported
+  FROM station_status st JOIN station s USING (station_id) ORDER BY last_reported DESC, id DESC LIMIT 10
+"""
+
+RECENT_STATUS_COUNT = f"""
+SELECT count(*)::BIGINT AS total_records,
+       CASE WHEN count(*) > 0 THEN 'PASS: Join query executed' ELSE 'FAIL: No records returned' END AS test_result
+  FROM station_status st JOIN station s USING (station_id) WHERE last_reported >= {AS_OF} - INTERVAL 7 DAY
+"""
+
+STATUS_HISTORY = f"""
+SELECT * FROM station_status
+ WHERE station_id = 'NV-A1' AND last_reported >= {AS_OF} - INTERVAL 24 HOUR
+"""
+
+STATION_COORDINATES = """
+SELECT station_id, station_name, lon AS longitude, lat AS latitude FROM station
+ WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+NEAREST_STATIONS = f"""
+SELECT station_id, station_name, {HAVERSINE.format(la1='40.44', lo1='-79.99', la2='lat', lo2='lon')} AS distance_meters
+  FROM station WHERE lat IS NOT NULL AND lon IS NOT NULL
+ ORDER BY sqrt(power(lon + 79.99, 2) + power(lat - 40.44, 2)), station_id LIMIT 5
+"""
+
+TRIPS_BY_STATION = "SELECT * FROM trip_history WHERE start_station_id = (SELECT min(station_id) FROM station)"
+
+TRIPS_IN_RANGE = f"""
+SELECT * FROM trip_history WHERE started_at BETWEEN {AS_OF} - INTERVAL 30 DAY AND {AS_OF}
+"""
+
+TRIP_BY_ID = "SELECT * FROM trip_history WHERE ride_id = (SELECT min(ride_id) FROM trip_history)"
+
+DASHBOARD_COUNTS = f"""
+SELECT (SELECT count(*) FROM ({STATION_CARDS}) WHERE status = 'critical')::BIGINT AS critical_stations,
+       (SELECT count(*) FROM tasks WHERE status IS DISTINCT FROM 'completed')::BIGINT AS open_tasks
+"""
+
+WORKER_CLAIMS = f"""
+SELECT worker_id, count(*)::BIGINT AS claims, list_sort(list(id))::VARCHAR AS task_ids
+  FROM tasks WHERE assigned_at BETWEEN {AS_OF} - INTERVAL 1 MINUTE AND {AS_OF}
+ GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LATEST_UTILIZATION = """
+WITH l AS (
+  SELECT * FROM (
+    SELECT st.*, row_number() OVER (PARTITION BY st.station_id ORDER BY last_reported DESC, id DESC) AS rn
+      FROM station_status st WHERE is_installed AND station_id IN (SELECT station_id FROM station))
+   WHERE rn = 1
+)
+SELECT l.station_id, s.station_name, s.capacity, l.num_bikes_available, l.num_docks_available,
+       CASE WHEN s.capacity <> 0 THEN round(100.0 * l.num_bikes_available / s.capacity, 2)::DOUBLE END
+         AS utilization_pct,
+       CASE WHEN s.lat IS NOT NULL THEN 'POINT(' || s.lon::VARCHAR || ' ' || s.lat::VARCHAR || ')' END AS location,
+       l.last_reported, l.is_renting, l.is_returning
+  FROM l JOIN station s USING (station_id)
+"""
+
+STATION_UPDATE = f"""
+SELECT s.station_id, COALESCE(CASE WHEN i.capacity <> s.capacity THEN i.capacity END, s.capacity) AS capacity,
+       CASE WHEN i.capacity <> s.capacity THEN {AS_OF} ELSE s.updated_at END AS updated_at,
+       COALESCE(i.capacity <> s.capacity, false) AS changed
+  FROM station s LEFT JOIN station_inventory i ON i.station_id = s.station_id AND i.capacity IS NOT NULL
+"""
+
+INVENTORY_APPLY_MOVES = f"""
+WITH d AS (
+  SELECT station_id, sum(q)::BIGINT AS delta FROM (
+    SELECT to_station_id AS station_id, qty AS q FROM tasks
+     WHERE status = 'completed' AND completed_at > {AS_OF} - INTERVAL 24 HOUR AND completed_at <= {AS_OF}
+    UNION ALL
+    SELECT from_station_id, -qty FROM tasks
+     WHERE status = 'completed' AND completed_at > {AS_OF} - INTERVAL 24 HOUR AND completed_at <= {AS_OF})
+   GROUP BY 1
+), x AS (
+  SELECT i.station_id, COALESCE(d.delta, 0)::BIGINT AS delta,
+         (COALESCE(i.current_bikes, 0) + COALESCE(d.delta, 0))::BIGINT AS new_bikes, i.capacity, i.current_bikes
+    FROM station_inventory i LEFT JOIN d USING (station_id)
+), y AS (
+  SELECT *, new_bikes < 0 OR COALESCE(new_bikes > capacity, false) AS out_of_bounds FROM x
+)
+SELECT station_id, delta, new_bikes, out_of_bounds,
+       NOT (SELECT bool_or(out_of_bounds) FROM y) AS applied,
+       (CASE WHEN (SELECT bool_or(out_of_bounds) FROM y) THEN current_bikes ELSE new_bikes END)::BIGINT
+         AS current_bikes
+  FROM y
+"""
+
+FORECAST_CHANGE_REPORT = f"""
+SELECT fc.station_id, s.station_name, i.current_bikes, fc.predicted_bikes_15m,
+       (fc.predicted_bikes_15m - i.current_bikes)::INT AS change, fc.risk_status, fc.forecast_ts
+  FROM ({FORECASTS}) fc JOIN station s USING (station_id) JOIN station_inventory i USING (station_id)
+ ORDER BY fc.forecast_ts DESC, fc.station_id LIMIT 10
+"""
+
+JOBS_REPORT = f"""
+WITH j AS ({BUILD_SUGGESTIONS})
+SELECT job_id, a.station_name AS from_station_name, b.station_name AS to_station_name, bikes_to_move,
+       round(distance_m) AS distance_m, priority
+  FROM j LEFT JOIN station a ON a.station_id = j.from_station_id LEFT JOIN station b ON b.station_id = j.to_station_id
+ ORDER BY priority, round(distance_m), job_id LIMIT 10
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -602,4 +708,19 @@ ORACLE_SQL: dict[str, str] = {
     "load_trips": LOAD_TRIPS,
     "populate_stations": POPULATE_STATIONS,
     "ingest_run": INGEST_RUN,
+    "recent_status": RECENT_STATUS,
+    "recent_status_count": RECENT_STATUS_COUNT,
+    "status_history": STATUS_HISTORY,
+    "station_coordinates": STATION_COORDINATES,
+    "nearest_stations": NEAREST_STATIONS,
+    "trips_by_station": TRIPS_BY_STATION,
+    "trips_in_range": TRIPS_IN_RANGE,
+    "trip_by_id": TRIP_BY_ID,
+    "dashboard_counts": DASHBOARD_COUNTS,
+    "worker_claims": WORKER_CLAIMS,
+    "latest_utilization": LATEST_UTILIZATION,
+    "station_update": STATION_UPDATE,
+    "inventory_apply_moves": INVENTORY_APPLY_MOVES,
+    "forecast_change_report": FORECAST_CHANGE_REPORT,
+    "jobs_report": JOBS_REPORT,
 }
