@@ -667,6 +667,34 @@ SELECT job_id, a.station_name AS from_station_name, b.station_name AS to_station
  ORDER BY priority, round(distance_m), job_id LIMIT 10
 """
 
+CONSTRAINT_VIOLATIONS = """
+WITH v AS (
+  SELECT 'station' AS t, station_id AS k, 'capacity_positive' AS r FROM station WHERE capacity <= 0
+  UNION ALL SELECT 'station', station_id, 'lat_range' FROM station WHERE NOT lat BETWEEN -90 AND 90
+  UNION ALL SELECT 'station', station_id, 'lon_range' FROM station WHERE NOT lon BETWEEN -180 AND 180
+  UNION ALL SELECT 'station_inventory', station_id, 'station_fk' FROM station_inventory
+             WHERE station_id NOT IN (SELECT station_id FROM station)
+  UNION ALL SELECT 'station_status', id::VARCHAR, 'station_fk' FROM station_status
+             WHERE station_id NOT IN (SELECT station_id FROM station)
+  UNION ALL SELECT 'station_status', id::VARCHAR, 'bikes_nonnegative' FROM station_status WHERE num_bikes_available < 0
+  UNION ALL SELECT 'station_status', id::VARCHAR, 'docks_not_null' FROM station_status WHERE num_docks_available IS NULL
+  UNION ALL SELECT 'station_status', id::VARCHAR, 'docks_nonnegative' FROM station_status WHERE num_docks_available < 0
+  UNION ALL SELECT 'trip_history', ride_id, 'start_fk' FROM trip_history
+             WHERE start_station_id NOT IN (SELECT station_id FROM station)
+  UNION ALL SELECT 'trip_history', ride_id, 'end_fk' FROM trip_history
+             WHERE end_station_id NOT IN (SELECT station_id FROM station)
+  UNION ALL SELECT 'trip_history', ride_id, 'end_after_start' FROM trip_history WHERE NOT ended_at > started_at
+  UNION ALL SELECT 'trip_history', ride_id, 'duration_positive' FROM trip_history WHERE NOT duration > 0
+  UNION ALL SELECT 'suggestions', id::VARCHAR, 'qty_positive' FROM suggestions WHERE NOT qty > 0
+  UNION ALL SELECT 'suggestions', id::VARCHAR, 'distinct_ends' FROM suggestions WHERE from_station_id = to_station_id
+  UNION ALL SELECT 'tasks', id::VARCHAR, 'qty_positive' FROM tasks WHERE NOT qty > 0
+  UNION ALL SELECT 'tasks', id::VARCHAR, 'status_enum' FROM tasks WHERE status NOT IN ('ready', 'assigned', 'completed')
+  UNION ALL SELECT 'tasks', id::VARCHAR, 'priority_enum' FROM tasks
+             WHERE priority NOT IN ('critical', 'high', 'medium', 'low')
+)
+SELECT t AS table_name, k AS row_key, r AS rule FROM v
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -723,4 +751,5 @@ ORACLE_SQL: dict[str, str] = {
     "inventory_apply_moves": INVENTORY_APPLY_MOVES,
     "forecast_change_report": FORECAST_CHANGE_REPORT,
     "jobs_report": JOBS_REPORT,
+    "constraint_violations": CONSTRAINT_VIOLATIONS,
 }
