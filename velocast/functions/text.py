@@ -10,9 +10,14 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+# Characters stripped from both ends of landed cells: space, tab, newline,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(x: Column | str) -> Column:
     """Remove surrounding white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_c(x), r"^\s+|\s+$", "")
+    return F.btrim(_c(x), F.lit(WHITESPACE))
 
 
 def blank_to_null(x: Column | str) -> Column:

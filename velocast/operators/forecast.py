@@ -36,16 +36,27 @@ def expected_flow(points: DataFrame, profile: DataFrame, ts_col: str = "last_rep
 
     Each level is a small pre-aggregate of the profile joined on equal keys,
     so the cost stays linear when a station has many timestamps (backtests
-    use every status observation as a point).
+    use every status observation as a point). A slot key appears at most
+    once in a profile, so the exact level is that slot's own value.
     """
-    p = profile.select(
-        "station_id", "day_of_week", "hour_of_day", "quarter_hour",
-        F.col("avg_net_flow_15m").alias("f"),
+    keys = ["station_id", "day_of_week", "hour_of_day", "quarter_hour"]
+    p = profile.select(*keys, F.col("avg_net_flow_15m").alias("f"))
+    # All four levels from one aggregate over the profile, so the profile is
+    # built once; the exact slot is the mean of its single row. grouping_id
+    # marks each set by the keys it leaves out (bits in the order of ``keys``).
+    means = p.groupingSets(
+        [keys, ["station_id", "day_of_week", "hour_of_day"], ["station_id", "hour_of_day", "quarter_hour"],
+         ["station_id"]],
+        *keys,
+    ).agg(F.avg("f").alias("m"), F.grouping_id().alias("gid"))
+    exact = means.where(F.col("gid") == 0).select(*keys, F.col("m").alias("f1"))
+    by_day_hour = means.where(F.col("gid") == 1).select(
+        "station_id", "day_of_week", "hour_of_day", F.col("m").alias("f2")
     )
-    exact = p.select("station_id", "day_of_week", "hour_of_day", "quarter_hour", F.col("f").alias("f1"))
-    by_day_hour = p.groupBy("station_id", "day_of_week", "hour_of_day").agg(F.avg("f").alias("f2"))
-    by_hour_q = p.groupBy("station_id", "hour_of_day", "quarter_hour").agg(F.avg("f").alias("f3"))
-    by_station = p.groupBy("station_id").agg(F.avg("f").alias("f4"))
+    by_hour_q = means.where(F.col("gid") == 4).select(
+        "station_id", "hour_of_day", "quarter_hour", F.col("m").alias("f3")
+    )
+    by_station = means.where(F.col("gid") == 7).select("station_id", F.col("m").alias("f4"))
     x = points.select("*", *slot_columns(ts_col))
     x = (
         x.join(exact, ["station_id", "day_of_week", "hour_of_day", "quarter_hour"], "left")

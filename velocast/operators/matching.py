@@ -22,7 +22,7 @@ from velocast.functions.geo import haversine_m, planar_deg, unit_cube_cell
 from velocast.functions.numeric import round_half_up
 from velocast.functions.time import ts_lit
 from velocast.operators.ranking import with_row_number
-from velocast.sources.store import cut_lineage
+from velocast.sources.store import cut_lineage, reuse
 
 JOB_COLUMNS = [
     "job_id", "from_station_id", "to_station_id", "bikes_to_move", "distance_m", "priority",
@@ -51,8 +51,8 @@ def forecast_snapshot(forecasts: DataFrame, station: DataFrame, inventory: DataF
         "station_id", "lat", "lon"
     )
     inv = inventory.select("station_id", "current_bikes", "capacity")
-    # One row per station: materialised once, since matching reads it several times.
-    return cut_lineage(snap.join(located, "station_id").join(inv, "station_id"))
+    # One row per station, read by several matching steps: cached once.
+    return reuse(snap.join(located, "station_id").join(inv, "station_id"))
 
 
 def latest_forecast_per_station(forecasts: DataFrame, station: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -248,7 +248,7 @@ def radius_pairs(sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5
     )
 
 
-def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 8) -> DataFrame:
     """Sequential greedy allocation, computed as a fixed point on Spark.
 
     Sources are served in order (priority, available descending, id); each
@@ -260,8 +260,10 @@ def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None) -> DataFr
     edge is its need minus what higher-ranked sources sent it (running sum
     per sink), and a source fills its edges in order until the surplus is
     gone (running sum per source). After k rounds the first k sources are
-    final, so the fixed point is the sequential answer. Raises when
-    ``max_rounds`` pass without convergence.
+    final, so the fixed point is the sequential answer. ``rounds_per_job``
+    rounds are planned together and then materialised, which bounds the plan
+    and the number of jobs. Raises when ``max_rounds`` pass without
+    convergence.
     """
     e = pairs.select(
         "from_station_id", "to_station_id", "distance_m", "source_priority", "sink_priority",
@@ -271,8 +273,7 @@ def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None) -> DataFr
     src_key = F.struct(
         F.col("source_priority"), (-F.col("available")).alias("neg_avail"), F.col("from_station_id")
     )
-    e = e.withColumn("src_key", src_key).withColumn("move", F.lit(0))
-    e = cut_lineage(e)
+    e = cut_lineage(e.withColumn("src_key", src_key).withColumn("move", F.lit(0)).withColumn("prev_move", F.lit(-1)))
     n_sources = e.select("from_station_id").distinct().count()
     limit = max_rounds if max_rounds is not None else n_sources + 1
     by_sink = Window.partitionBy("to_station_id").orderBy("src_key", "from_station_id").rowsBetween(
@@ -281,24 +282,28 @@ def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None) -> DataFr
     by_src = Window.partitionBy("from_station_id").orderBy("sink_priority", "distance_m", "to_station_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    for _ in range(limit + 1):
+    keep = [c for c in e.columns if c not in ("move", "prev_move")]
+
+    def one_round(df: DataFrame) -> DataFrame:
         sent_before = F.coalesce(F.sum("move").over(by_sink), F.lit(0))
-        room = F.greatest(
-            F.lit(0), F.least(F.col("needed"), F.col("free_docks")) - sent_before
-        )
-        step = e.withColumn("room", room)
+        room = F.greatest(F.lit(0), F.least(F.col("needed"), F.col("free_docks")) - sent_before)
+        x = df.select(*keep, "move", room.alias("room"))
         used_before = F.coalesce(F.sum("room").over(by_src), F.lit(0))
         left = F.greatest(F.lit(0), F.col("available") - used_before)
-        step = step.withColumn("new_move", F.least(F.col("room"), left).cast("int"))
-        step = cut_lineage(step.drop("room"))
-        changed = step.where(F.col("new_move") != F.col("move")).limit(1).count()
-        e = step.drop("move").withColumnRenamed("new_move", "move")
-        if changed == 0:
+        return x.select(*keep, F.col("move").alias("prev_move"), F.least(F.col("room"), left).cast("int").alias("move"))
+
+    done = 0
+    while done <= limit:
+        for _ in range(rounds_per_job):
+            e = one_round(e)
+        done += rounds_per_job
+        e = cut_lineage(e)
+        if e.where(F.col("move") != F.col("prev_move")).limit(1).count() == 0:
             return e.where(F.col("move") > 0).select(
                 "from_station_id", "to_station_id", F.col("move").alias("bikes_to_move"), "distance_m",
                 F.col("sink_priority").alias("priority"),
             )
-    raise RuntimeError(f"greedy allocation did not converge in {limit} rounds")
+    raise RuntimeError(f"greedy allocation did not converge in {done} rounds")
 
 
 def nearest_source_suggestions(pairs: DataFrame, sinks: DataFrame) -> DataFrame:

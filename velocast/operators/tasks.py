@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from velocast.functions.time import ts_lit
 from velocast.operators.ranking import with_row_number
-from velocast.sources.store import cut_lineage
+from velocast.sources.store import cut_lineage, reuse
 
 TASK_COLUMNS = [
     "id", "suggestion_id", "from_station_id", "to_station_id", "qty", "reason", "priority",
@@ -346,7 +346,7 @@ def inventory_apply_moves(inventory: DataFrame, tasks: DataFrame, as_of, hours:
     x = x.withColumn("new_bikes", (F.coalesce("current_bikes", F.lit(0)) + F.col("delta")).cast("long"))
     oob = (F.col("new_bikes") < 0) | F.coalesce(F.col("new_bikes") > F.col("capacity"), F.lit(False))
     x = x.withColumn("out_of_bounds", oob)
-    x = cut_lineage(x)
+    x = reuse(x)
     bad = x.agg(F.max(F.col("out_of_bounds").cast("int")).alias("b")).first()["b"] or 0
     applied = F.lit(bad == 0)
     return x.select(

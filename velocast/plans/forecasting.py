@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from velocast.functions.time import AS_OF, ts_lit
 from velocast.operators import demand, forecast, matching, reports
 from velocast.plans.common import job_store, log, open_tables
-from velocast.sources.store import TableStore
+from velocast.sources.store import TableStore, reuse
 
 
 def _forecasts(t) -> DataFrame:
@@ -46,7 +46,7 @@ def _log_summary(jobs: DataFrame, as_of=AS_OF) -> None:
 def run_forecast(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Forecast every station 15 minutes ahead and upsert the forecast history."""
     t = open_tables(spark, tables_dir)
-    f = _forecasts(t)
+    f = reuse(_forecasts(t))
     store = store or job_store(spark, tables_dir, "run_forecast")
     old = store.read("forecast_station_status", f.where(F.lit(False)))
     store.write("forecast_station_status", forecast.forecast_upsert(old, f))

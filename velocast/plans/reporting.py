@@ -11,7 +11,7 @@ from velocast.functions.text import strip_ws
 from velocast.functions.time import AS_OF
 from velocast.operators import demand, flows, forecast, quality, reports, status
 from velocast.plans.common import job_store, open_tables
-from velocast.sources.store import TableStore
+from velocast.sources.store import TableStore, reuse
 
 # ---- trips -----------------------------------------------------------------
 
@@ -76,7 +76,7 @@ def fullest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_station_flow_15min(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build the demand profile and upsert it by slot into the stored profile."""
     t = open_tables(spark, tables_dir)
-    profile = demand.demand_profile(t.trip_history)
+    profile = reuse(demand.demand_profile(t.trip_history))
     store = store or job_store(spark, tables_dir, "build_station_flow_15min")
     old = store.read("station_15min_demand", profile.where(F.lit(False)))
     store.write("station_15min_demand", demand.demand_upsert(old, profile))
@@ -159,7 +159,7 @@ def latest_utilization(spark: SparkSession, tables_dir: str, renting_only: bool
 def imbalance_scores(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Urgency per station, stored as a refreshable derived table."""
     t = open_tables(spark, tables_dir)
-    out = status.imbalance_scores(t.station, t.station_status)
+    out = reuse(status.imbalance_scores(t.station, t.station_status))
     store = store or job_store(spark, tables_dir, "imbalance_scores")
     store.write("imbalance_scores", out)
     return out
@@ -198,7 +198,7 @@ def stockout_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    profile = demand.demand_profile(t.trip_history)
+    profile = reuse(demand.demand_profile(t.trip_history))
     fc = forecast.run_forecast(t.station_inventory, t.station, profile)
     return quality.quality_checks(t.station, t.trip_history, t.station_inventory, fc, profile)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder and cut its plan."""
+    """Materialise a DataFrame in the shared checkpoint folder and cut its plan.
+
+    Iterative jobs call this once per round so plans do not grow, and
+    later stages restart from the saved files when an executor is lost.
+    The rows are cached first, so the plan is computed once: the checkpoint
+    is written from the cache rather than by recomputing.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Cache a DataFrame that several actions read.
+
+    Only for plans that do not grow across iterations; a lost cache block
+    is recomputed from the plan.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scoped_root(spark: SparkSession, *parts: str) -> str:
