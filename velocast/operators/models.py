@@ -10,8 +10,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -92,7 +92,7 @@ def stockout_examples(status: DataFrame, station: DataFrame) -> DataFrame:
 
 STOCKOUT_FEATURES = [
     "bikes", "docks", "cap", "fill", "low1", "low3", "full1", "full3", "trend", "hour_sin", "hour_cos",
-    "renting", "returning",
+    "renting", "returning", "empty_now", "full_now", "min_side", "dow",
 ]
 
 
@@ -113,6 +113,8 @@ def stockout_features(x: DataFrame) -> DataFrame:
         F.sin(ang).alias("hour_sin"), F.cos(ang).alias("hour_cos"),
         F.coalesce(F.col("is_renting").cast("double"), F.lit(1.0)).alias("renting"),
         F.coalesce(F.col("is_returning").cast("double"), F.lit(1.0)).alias("returning"),
+        (bikes <= 0).cast("double").alias("empty_now"), (docks <= 0).cast("double").alias("full_now"),
+        F.least(bikes, docks).alias("min_side"), (F.dayofweek("last_reported") - 1).cast("double").alias("dow"),
     )
 
 
@@ -122,9 +124,8 @@ def stockout_risk_model(status: DataFrame, station: DataFrame, split_at: dt.date
     train = ex.where(F.col("last_reported") < ts_lit(split_at))
     test = ex.where(F.col("last_reported") >= ts_lit(split_at))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=STOCKOUT_FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        VectorAssembler(inputCols=STOCKOUT_FEATURES, outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=7),
     ])
     model = pipe.fit(train)
     scored = model.transform(test)
