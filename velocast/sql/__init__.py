@@ -695,6 +695,69 @@ WITH v AS (
 SELECT t AS table_name, k AS row_key, r AS rule FROM v
 """
 
+ROLLING_FLOW_FULL = f"""
+WITH h AS ({STATION_FLOWS_HOURLY})
+SELECT h.station_id, s.station_name, time_bin AS hour, outflow_count AS departures, inflow_count AS arrivals,
+       (inflow_count - outflow_count)::BIGINT AS net_flow,
+       avg(outflow_count) OVER (PARTITION BY h.station_id ORDER BY time_bin ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+         AS rolling_avg_outflow_4hr
+  FROM h JOIN station s USING (station_id) WHERE time_bin >= {AS_OF} - INTERVAL 7 DAY
+"""
+
+URGENT_STATIONS = f"""
+SELECT station_id, station_name, num_bikes_available, capacity, utilization_rate, urgency_level
+  FROM ({IMBALANCE_SCORES}) WHERE urgency_level IN ('CRITICAL', 'HIGH')
+"""
+
+SUGGESTION_DEDUP = f"""
+SELECT from_station_id, to_station_id, bikes_to_move AS qty, {AS_OF} AS created_at
+  FROM ({BUILD_SUGGESTIONS}) j
+ WHERE NOT EXISTS (SELECT 1 FROM suggestions s WHERE s.status = 'pending'
+                     AND s.from_station_id = j.from_station_id AND s.to_station_id = j.to_station_id)
+   AND NOT EXISTS (SELECT 1 FROM tasks t WHERE t.status IN ('ready', 'assigned')
+                     AND t.from_station_id = j.from_station_id AND t.to_station_id = j.to_station_id)
+"""
+
+STATION_DELETE_CASCADE = """
+WITH d AS (SELECT DISTINCT station_id FROM station WHERE capacity = 0),
+r AS (
+  SELECT d.station_id, count(t.ride_id)::BIGINT AS n FROM d LEFT JOIN trip_history t
+    ON t.start_station_id = d.station_id OR t.end_station_id = d.station_id GROUP BY 1
+)
+SELECT r.station_id, CASE WHEN n > 0 THEN 'refused' ELSE 'deleted' END AS outcome, n AS referencing_trips,
+       CASE WHEN n > 0 THEN 0 ELSE (SELECT count(*) FROM station_inventory i WHERE i.station_id = r.station_id)
+       END::BIGINT AS inventory_rows_deleted
+  FROM r
+"""
+
+FORECAST_TREND_BLEND = f"""
+WITH fc AS ({FORECASTS}),
+pt AS (
+  SELECT st.station_id, st.last_reported,
+         arg_max(st.num_bikes_available, st.id) AS bikes
+    FROM station_status st JOIN fc ON fc.station_id = st.station_id AND st.last_reported <= fc.forecast_ts
+   GROUP BY 1, 2
+),
+rk AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY last_reported DESC) AS k FROM pt),
+tr AS (
+  SELECT a.station_id,
+         CASE WHEN epoch_us(a.last_reported) > epoch_us(b.last_reported)
+              THEN (a.bikes - b.bikes) / ((epoch_us(a.last_reported) - epoch_us(b.last_reported)) / 6e7) * 15 END
+           AS trend_flow
+    FROM rk a JOIN rk b ON a.station_id = b.station_id AND a.k = 1 AND b.k = 2
+), x AS (
+  SELECT fc.*, tr.trend_flow,
+         CASE WHEN tr.trend_flow IS NULL THEN expected_net_flow
+              ELSE 0.5 * expected_net_flow + 0.5 * tr.trend_flow END AS flow
+    FROM fc LEFT JOIN tr USING (station_id)
+), r AS (SELECT *, round(current_bikes + flow) AS raw FROM x)
+SELECT station_id, forecast_ts, expected_net_flow AS historical_flow, trend_flow,
+       greatest(0, least(capacity, raw))::INT AS predicted_bikes_15m,
+       CASE WHEN raw <= 2 THEN 'empty_soon' WHEN raw >= capacity - 3 THEN 'full_soon' ELSE 'balanced' END
+         AS risk_status
+  FROM r
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -752,4 +815,9 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_change_report": FORECAST_CHANGE_REPORT,
     "jobs_report": JOBS_REPORT,
     "constraint_violations": CONSTRAINT_VIOLATIONS,
+    "rolling_flow_full": ROLLING_FLOW_FULL,
+    "urgent_stations": URGENT_STATIONS,
+    "suggestion_dedup": SUGGESTION_DEDUP,
+    "station_delete_cascade": STATION_DELETE_CASCADE,
+    "forecast_trend_blend": FORECAST_TREND_BLEND,
 }
