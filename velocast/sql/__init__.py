@@ -758,6 +758,38 @@ SELECT station_id, forecast_ts, expected_net_flow AS historical_flow, trend_flow
   FROM r
 """
 
+FORECAST_ACCURACY = f"""
+WITH p AS ({DEMAND_PROFILE}),
+o AS (
+  SELECT st.id, st.station_id, st.num_bikes_available AS current_bikes, s.capacity, st.last_reported,
+         dayofweek(st.last_reported) AS dw, hour(st.last_reported) AS hh, minute(st.last_reported) // 15 AS qq
+    FROM station_status st JOIN station s USING (station_id)
+   WHERE st.num_bikes_available IS NOT NULL AND st.last_reported IS NOT NULL
+),
+f AS (
+  SELECT o.*, COALESCE(
+    (SELECT avg_net_flow_15m FROM p WHERE p.station_id = o.station_id AND p.day_of_week = dw
+        AND p.hour_of_day = hh AND p.quarter_hour = qq),
+    (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = o.station_id AND p.day_of_week = dw
+        AND p.hour_of_day = hh),
+    (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = o.station_id AND p.hour_of_day = hh
+        AND p.quarter_hour = qq),
+    (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = o.station_id), 0) AS flow
+  FROM o
+),
+pr AS (SELECT *, greatest(0, least(capacity, round(current_bikes + flow)))::INT AS pred FROM f),
+pa AS (
+  SELECT pr.station_id, pred, (
+    SELECT n.num_bikes_available FROM station_status n
+     WHERE n.station_id = pr.station_id AND n.num_bikes_available IS NOT NULL
+       AND n.last_reported BETWEEN pr.last_reported + INTERVAL 15 MINUTE AND pr.last_reported + INTERVAL 30 MINUTE
+     ORDER BY n.last_reported, n.id DESC LIMIT 1) AS actual
+  FROM pr
+)
+SELECT station_id, count(*)::BIGINT AS pairs, avg(abs(pred - actual)) AS mae, avg(pred - actual) AS bias
+  FROM pa WHERE actual IS NOT NULL GROUP BY 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -820,4 +852,5 @@ ORACLE_SQL: dict[str, str] = {
     "suggestion_dedup": SUGGESTION_DEDUP,
     "station_delete_cascade": STATION_DELETE_CASCADE,
     "forecast_trend_blend": FORECAST_TREND_BLEND,
+    "forecast_accuracy": FORECAST_ACCURACY,
 }
