@@ -123,3 +123,23 @@ def test_radius_pairs_equal_filtered_cross_product(spark):
 
     want = {(a[0], b[0]) for a in base[:15] for b in base[15:] if hav(a, b) <= 5000}
     assert got == want and len(want) > 0
+
+
+def test_greedy_allocation_on_real_tables_equals_sequential_loop(spark):
+    import os
+
+    from velocast.plans import forecasting
+    from velocast.plans.common import open_tables
+
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+        t = open_tables(spark, d)
+        _, sources, sinks = forecasting._roles(t)
+        pairs = matching.radius_pairs(sources, sinks, 5000.0)
+        rows = [r.asDict() for r in pairs.collect()]
+        got = {(r["from_station_id"], r["to_station_id"]): r["bikes_to_move"]
+               for r in matching.greedy_allocation(pairs).collect()}
+        assert got == _sequential_greedy(rows)
+        jobs = {(r["from_station_id"], r["to_station_id"]): r["bikes_to_move"]
+                for r in forecasting.greedy_allocation(spark, d).collect()}
+        assert jobs == got
