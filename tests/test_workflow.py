@@ -70,3 +70,29 @@ def test_load_trips_rerun_changes_nothing(spark, sf001, store):
     assert first == second
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
+
+
+def test_station_suggestion_approval_equals_plain_loop(spark, sf001):
+    t = Tables(spark, sf001)
+    sugg = t.suggestions.toPandas()
+    reqs = t.task_requests.toPandas()
+    first = reqs[reqs.action == "approve"].groupby("target_id").requested_at.min()
+    want = {}
+    for r in sugg.itertuples():
+        if r.status == "pending" and r.id in first.index:
+            station = r.to_station_id if r.to_station_id is not None else r.from_station_id
+            kind = "ADD_BIKES" if r.to_station_id is not None else "REMOVE_BIKES"
+            want[r.id] = (station, kind, r.qty, first[r.id])
+    got = {x["suggestion_id"]: (x["station_id"], x["task_type"], x["bikes_count"], x["approved_at"])
+           for x in workflow.approve_station_suggestions(spark, sf001).collect()}
+    assert got == want
+
+
+def test_task_metrics_by_station_and_hour(spark, sf001):
+    from velocast.operators import tasks as ops
+
+    t = Tables(spark, sf001).tasks
+    total = t.count()
+    for by in ("station", "hour"):
+        m = ops.task_metrics(t, by)
+        assert m.agg({"tasks": "sum"}).first()[0] == total

@@ -300,13 +300,27 @@ def worker_claims(tasks: DataFrame, as_of, minutes: int = 1, min_claims: int = 2
     return g.where(F.col("claims") >= min_claims)
 
 
-def task_metrics(tasks: DataFrame) -> DataFrame:
-    """Per normalised worker: tasks, bikes moved, completion rate, wait and service."""
-    w = F.lower(F.regexp_replace("worker_id", r"^\s+|\s+$", ""))
+def task_metrics(tasks: DataFrame, by: str = "worker") -> DataFrame:
+    """Tasks, bikes moved, completion rate, mean wait and service minutes per group.
+
+    ``by`` is ``worker`` (worker id trimmed and lower-cased, tasks without a
+    worker left out), ``station`` (the destination station) or ``hour``
+    (the clock hour the task was created).
+    """
+    from velocast.functions.time import hour_floor
+
+    keys = {
+        "worker": F.lower(F.btrim(F.col("worker_id"), F.lit(" \t\n\r"))).alias("worker"),
+        "station": F.col("to_station_id").alias("station"),
+        "hour": hour_floor("created_at").alias("hour"),
+    }
+    if by not in keys:
+        raise ValueError(f"by must be one of {sorted(keys)}")
     done = F.col("status") == "completed"
     wait = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("assigned_at")) / 6e7
     serv = F.timestamp_diff("MICROSECOND", F.col("assigned_at"), F.col("completed_at")) / 6e7
-    g = tasks.where(F.col("worker_id").isNotNull()).groupBy(w.alias("worker")).agg(
+    src = tasks.where(F.col("worker_id").isNotNull()) if by == "worker" else tasks
+    g = src.groupBy(keys[by]).agg(
         F.count(F.lit(1)).alias("tasks"),
         F.count_if(done).alias("completed"),
         F.coalesce(F.sum(F.when(done, F.col("qty"))), F.lit(0)).cast("long").alias("bikes_moved"),
@@ -314,7 +328,7 @@ def task_metrics(tasks: DataFrame) -> DataFrame:
         F.avg(F.when(done, serv)).alias("mean_service_min"),
     )
     return g.select(
-        "worker", "tasks", "completed", "bikes_moved",
+        by, "tasks", "completed", "bikes_moved",
         (F.col("completed") / F.col("tasks")).alias("completion_rate"), "mean_wait_min", "mean_service_min",
     )
 

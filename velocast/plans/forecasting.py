@@ -150,3 +150,9 @@ def nearest_source_suggestions(spark: SparkSession, tables_dir: str, max_distanc
     _, sources, sinks = _roles(t)
     pairs = matching.radius_pairs(sources, sinks, max_distance_m)
     return matching.nearest_source_suggestions(pairs, sinks)
+
+
+def jobs_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and total bikes of the jobs a rebalancing run creates at ``AS_OF``."""
+    t = open_tables(spark, tables_dir)
+    return jobs_summary(jobs_from_forecasts(_forecasts(t), t.station, t.station_inventory))

@@ -80,6 +80,11 @@ def task_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.task_metrics(open_tables(spark, tables_dir).tasks)
 
 
+def task_metrics_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task throughput per destination station: where crews spend their work."""
+    return ops.task_metrics(open_tables(spark, tables_dir).tasks, by="station")
+
+
 def suggestion_dedup(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """New jobs become suggestions unless the pair already has open work."""
     t = open_tables(spark, tables_dir)

@@ -790,6 +790,21 @@ SELECT station_id, count(*)::BIGINT AS pairs, avg(abs(pred - actual)) AS mae, av
   FROM pa WHERE actual IS NOT NULL GROUP BY 1
 """
 
+JOBS_SUMMARY = f"""
+SELECT count(*)::BIGINT AS jobs, sum(bikes_to_move)::BIGINT AS bikes FROM ({BUILD_SUGGESTIONS})
+"""
+
+TASK_METRICS_BY_STATION = """
+SELECT to_station_id AS station, count(*)::BIGINT AS tasks,
+       count(*) FILTER (WHERE status = 'completed')::BIGINT AS completed,
+       COALESCE(sum(qty) FILTER (WHERE status = 'completed'), 0)::BIGINT AS bikes_moved,
+       count(*) FILTER (WHERE status = 'completed') / count(*) AS completion_rate,
+       avg((epoch_us(assigned_at) - epoch_us(created_at)) / 6e7) AS mean_wait_min,
+       avg((epoch_us(completed_at) - epoch_us(assigned_at)) / 6e7) FILTER (WHERE status = 'completed')
+         AS mean_service_min
+  FROM tasks GROUP BY 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -853,4 +868,6 @@ ORACLE_SQL: dict[str, str] = {
     "station_delete_cascade": STATION_DELETE_CASCADE,
     "forecast_trend_blend": FORECAST_TREND_BLEND,
     "forecast_accuracy": FORECAST_ACCURACY,
+    "jobs_summary": JOBS_SUMMARY,
+    "task_metrics_by_station": TASK_METRICS_BY_STATION,
 }
