@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,7 +49,8 @@ def sf0001() -> str:
 
 
 @pytest.fixture()
-def store(spark, tmp_path):
+def store(spark):
+    """A fresh store per test, so no test sees another run's tables or stream checkpoints."""
     from velocast.sources.store import TableStore, checkpoint_root
 
-    return TableStore(spark, f"{checkpoint_root(spark)}/test-{tmp_path.name}")
+    return TableStore(spark, f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex}")
