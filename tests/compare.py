@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "station", "station_inventory", "trip_history", "station_status", "suggestions", "tasks",
-    "task_requests", "trip_csv",
+    "task_requests", "trip_csv", "status_feed",
 ]
 
 

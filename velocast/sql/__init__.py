@@ -805,6 +805,68 @@ SELECT to_station_id AS station, count(*)::BIGINT AS tasks,
   FROM tasks GROUP BY 1
 """
 
+STREAM_STATUS_FEED = """
+WITH snaps AS (SELECT DISTINCT ON (snapshot_id) * FROM status_feed),
+e AS (SELECT snapshot_id, last_updated, unnest(data.stations) AS s FROM snaps)
+SELECT snapshot_id, s.station_id, s.num_bikes_available, s.num_docks_available, s.is_installed, s.is_renting,
+       s.is_returning,
+       CASE WHEN s.last_reported <> 0 THEN make_timestamp(s.last_reported * 1000000) END AS last_reported,
+       CASE WHEN last_updated <> 0 THEN make_timestamp(last_updated * 1000000) END AS feed_updated
+  FROM e
+"""
+
+STREAM_INVENTORY = """
+SELECT station_id, num_bikes_available AS current_bikes, num_docks_available AS docks, last_reported, id AS source_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY last_reported DESC NULLS LAST, id DESC) AS k
+          FROM station_status)
+ WHERE k = 1
+"""
+
+STREAM_FLOW_15MIN = """
+WITH m AS (
+  SELECT start_station_id AS station_id, time_bucket(INTERVAL 15 MINUTE, started_at) AS w, 1 AS d, 0 AS a
+    FROM trip_history WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, time_bucket(INTERVAL 15 MINUTE, ended_at), 0, 1
+    FROM trip_history WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL
+)
+SELECT station_id, w AS window_start, w + INTERVAL 15 MINUTE AS window_end, sum(d)::BIGINT AS departures,
+       sum(a)::BIGINT AS arrivals
+  FROM m GROUP BY 1, 2
+"""
+
+TOP_ROUTES = """
+SELECT start_station_id, end_station_id, count(*)::BIGINT AS trip_count FROM trip_history
+ WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+ GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 20
+"""
+
+TRIPS_BY_MONTH = "SELECT *, strftime(started_at, '%Y-%m') AS month FROM trip_history"
+
+APPROVE_STATION_SUGGESTIONS = """
+WITH a AS (SELECT target_id, min(requested_at) AS approved_at FROM task_requests WHERE action = 'approve' GROUP BY 1)
+SELECT s.id AS suggestion_id, COALESCE(s.to_station_id, s.from_station_id) AS station_id,
+       CASE WHEN s.to_station_id IS NOT NULL THEN 'ADD_BIKES' ELSE 'REMOVE_BIKES' END AS task_type,
+       s.qty AS bikes_count, COALESCE(s.priority, 'medium') AS priority, 'approved' AS suggestion_status,
+       a.approved_at, 'pending' AS task_status
+  FROM suggestions s JOIN a ON a.target_id = s.id WHERE s.status = 'pending'
+"""
+
+_MERGED_INVENTORY = """
+SELECT i.station_id,
+       CASE WHEN o.station_id IS NOT NULL AND (i.last_reported IS NULL OR o.last_reported > i.last_reported)
+            THEN o.num_bikes_available ELSE i.current_bikes END AS current_bikes,
+       i.capacity,
+       CASE WHEN o.station_id IS NOT NULL AND (i.last_reported IS NULL OR o.last_reported > i.last_reported)
+            THEN o.last_reported ELSE i.last_reported END AS last_reported
+  FROM station_inventory i LEFT JOIN (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY last_reported DESC, id DESC) AS k
+                     FROM station_status WHERE last_reported IS NOT NULL) WHERE k = 1) o USING (station_id)
+"""
+
+STREAM_FORECAST = "WITH merged_inventory AS (" + _MERGED_INVENTORY + ") SELECT * FROM (" + BUILD_SUGGESTIONS.replace(
+    "station_inventory", "merged_inventory") + ")"
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -870,4 +932,12 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_accuracy": FORECAST_ACCURACY,
     "jobs_summary": JOBS_SUMMARY,
     "task_metrics_by_station": TASK_METRICS_BY_STATION,
+    "stream_status_feed": STREAM_STATUS_FEED,
+    "stream_inventory": STREAM_INVENTORY,
+    "stream_trip_ingest": LOAD_TRIPS,
+    "stream_flow_15min": STREAM_FLOW_15MIN,
+    "stream_forecast": STREAM_FORECAST,
+    "top_routes_approx": TOP_ROUTES,
+    "trips_partitioned_write": TRIPS_BY_MONTH,
+    "approve_station_suggestions": APPROVE_STATION_SUGGESTIONS,
 }
