@@ -74,6 +74,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of tables written through this store, so reads skip inference.
+        self._schemas: dict = {}
+
+    def _reader(self, name: str):
+        schema = self._schemas.get(name)
+        return self.spark.read if schema is None else self.spark.read.schema(schema)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -113,7 +119,7 @@ class TableStore:
         if v is None:
             return default
         return (
-            self.spark.read.parquet(self.path(name))
+            self._reader(name).parquet(self.path(name))
             .where(F.col(VERSION_COL) == v)
             .drop(VERSION_COL)
         )
@@ -129,15 +135,18 @@ class TableStore:
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("append").partitionBy(VERSION_COL).parquet(self.path(name))
+        self._schemas[name] = out.schema
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows as a new batch; :meth:`read_all` returns every batch."""
         v = (self.latest_version(name) or 0) + 1
-        df.withColumn(VERSION_COL, F.lit(v)).write.mode("append").partitionBy(VERSION_COL).parquet(self.path(name))
+        out = df.withColumn(VERSION_COL, F.lit(v))
+        out.write.mode("append").partitionBy(VERSION_COL).parquet(self.path(name))
+        self._schemas[name] = out.schema
 
     def read_all(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """All appended batches of a table, or ``default`` when none exist."""
         if self.latest_version(name) is None:
             return default
-        return self.spark.read.parquet(self.path(name)).drop(VERSION_COL)
+        return self._reader(name).parquet(self.path(name)).drop(VERSION_COL)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Tables the jobs know, with the columns each one is read with.
 TABLE_COLUMNS = {
@@ -38,6 +39,45 @@ TABLE_COLUMNS = {
 }
 
 
+_TS = "timestamp_ntz"
+# Declared types of the project's tables. Reading with a declared schema
+# skips schema inference, and a column missing from a file reads as NULL.
+TABLE_TYPES = {
+    "station": ["string", "string", "double", "double", "int", _TS, _TS],
+    "station_inventory": ["string", "int", "int", _TS],
+    "trip_history": ["string", "string", "string", _TS, _TS, "string", "string", "double", "string"],
+    "station_status": ["bigint", "string", "int", "int", _TS, _TS, "boolean", "boolean", "boolean"],
+    "suggestions": ["bigint", "string", "string", "int", "string", "string", "string", _TS, _TS],
+    "tasks": [
+        "bigint", "bigint", "string", "string", "int", "string", "string", "string", "string", _TS, _TS, _TS,
+        "string",
+    ],
+    "task_requests": ["bigint", "string", "bigint", "string", _TS],
+}
+# Landed trip CSV rows: file, line and every cell as text.
+TRIP_CSV_CELLS = [
+    "ride_id", "rideable_type", "started_at", "ended_at", "start_station_name", "start_station_id",
+    "start_station_code", "end_station_name", "end_station_id", "end_station_code", "start_lat", "start_lng",
+    "start_latitude", "start_longitude", "end_lat", "end_lng", "end_latitude", "end_longitude", "member_casual",
+]
+
+
+def table_schema(name: str) -> T.StructType | str | None:
+    """The declared schema of a known table (a StructType or DDL text), or None."""
+    if name == "trip_csv":
+        return T.StructType(
+            [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
+            + [T.StructField(c, T.StringType()) for c in TRIP_CSV_CELLS]
+        )
+    if name == "status_feed":
+        from velocast.streaming.jobs import FEED_SCHEMA
+
+        return FEED_SCHEMA
+    if name not in TABLE_TYPES:
+        return None
+    return ", ".join(f"{c} {t}" for c, t in zip(TABLE_COLUMNS[name], TABLE_TYPES[name]))
+
+
 def table_path(root: str, name: str) -> str:
     """``<root>/<name>.parquet`` when that exists locally, else ``<root>/<name>``."""
     p = f"{root.rstrip('/')}/{name}.parquet"
@@ -56,11 +96,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = self.spark.read.parquet(table_path(self.root, name))
-            cols = TABLE_COLUMNS.get(name)
-            if cols:
-                df = df.select(*[c for c in cols if c in df.columns])
-            self._cache[name] = df
+            schema = table_schema(name)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            self._cache[name] = reader.parquet(table_path(self.root, name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
