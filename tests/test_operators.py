@@ -143,3 +143,15 @@ def test_greedy_allocation_on_real_tables_equals_sequential_loop(spark):
         jobs = {(r["from_station_id"], r["to_station_id"]): r["bikes_to_move"]
                 for r in forecasting.greedy_allocation(spark, d).collect()}
         assert jobs == got
+
+
+def test_recent_status_for_one_station(spark):
+    from velocast.operators import status
+
+    st = spark.createDataFrame([("A", "Alder"), ("B", "Birch")], "station_id string, station_name string")
+    obs = spark.createDataFrame(
+        [(1, "A", 3, 2, T0), (2, "B", 4, 1, T0), (3, "A", 5, 0, T0 + dt.timedelta(minutes=5)), (4, "Z", 1, 1, T0)],
+        "id long, station_id string, num_bikes_available int, num_docks_available int, last_reported timestamp_ntz",
+    )
+    assert [r["id"] for r in status.recent_status(st, obs, n=10, station_id="A").collect()] == [3, 1]
+    assert [r["id"] for r in status.recent_status(st, obs, n=2).collect()] == [3, 2]

@@ -155,7 +155,10 @@ def status_history(status: DataFrame, station_id: str, as_of, hours: int = 24) -
     ).select(*STATUS_COLUMNS).orderBy(F.col("last_reported").desc(), F.col("id").desc())
 
 
-def recent_status(station: DataFrame, status: DataFrame, n: int = 10) -> DataFrame:
+def recent_status(station: DataFrame, status: DataFrame, n: int = 10, station_id: str | None = None) -> DataFrame:
+    """The n newest observations of known stations, or of one station when given."""
+    if station_id is not None:
+        status = status.where(F.col("station_id") == F.lit(station_id))
     x = status.join(station.select("station_id", F.col("station_name").alias("name")), "station_id")
     return x.select("id", "name", "num_bikes_available", "num_docks_available", "last_reported").orderBy(
         F.col("last_reported").desc(), F.col("id").desc()

@@ -174,9 +174,9 @@ def status_history(spark: SparkSession, tables_dir: str, station_id: str = "NV-A
     return status.status_history(open_tables(spark, tables_dir).station_status, station_id, AS_OF)
 
 
-def recent_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recent_status(spark: SparkSession, tables_dir: str, station_id: str | None = None) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    return status.recent_status(t.station, t.station_status)
+    return status.recent_status(t.station, t.station_status, station_id=station_id)
 
 
 def recent_status_count(spark: SparkSession, tables_dir: str) -> DataFrame:
