@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from velocast.operators import trips
 from velocast.sources.trip_files import scan_trip_csv
@@ -60,3 +61,22 @@ def test_loaded_files_follow_the_load_rules(spark, tmp_path):
     assert got["R4"]["started_at"] == dt.datetime(2025, 6, 4, 10, 0, 0, 250000)
     assert got["R5"]["start_station_id"] == "S4"
     assert [r["reason"] for r in rejected.collect()] == ["missing start station id"]
+
+
+def test_stream_of_files_equals_batch_load(spark, sf001, tmp_path, store):
+    from velocast.plans import ingest
+    from velocast.sources.store import TableStore, checkpoint_root
+    from velocast.streaming import jobs
+
+    d = tmp_path / "landing"
+    d.mkdir()
+    (d / "a.csv").write_text(A)
+    part = jobs.stream_trip_files(spark, str(d), sf001, store).count()
+    (d / "b.csv").write_text(B)
+    (d / "c.csv").write_text(C)
+    got = jobs.stream_trip_files(spark, str(d), sf001, store)
+    batch_store = TableStore(spark, f"{checkpoint_root(spark)}/batch-{uuid.uuid4().hex}")
+    want = ingest.load_trip_files(spark, str(d), sf001, batch_store)
+    assert part < got.count()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

@@ -34,12 +34,25 @@ def csv_source(path: str) -> str:
 
 def scan_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed rows from one headed CSV file or a folder of them."""
-    lines = spark.read.text(csv_source(path)).select(
+    return landed_rows(read_lines(spark.read, csv_source(path)))
+
+
+def read_lines(reader, source: str) -> DataFrame:
+    """Text lines with their file and block offset (batch or stream reader)."""
+    return reader.text(source).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_blk"),
-        F.monotonically_increasing_id().alias("_pos"),
     )
+
+
+def landed_rows(lines: DataFrame) -> DataFrame:
+    """Landed rows from text lines of whole headed CSV files.
+
+    ``lines`` has (value, source_file, _blk) as :func:`read_lines` gives
+    them, with every file complete.
+    """
+    lines = lines.withColumn("_pos", F.monotonically_increasing_id())
     # Lines per block, then each block's first line number within its file.
     blocks = lines.groupBy("source_file", "_blk").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0")

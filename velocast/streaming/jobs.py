@@ -147,6 +147,35 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str, store: TableStore |
     return base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
 
 
+def stream_trip_files(
+    spark: SparkSession, csv_dir: str, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    """Load headed trip CSV files as they land in ``csv_dir``.
+
+    Each micro-batch holds whole files; their lines become landed rows (each
+    file's header matched by name) and go through the same steps as
+    :func:`stream_trip_ingest`. Returns the whole trip store.
+    """
+    from velocast.sources.trip_files import csv_source, landed_rows, read_lines
+
+    t = open_tables(spark, tables_dir)
+    st = store or job_store(spark, tables_dir, "stream_trip_files")
+    base = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
+    src = read_lines(spark.readStream, csv_source(csv_dir))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        raw = landed_rows(batch)
+        station = st.read("station", t.station)
+        st.write("station", trips.station_upsert(station, trips.stations_per_file(raw)))
+        stored = base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
+        new, _, rejected = trips.load_trips(raw, stored)
+        st.append("trip_rejects", rejected)
+        st.append("trip_history", new)
+
+    _run(src, handle, st.path("_checkpoints/trip_files"))
+    return base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
+
+
 def stream_flow_15min(
     spark: SparkSession, tables_dir: str, store: TableStore | None = None, lateness: str = "25 hours"
 ) -> DataFrame:
