@@ -96,3 +96,22 @@ def test_task_metrics_by_station_and_hour(spark, sf001):
     for by in ("station", "hour"):
         m = ops.task_metrics(t, by)
         assert m.agg({"tasks": "sum"}).first()[0] == total
+
+
+def test_dedup_appends_new_pending_suggestions(spark, sf001, store):
+    added = workflow.suggestion_dedup(spark, sf001, store).count()
+    after = store.read("suggestions")
+    before = Tables(spark, sf001).suggestions
+    assert after.count() == before.count() + added
+    new = after.join(before.select("id"), "id", "left_anti")
+    assert new.where("status = 'pending'").count() == added
+    assert after.select("id").distinct().count() == after.count()
+
+
+def test_violating_rows_are_quarantined_per_table(spark, sf001, store):
+    from velocast.plans import reporting
+
+    v = reporting.constraint_violations(spark, sf001, store).toPandas()
+    for table in ("station", "station_status", "trip_history", "tasks"):
+        q = store.read(f"quarantine_{table}")
+        assert q.count() == v[v.table_name == table].row_key.nunique()

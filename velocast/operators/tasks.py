@@ -343,6 +343,24 @@ def suggestion_dedup(moves: DataFrame, suggestions: DataFrame, tasks: DataFrame,
     )
 
 
+def append_suggestions(suggestions: DataFrame, added: DataFrame) -> DataFrame:
+    """The suggestions table with ``added`` moves as new pending suggestions.
+
+    New ids follow the current maximum in (from, to) order; the reason names
+    the move.
+    """
+    base = suggestions.agg(F.max("id").alias("m")).first()["m"] or 0
+    ranked = with_row_number(added, [F.col("from_station_id"), F.col("to_station_id")], "_n")
+    new = ranked.select(
+        (F.col("_n") + F.lit(base)).alias("id"), "from_station_id", "to_station_id", "qty",
+        F.format_string("move %d bikes from %s to %s", F.col("qty"), F.col("from_station_id"),
+                        F.col("to_station_id")).alias("reason"),
+        F.lit(None).cast("string").alias("priority"), F.lit("pending").alias("status"), "created_at",
+        F.lit(None).cast("timestamp_ntz").alias("approved_at"),
+    )
+    return suggestions.unionByName(new.select(*suggestions.columns))
+
+
 def inventory_apply_moves(inventory: DataFrame, tasks: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """Apply net completed moves; the whole batch is refused if any station breaks bounds."""
     lo = ts_lit(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))

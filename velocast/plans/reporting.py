@@ -214,7 +214,18 @@ def constraint_violations(spark: SparkSession, tables_dir: str, store: TableStor
         t.station, t.station_inventory, t.station_status, t.trip_history, t.suggestions, t.tasks
     )
     store = store or job_store(spark, tables_dir, "constraint_violations")
-    store.write("quarantine_violations", v)
+    v = store.write("constraint_violations", v)
+    keys = {
+        "station": ("station", "station_id"), "station_inventory": ("station_inventory", "station_id"),
+        "station_status": ("station_status", "id"), "trip_history": ("trip_history", "ride_id"),
+        "suggestions": ("suggestions", "id"), "tasks": ("tasks", "id"),
+    }
+    for table, (name, key) in keys.items():
+        bad = v.where(F.col("table_name") == table).groupBy("row_key").agg(
+            F.sort_array(F.collect_set("rule")).alias("rules")
+        )
+        rows = t[name].withColumn("row_key", F.col(key).cast("string")).join(bad, "row_key").drop("row_key")
+        store.write(f"quarantine_{table}", rows)
     return v
 
 

@@ -8,7 +8,7 @@ from velocast.functions.time import AS_OF
 from velocast.operators import tasks as ops
 from velocast.plans.common import job_store, open_tables
 from velocast.plans.forecasting import _forecasts, jobs_from_forecasts
-from velocast.sources.store import TableStore
+from velocast.sources.store import TableStore, reuse
 
 
 def _store(spark, tables_dir, job, store):
@@ -91,7 +91,8 @@ def suggestion_dedup(spark: SparkSession, tables_dir: str, store: TableStore | N
     jobs = jobs_from_forecasts(_forecasts(t), t.station, t.station_inventory)
     added = ops.suggestion_dedup(jobs, t.suggestions, t.tasks, AS_OF)
     st = _store(spark, tables_dir, "suggestion_dedup", store)
-    st.write("suggestions_added", added)
+    added = reuse(added)
+    st.write("suggestions", ops.append_suggestions(t.suggestions, added))
     return added
 
 

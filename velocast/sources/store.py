@@ -69,7 +69,12 @@ def scoped_root(spark: SparkSession, *parts: str) -> str:
 
 
 class TableStore:
-    """Tables kept as numbered versions under ``root/<table>/_version=N``."""
+    """Tables kept as numbered versions under ``root/<table>/_version=N``.
+
+    Every write makes a new version folder; Spark's ``_SUCCESS`` marker shows
+    it committed, so an empty table is still a version, and a folder left by
+    a failed attempt is skipped (and never reused or removed).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -77,76 +82,75 @@ class TableStore:
         # Schemas of tables written through this store, so reads skip inference.
         self._schemas: dict = {}
 
-    def _reader(self, name: str):
-        schema = self._schemas.get(name)
-        return self.spark.read if schema is None else self.spark.read.schema(schema)
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def latest_version(self, name: str) -> int | None:
-        local = self._local_versions(name)
-        if local is not None:
-            return max(local) if local else None
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except Exception:
-            return None
-        if VERSION_COL not in df.columns:
-            return None
-        row = df.select(F.max(VERSION_COL).alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
-    def _local_versions(self, name: str) -> list[int] | None:
-        """Committed versions found by listing a local folder; None for remote stores."""
+    def _version_path(self, name: str, v: int) -> str:
+        return f"{self.path(name)}/{VERSION_COL}={v}"
+
+    def _versions(self, name: str) -> tuple[list[int], list[int]]:
+        """(committed versions, every version folder present)."""
         path = self.path(name)
-        if "://" in path and not path.startswith("file:"):
-            return None
-        path = path[len("file:"):] if path.startswith("file:") else path
-        if not os.path.isdir(path):
-            return []
-        if not os.path.exists(os.path.join(path, "_SUCCESS")):
-            return None
         prefix = f"{VERSION_COL}="
-        return [int(d[len(prefix):]) for d in os.listdir(path) if d.startswith(prefix)]
+        if "://" not in path or path.startswith("file:"):
+            local = path[len("file:"):] if path.startswith("file:") else path
+            if not os.path.isdir(local):
+                return [], []
+            present = [int(d[len(prefix):]) for d in os.listdir(local) if d.startswith(prefix)]
+            done = [v for v in present if os.path.exists(os.path.join(local, f"{prefix}{v}", "_SUCCESS"))]
+            return sorted(done), sorted(present)
+        try:
+            files = self.spark.read.format("binaryFile").load(f"{path}/{prefix}*/*").select("path").collect()
+        except Exception:
+            return [], []
+        present, done = set(), set()
+        for r in files:
+            part = r["path"].rstrip("/").split("/")
+            v = int(part[-2][len(prefix):])
+            present.add(v)
+            if part[-1] == "_SUCCESS":
+                done.add(v)
+        return sorted(done), sorted(present)
+
+    def latest_version(self, name: str) -> int | None:
+        done, _ = self._versions(name)
+        return done[-1] if done else None
 
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
+    def _reader(self, name: str):
+        schema = self._schemas.get(name)
+        return self.spark.read if schema is None else self.spark.read.schema(schema)
+
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
-        """The newest version of a table, or ``default`` when none was written."""
+        """The newest committed version of a table, or ``default`` when none exists."""
         v = self.latest_version(name)
         if v is None:
             return default
-        return (
-            self._reader(name).parquet(self.path(name))
-            .where(F.col(VERSION_COL) == v)
-            .drop(VERSION_COL)
-        )
+        return self._reader(name).parquet(self._version_path(name, v))
+
+    def _next(self, name: str) -> int:
+        _, present = self._versions(name)
+        return (present[-1] if present else 0) + 1
 
     def write(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return the written table.
-
-        A failed write commits nothing, so a retry writes the same version
-        number again.
-        """
-        v = (self.latest_version(name) or 0) + 1
-        out = df.withColumn(VERSION_COL, F.lit(v))
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("append").partitionBy(VERSION_COL).parquet(self.path(name))
+        """Write ``df`` as the next version and return the written table."""
+        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        v = self._next(name)
+        out.write.parquet(self._version_path(name, v))
         self._schemas[name] = out.schema
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows as a new batch; :meth:`read_all` returns every batch."""
-        v = (self.latest_version(name) or 0) + 1
-        out = df.withColumn(VERSION_COL, F.lit(v))
-        out.write.mode("append").partitionBy(VERSION_COL).parquet(self.path(name))
-        self._schemas[name] = out.schema
+        v = self._next(name)
+        df.write.parquet(self._version_path(name, v))
+        self._schemas[name] = df.schema
 
     def read_all(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
-        """All appended batches of a table, or ``default`` when none exist."""
-        if self.latest_version(name) is None:
+        """All committed batches of a table, or ``default`` when none exist."""
+        done, _ = self._versions(name)
+        if not done:
             return default
-        return self._reader(name).parquet(self.path(name)).drop(VERSION_COL)
+        return self._reader(name).parquet(*[self._version_path(name, v) for v in done])
