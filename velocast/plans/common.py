@@ -17,11 +17,17 @@ def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+# Bumped when the stored layout changes, so jobs never read folders
+# written in an older layout.
+STORE_LAYOUT = "2"
+
+
 def job_store(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
     """The store a job writes to when the caller gives none.
 
-    It sits in the shared checkpoint folder, keyed by the input folder and
-    the job, so reruns over the same input find their own earlier output.
+    It sits in the shared checkpoint folder, keyed by the input folder, the
+    store layout and the job, so reruns over the same input find their own
+    earlier output and stream checkpoints.
     """
     key = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
-    return TableStore(spark, scoped_root(spark, key, job))
+    return TableStore(spark, scoped_root(spark, key, STORE_LAYOUT, job))
