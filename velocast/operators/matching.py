@@ -248,7 +248,7 @@ def radius_pairs(sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5
     )
 
 
-def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 8) -> DataFrame:
+def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 4) -> DataFrame:
     """Sequential greedy allocation, computed as a fixed point on Spark.
 
     Sources are served in order (priority, available descending, id); each
