@@ -34,10 +34,13 @@ def _sequential(sugg: pd.DataFrame, tasks: pd.DataFrame, reqs: pd.DataFrame) ->
 
 
 def test_apply_task_requests_equals_sequential_loop(spark, sf001):
-    t = Tables(spark, sf001)
-    want = _sequential(t.suggestions.toPandas(), t.tasks.toPandas(), t.task_requests.toPandas())
-    got = {r["id"]: (r["status"], r["worker_id"]) for r in workflow.apply_task_requests(spark, sf001).collect()}
-    assert got == want
+    import os
+
+    for d in (sf001, os.path.join(os.path.dirname(sf001), "odd")):
+        t = Tables(spark, d)
+        want = _sequential(t.suggestions.toPandas(), t.tasks.toPandas(), t.task_requests.toPandas())
+        got = {r["id"]: (r["status"], r["worker_id"]) for r in workflow.apply_task_requests(spark, d).collect()}
+        assert got == want
 
 
 def test_apply_task_requests_in_small_chunks(spark, sf001):

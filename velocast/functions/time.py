@@ -20,8 +20,36 @@ TRIP_TS_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(([+-])(\d{
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A timestamp_ntz literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal, built from text so no time zone is applied."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+# Wall-clock arithmetic below never passes through the session time zone, so
+# results are the same under any spark.sql.session.timeZone and across DST.
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp_ntz wall-clock time."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), c)
+
+
+def from_epoch_seconds(secs: Column | str) -> Column:
+    """1970-01-01 00:00 plus a number of seconds, as timestamp_ntz."""
+    c = F.col(secs) if isinstance(secs, str) else secs
+    return ts_lit(EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), c.cast("decimal(18,6)"))
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A zoned timestamp whose UTC reading equals the wall-clock time (for watermarks)."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def instant_to_wall(ts: Column | str) -> Column:
+    """Inverse of :func:`as_instant`."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return from_epoch_seconds(F.unix_micros(c) / F.lit(1_000_000))
 
 
 def slot_columns(ts: Column | str, prefix: str = "") -> list[Column]:

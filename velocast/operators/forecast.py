@@ -138,9 +138,10 @@ def time_to_stockout(inventory: DataFrame, station: DataFrame, profile: DataFram
     x = expected_flow(forecast_inputs(inventory, station), profile)
     f = F.col("expected_net_flow")
     bikes, cap = F.col("current_bikes"), F.col("capacity")
-    minutes = (
-        F.when(f < 0, bikes / (-f) * 15)
-        .when(f > 0, (cap - bikes) / f * 15)
+    # Either count missing leaves the minutes unknown, whichever way it heads.
+    minutes = F.when(
+        bikes.isNotNull() & cap.isNotNull(),
+        F.when(f < 0, bikes / (-f) * 15).when(f > 0, (cap - bikes) / f * 15),
     )
     return x.select(
         "station_id",

@@ -17,13 +17,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.functions.time import slot_columns, ts_lit
+from velocast.functions.time import epoch_micros, from_epoch_seconds, slot_columns, ts_lit
 
 BUCKET_S = 15 * 60
 
 
 def _bucket(ts) -> F.Column:
-    return F.floor(F.unix_seconds(ts.cast("timestamp")) / BUCKET_S)
+    return F.floor(epoch_micros(ts) / F.lit(BUCKET_S * 1_000_000))
 
 
 def next_observation(obs: DataFrame, lo_min: int = 15, hi_min: int = 30) -> DataFrame:
@@ -138,13 +138,16 @@ def stockout_risk_model(status: DataFrame, station: DataFrame, split_at: dt.date
 DEMAND_FEATURES = ["day_of_week", "hour_of_day", "quarter_hour", "hist_net", "hist_arr", "hist_dep", "prev_net"]
 
 
+def window_start(ts) -> F.Column:
+    """Start of the 15-minute window holding a wall-clock time."""
+    return from_epoch_seconds(_bucket(ts) * BUCKET_S)
+
+
 def net_flow_windows(trips: DataFrame) -> DataFrame:
     """Observed net flow per (station, 15-minute window) with its slot."""
     from velocast.operators.demand import movements
 
-    m = movements(trips).withColumn(
-        "w", F.timestamp_seconds(F.floor(F.unix_seconds(F.col("at").cast("timestamp")) / BUCKET_S) * BUCKET_S).cast("timestamp_ntz")
-    )
+    m = movements(trips).withColumn("w", window_start(F.col("at")))
     return m.groupBy("station_id", "w").agg(
         (F.count_if(F.col("is_arrival")) - F.count_if(~F.col("is_arrival"))).cast("double").alias("net")
     ).select("*", *slot_columns("w"))

@@ -117,9 +117,7 @@ def learned_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = models.net_flow_windows(t.trip_history).select(
         "station_id", F.col("w").alias("_w"), F.col("net").alias("prev_net")
     )
-    start = F.timestamp_seconds(
-        F.floor(F.unix_seconds(F.col("last_reported").cast("timestamp")) / models.BUCKET_S) * models.BUCKET_S
-    ).cast("timestamp_ntz")
+    start = models.window_start(F.col("last_reported"))
     x = pts.select("*", *slot_columns("last_reported"), (start - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(15))).alias("_w"))
     x = x.join(full_profile, keys, "left").join(windows, ["station_id", "_w"], "left").select(
         "station_id", "current_bikes", "capacity", "last_reported", "day_of_week", "hour_of_day", "quarter_hour",

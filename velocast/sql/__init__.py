@@ -124,9 +124,8 @@ RISK_COUNTS = f"SELECT risk_status, count(*)::BIGINT AS forecasts FROM ({FORECAS
 
 TIME_TO_STOCKOUT = f"""
 SELECT station_id, current_bikes, capacity, expected_net_flow,
-       CASE WHEN current_bikes IS NULL THEN NULL
+       CASE WHEN current_bikes IS NULL OR capacity IS NULL THEN NULL
             WHEN expected_net_flow < 0 THEN greatest(0, current_bikes / (-expected_net_flow) * 15)
-            WHEN capacity IS NULL THEN NULL
             WHEN expected_net_flow > 0 THEN greatest(0, (capacity - current_bikes) / expected_net_flow * 15)
        END AS minutes_to_stockout,
        CASE WHEN expected_net_flow < 0 THEN 'empty' WHEN expected_net_flow > 0 THEN 'full' ELSE 'none' END

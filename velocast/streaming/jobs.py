@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.time import AS_OF, ts_lit
+from velocast.functions.time import AS_OF, as_instant, from_epoch_seconds, instant_to_wall, ts_lit
 from velocast.operators import demand, forecast, trips
 from velocast.operators.demand import movements
 from velocast.plans.common import job_store, open_tables
@@ -62,7 +62,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def _epoch_ntz(c) -> F.Column:
     """Epoch seconds read as wall-clock time; NULL or 0 gives NULL."""
-    return F.when(c.isNotNull() & (c != 0), F.timestamp_seconds(c).cast("timestamp_ntz"))
+    return F.when(c.isNotNull() & (c != 0), from_epoch_seconds(c))
 
 
 def flatten_feed(snapshots: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def stream_flow_15min(
     st = store or job_store(spark, tables_dir, "stream_flow_15min")
     t = open_tables(spark, tables_dir)
     src = spark.readStream.schema(t.trip_history.schema).parquet(landing_path(tables_dir, "trip_history"))
-    m = movements(src).withColumn("event_time", F.col("at").cast("timestamp"))
+    m = movements(src).withColumn("event_time", as_instant("at"))
     agg = (
         m.withWatermark("event_time", lateness)
         .groupBy("station_id", F.window("event_time", "15 minutes").alias("w"))
@@ -198,8 +198,8 @@ def stream_flow_15min(
             F.count_if(F.col("is_arrival")).alias("arrivals"),
         )
         .select(
-            "station_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"), "departures", "arrivals",
+            "station_id", instant_to_wall("w.start").alias("window_start"),
+            instant_to_wall("w.end").alias("window_end"), "departures", "arrivals",
         )
     )
     keys = ["station_id", "window_start"]
