@@ -43,14 +43,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this once per round so plans do not grow, and
     later stages restart from the saved files when an executor is lost.
-    The rows are cached first, so the plan is computed once: the checkpoint
-    is written from the cache rather than by recomputing.
+    Writing the checkpoint reuses the shuffle output of the pass that
+    counts it, so only the last stage runs twice.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
 def reuse(df: DataFrame) -> DataFrame:

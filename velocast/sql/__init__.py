@@ -866,6 +866,44 @@ SELECT i.station_id,
 STREAM_FORECAST = "WITH merged_inventory AS (" + _MERGED_INVENTORY + ") SELECT * FROM (" + BUILD_SUGGESTIONS.replace(
     "station_inventory", "merged_inventory") + ")"
 
+_GREEDY_MOVES = f"""
+WITH RECURSIVE {_ROLES},
+e AS (
+  SELECT * FROM (
+    SELECT src.station_id AS f, snk.station_id AS t, src.pr AS spr, src.available AS av, snk.pr AS kpr,
+           {HAVERSINE.format(la1='src.lat', lo1='src.lon', la2='snk.lat', lo2='snk.lon')} AS dm
+      FROM src CROSS JOIN snk WHERE src.station_id <> snk.station_id)
+   WHERE dm <= 5000
+),
+s AS (SELECT f, av, row_number() OVER (ORDER BY spr, av DESC, f) AS r FROM (SELECT DISTINCT f, spr, av FROM e)),
+k AS (SELECT station_id AS t, least(needed, capacity - p) AS need FROM snk),
+st(r, t, sent, mv_f, mv) AS (
+  SELECT 0, t, 0, NULL::VARCHAR, 0 FROM k
+  UNION ALL
+  SELECT p.r + 1, p.t, p.sent + COALESCE(x.mv, 0), x.f, COALESCE(x.mv, 0)
+    FROM st p
+    LEFT JOIN (
+      SELECT e.f, e.t, q.r,
+             greatest(0, least(k.need - q.sent, s.av - COALESCE(sum(k.need - q.sent) OVER (
+               PARTITION BY e.f ORDER BY e.kpr, e.dm, e.t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)))
+               AS mv
+        FROM e JOIN s ON s.f = e.f JOIN st q ON q.t = e.t AND s.r = q.r + 1 JOIN k ON k.t = e.t
+    ) x ON x.t = p.t AND x.r = p.r
+   WHERE p.r < (SELECT max(r) FROM s)
+)
+SELECT st.mv_f AS from_station_id, st.t AS to_station_id, st.mv::INT AS bikes_to_move, e.dm AS distance_m,
+       e.kpr AS priority, (SELECT max(forecast_ts) FROM fc) AS forecast_ts
+  FROM st JOIN e ON e.f = st.mv_f AND e.t = st.t WHERE st.mv > 0
+"""
+
+GREEDY_ALLOCATION = f"SELECT from_station_id, to_station_id, bikes_to_move, distance_m FROM ({_GREEDY_MOVES})"
+
+REBALANCE_PLAN_METRES = f"""
+SELECT row_number() OVER (ORDER BY from_station_id, to_station_id) AS job_id, from_station_id, to_station_id,
+       bikes_to_move, distance_m, priority, forecast_ts, {AS_OF} AS created_at
+  FROM ({_GREEDY_MOVES})
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "build_station_flow_15min": DEMAND_PROFILE,
     "run_forecast": RUN_FORECAST,
@@ -939,4 +977,6 @@ ORACLE_SQL: dict[str, str] = {
     "top_routes_approx": TOP_ROUTES,
     "trips_partitioned_write": TRIPS_BY_MONTH,
     "approve_station_suggestions": APPROVE_STATION_SUGGESTIONS,
+    "greedy_allocation": GREEDY_ALLOCATION,
+    "rebalance_plan_metres": REBALANCE_PLAN_METRES,
 }
