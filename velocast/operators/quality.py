@@ -60,11 +60,31 @@ def check_orphan_demand(profile: DataFrame, station: DataFrame) -> DataFrame:
     return _check("orphan_demand", x, F.col("_known").isNull())
 
 
+def check_trips(trips: DataFrame) -> DataFrame:
+    """The endpoint and timestamp checks from one pass over the trips."""
+    both = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    a = trips.agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.count_if(F.col("start_station_id").isNull() | F.col("end_station_id").isNull()).cast("long").alias("bad_ends"),
+        F.count_if(both).cast("long").alias("n_both"),
+        F.count_if(both & (F.col("started_at") >= F.col("ended_at"))).cast("long").alias("bad_ts"),
+    )
+    rows = a.select(F.explode(F.array(
+        F.struct(F.lit("trip_endpoints").alias("check"), F.col("n").alias("checked"),
+                 F.col("bad_ends").alias("failing"), F.lit(WARNING).alias("else_status")),
+        F.struct(F.lit("trip_timestamps").alias("check"), F.col("n_both").alias("checked"),
+                 F.col("bad_ts").alias("failing"), F.lit(FAIL).alias("else_status")),
+    )).alias("r")).select("r.*")
+    return rows.select(
+        "check", "checked", "failing",
+        F.when(F.col("failing") == 0, PASS).otherwise(F.col("else_status")).alias("status"),
+    )
+
+
 def quality_checks(station, trips, inventory, forecasts, profile) -> DataFrame:
     parts = [
         check_station_geometry(station),
-        check_trip_endpoints(trips),
-        check_trip_timestamps(trips),
+        check_trips(trips),
         check_inventory_bounds(inventory),
         check_forecast_bounds(forecasts, inventory),
         check_orphan_demand(profile, station),
