@@ -202,7 +202,6 @@ def apply_task_requests(suggestions: DataFrame, tasks: DataFrame, requests: Data
         requests.select("request_id", "action", "target_id", "worker_id", "requested_at"),
         [F.col("requested_at"), F.col("request_id")], "pos",
     )
-    req = cut_lineage(req)
     # Approvals: the first approve of a present suggestion wins.
     ap_out, tasks_all, sugg_after = approve_suggestions(suggestions, tasks, req.drop("pos"))
     created = ap_out.where(F.col("outcome") == "approved").join(req.select("request_id", "pos"), "request_id").select(
@@ -215,7 +214,7 @@ def apply_task_requests(suggestions: DataFrame, tasks: DataFrame, requests: Data
     first_done = cp.groupBy("id").agg(F.min("pos").alias("done_at"))
     # Dispatch queue, chunk by chunk.
     n = req.agg(F.max("pos").alias("m")).first()["m"] or 0
-    assigned = spark.createDataFrame([], _SIM_SCHEMA)
+    chunks = [spark.createDataFrame([], _SIM_SCHEMA)]
     taken = spark.createDataFrame([], T.StructType([T.StructField("id", T.LongType())]))
     base = tasks_all.join(first_done, "id", "left")
     lo = 1
@@ -249,9 +248,12 @@ def apply_task_requests(suggestions: DataFrame, tasks: DataFrame, requests: Data
                 lambda p: _simulate_dispatch(p.drop(columns=["_chunk"])), _SIM_SCHEMA
             )
         )
-        assigned = cut_lineage(assigned.unionByName(got))
-        taken = assigned.select(F.col("task_id").alias("id"))
+        chunks.append(got)
+        taken = taken.unionByName(got.select(F.col("task_id").alias("id")))
         lo = hi + 1
+    assigned = chunks[0]
+    for got in chunks[1:]:
+        assigned = assigned.unionByName(got)
     a = assigned.select(F.col("task_id").alias("id"), F.col("worker_id").alias("_w"), F.col("pos").alias("_ap"))
     t = base.join(a, "id", "left")
     status = (
