@@ -139,7 +139,7 @@ def duration_by_rideable(trips: DataFrame) -> DataFrame:
         _micros_to_minutes("avg_us", 1).alias("avg_duration_minutes"),
         _micros_to_minutes("min_us", 1).alias("min_duration_minutes"),
         _micros_to_minutes("max_us", 1).alias("max_duration_minutes"),
-    ).orderBy(F.col("trip_count").desc(), F.col("rideable_type").asc_nulls_first())
+    ).orderBy(F.col("trip_count").desc(), F.col("rideable_type").asc_nulls_last())
 
 
 def busiest_stations(trips: DataFrame, station: DataFrame, n: int = 5) -> DataFrame:

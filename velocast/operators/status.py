@@ -135,7 +135,7 @@ def imbalance_scores(station: DataFrame, status: DataFrame) -> DataFrame:
 def urgent_stations(scores: DataFrame, levels: tuple[str, ...] = ("CRITICAL", "HIGH")) -> DataFrame:
     return scores.where(F.col("urgency_level").isin(*levels)).select(
         "station_id", "station_name", "num_bikes_available", "capacity", "utilization_rate", "urgency_level"
-    ).orderBy(F.col("utilization_rate").asc_nulls_first(), "station_id")
+    ).orderBy(F.col("utilization_rate").asc_nulls_last(), "station_id")
 
 
 def latest_status_with_ties(station: DataFrame, status: DataFrame) -> DataFrame:
