@@ -205,9 +205,9 @@ def stream_flow_15min(
     keys = ["station_id", "window_start"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        old = st.read("flow_15min", None)
-        merged = batch if old is None else old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        st.write("flow_15min", merged)
+        # Update mode emits each changed window with its full count; only the
+        # batch's rows are written, and readers keep each window's newest.
+        st.append("flow_15min_updates", batch.withColumn("_batch", F.lit(epoch).cast("long")))
 
     q = (
         agg.writeStream.outputMode("update").foreachBatch(handle)
@@ -215,10 +215,13 @@ def stream_flow_15min(
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    out = st.read("flow_15min", None)
-    if out is None:
+    updates = st.read_all("flow_15min_updates", None)
+    if updates is None:
         return agg.sparkSession.createDataFrame([], "station_id string, window_start timestamp_ntz, window_end timestamp_ntz, departures bigint, arrivals bigint")
-    return out.where((F.col("departures") + F.col("arrivals")) > 0)
+    newest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct("window_end", "departures", "arrivals"), "_batch").alias("r")
+    ).select(*keys, "r.*")
+    return newest.where((F.col("departures") + F.col("arrivals")) > 0)
 
 
 def merge_inventory(inventory: DataFrame, obs: DataFrame) -> DataFrame:
