@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velocast.llm.frames import read_table
 from velocast.llm.shingle_join import near_duplicate_components
+from velocast.llm.vector_search import top_inner_products
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose sets of 3-word shingles overlap by at least 90 percent."""
     documents = read_table(spark, tables_dir, "documents")
     return near_duplicate_components(documents, shingle_words=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the five best matches among all embeddings for every fiftieth one."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return top_inner_products(embeddings, embeddings.where("vec_id % 50 = 0"), 5)
