@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.llm.frames import read_table
+from velocast.llm.packing import pack_documents
 from velocast.llm.shingle_join import near_duplicate_components
 from velocast.llm.vector_search import top_inner_products
 
@@ -19,3 +21,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the five best matches among all embeddings for every fiftieth one."""
     embeddings = read_table(spark, tables_dir, "embeddings")
     return top_inner_products(embeddings, embeddings.where("vec_id % 50 = 0"), 5)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
