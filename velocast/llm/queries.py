@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.frames import read_table
+from velocast.llm.frames import fold_of, read_table
 from velocast.llm.packing import pack_documents
+from velocast.llm.quality import learn_quality, with_quality
 from velocast.llm.shingle_join import near_duplicate_components
 from velocast.llm.vector_search import top_inner_products
 
@@ -35,3 +36,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with a model learnt from four fifths of the labelled ones."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = learn_quality(documents, labels, fold_of("doc_id", 5) != 0)
+    scored = with_quality(documents.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        (fold_of("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
