@@ -9,6 +9,7 @@ from velocast.llm.frames import fold_of, read_table
 from velocast.llm.packing import pack_documents
 from velocast.llm.quality import learn_quality, with_quality
 from velocast.llm.shingle_join import near_duplicate_components
+from velocast.llm.toxicity import learn_toxicity, with_toxicity
 from velocast.llm.vector_search import top_inner_products
 
 
@@ -49,3 +50,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model learnt from two thirds of the labelled ones."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = learn_toxicity(documents, labels, fold_of("doc_id", 3) != 1)
+    scored = with_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        (fold_of("doc_id", 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
