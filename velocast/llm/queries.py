@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.frames import fold_of, read_table
+from velocast.llm.language import learn_languages, with_language
+from velocast.llm.licenses import scan_licenses
+from velocast.llm.mixing import mix_sources
 from velocast.llm.packing import pack_documents
 from velocast.llm.quality import learn_quality, with_quality
 from velocast.llm.shingle_join import near_duplicate_components
+from velocast.llm.text_rules import apply_quality_rules
 from velocast.llm.toxicity import learn_toxicity, with_toxicity
+from velocast.llm.urls import filter_urls
 from velocast.llm.vector_search import top_inner_products
 
 
@@ -63,3 +68,37 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identify every document's language with trees learnt from three quarters of the documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = learn_languages(documents, fold_of("doc_id", 4) != 2)
+    found = with_language(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+#: Which hosts and paths to crawl: (verdict, host/path).
+CRAWL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, CRAWL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents to one and a half times their words, with sources weighing 3, 1 and 2 in turn."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every document with the licenses it mentions."""
+    return scan_licenses(read_table(spark, tables_dir, "documents")).drop("spans")
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the quality rules to every document."""
+    return apply_quality_rules(read_table(spark, tables_dir, "documents"))
