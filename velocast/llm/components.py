@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     kind = links.schema[a].dataType
-    now = links.select(F.col(a).alias("a"), F.col(b).cast(kind).alias("b")).where("a <> b").distinct()
+    # Each round reads the links more than once, and they may be costly to find.
+    now = cut_lineage(links.select(F.col(a).alias("a"), F.col(b).cast(kind).alias("b")).where("a <> b").distinct())
     before = None
     for _ in range(MAX_ROUNDS):
         now = cut_lineage(_stars(_stars(now, larger=True), larger=False))
