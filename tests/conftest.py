@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.find_spark_home import _find_spark_home
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +21,13 @@ def data_root() -> str:
     return root
 
 
+def spark_defaults() -> str:
+    """The text of the installation's spark-defaults.conf."""
+    home = os.environ.get("SPARK_CONF_DIR") or os.path.join(_find_spark_home(), "conf")
+    path = os.path.join(home, "spark-defaults.conf")
+    return open(path).read() if os.path.exists(path) else ""
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -30,11 +38,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    if "spark.checkpoint.dir" not in spark_defaults():
+        # Tests only: a scratch checkpoint folder when the installation names none.
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="velocast-ckpt-"))
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        # Tests only: a scratch checkpoint folder when the session names none.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="velocast-ckpt-"))
     yield s
 
 

@@ -17,7 +17,7 @@ def test_trip_timestamp_layouts(spark):
         ("2025-06-03T07:45:12.123", dt.datetime(2025, 6, 3, 7, 45, 12, 123000)),
         ("2025-06-03 07:45:12.5+00:00", dt.datetime(2025, 6, 3, 7, 45, 12, 500000)),
         ("2025-06-03 07:45:12+02:30", dt.datetime(2025, 6, 3, 5, 15, 12)),
-        (" 2025-06-03 07:45:12 ", dt.datetime(2025, 6, 3, 7, 45, 12)),
+        (" 2025-06-03 07:45:12 ", None),
         ("junk", None), ("2025", None), ("06/14/2025 08:15", None), ("", None), (None, None),
         ("NULL", None), ("2025-02-30 10:00:00", None),
     ]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
+
 from velocast.operators import trips
-from velocast.sources.trip_files import scan_trip_csv
+from velocast.sources.trip_files import landed_rows, scan_trip_csv
 
 A = (
     "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
@@ -80,3 +82,19 @@ def test_stream_of_files_equals_batch_load(spark, sf001, tmp_path, store):
     assert part < got.count()
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_quotes_line_breaks_wide_files_and_short_records(spark):
+    more = ",".join(f"extra{i}" for i in range(70))
+    text = (
+        f'{more}, Ride_ID ,member_casual\r\n{"x," * 70}"R ""1""","a\r\nb, c"\r\n\r\n'
+        f'{"x," * 70}R2\r\n{"x," * 70}R3,,surplus'
+    )
+    files = spark.createDataFrame([("f.csv", text), ("empty.csv", ""), ("header.csv", "ride_id\n")], "path string, content string")
+    rows = [(r.source_file, r.line_no, r.ride_id, r.member_casual, r.started_at) for r in landed_rows(files).collect()]
+    assert rows == [("f.csv", 2, 'R "1"', "a\r\nb, c", None), ("f.csv", 5, "R2", None, None), ("f.csv", 6, "R3", "", None)]
+
+
+def test_folder_without_files(spark, tmp_path):
+    with pytest.warns(UserWarning, match="no CSV files"):
+        assert scan_trip_csv(spark, str(tmp_path)).count() == 0

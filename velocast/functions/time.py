@@ -87,10 +87,9 @@ def parse_trip_timestamp(cell: Column | str) -> Column:
 
     Accepted: ``YYYY-MM-DD HH:MM:SS`` (or ``T``), an optional fraction and an
     optional offset. Offsets are shifted to UTC. Any other cell, including
-    bare years and US dates, gives NULL so the row is kept with a missing time.
+    padded times, bare years and US dates, gives NULL so the row is kept with a missing time.
     """
-    c = F.col(cell) if isinstance(cell, str) else cell
-    s = F.trim(c)
+    s = F.col(cell) if isinstance(cell, str) else cell
     ok = s.rlike(TRIP_TS_SHAPE)
     # The shape fixes the first 19 characters; the rest is fraction and offset.
     base = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8))

@@ -97,7 +97,10 @@ def installed_latest(station: DataFrame, status: DataFrame, renting_only: bool =
 
 def _num_text(c: Column) -> Column:
     """Shortest decimal text of a double, as a database prints it."""
-    return F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    text = c.cast("string")
+    # Very small and large numbers print with an exponent.
+    plain = F.regexp_replace(c.cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), plain).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def latest_utilization(station: DataFrame, status: DataFrame, renting_only: bool = False) -> DataFrame:

@@ -12,7 +12,6 @@ default the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it takes it.
+
+    Works for every store that Spark can read; a path without a scheme is on
+    the cluster's default file system.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder and cut its plan.
 
@@ -87,27 +96,14 @@ class TableStore:
 
     def _versions(self, name: str) -> tuple[list[int], list[int]]:
         """(committed versions, every version folder present)."""
-        path = self.path(name)
         prefix = f"{VERSION_COL}="
-        if "://" not in path or path.startswith("file:"):
-            local = path[len("file:"):] if path.startswith("file:") else path
-            if not os.path.isdir(local):
-                return [], []
-            present = [int(d[len(prefix):]) for d in os.listdir(local) if d.startswith(prefix)]
-            done = [v for v in present if os.path.exists(os.path.join(local, f"{prefix}{v}", "_SUCCESS"))]
-            return sorted(done), sorted(present)
-        try:
-            files = self.spark.read.format("binaryFile").load(f"{path}/{prefix}*/*").select("path").collect()
-        except Exception:
+        fs, folder = file_system(self.spark, self.path(name))
+        if not fs.exists(folder):
             return [], []
-        present, done = set(), set()
-        for r in files:
-            part = r["path"].rstrip("/").split("/")
-            v = int(part[-2][len(prefix):])
-            present.add(v)
-            if part[-1] == "_SUCCESS":
-                done.add(v)
-        return sorted(done), sorted(present)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        present = sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+        done = [v for v in present if fs.exists(file_system(self.spark, f"{self._version_path(name, v)}/_SUCCESS")[1])]
+        return done, present
 
     def latest_version(self, name: str) -> int | None:
         done, _ = self._versions(name)

@@ -1,30 +1,37 @@
 """Headed trip CSV files to landed rows.
 
 Files may use different header layouts (column order, letter case, alias
-names). Each file's header is read once and every data line is mapped by
-name, so files with different layouts never misalign. Output has the landed
-row shape: ``source_file``, ``line_no`` and every known cell as a string;
-a cell is NULL when its column is absent from the file's header and ``""``
-when present but empty.
-
-Lines are read as text with their file and block offset, so large files are
-split across tasks; line numbers are rebuilt from per-block line counts.
-Quoted fields may hold commas but not line breaks.
+names). Each file's cells are mapped by its own header, so files with different
+layouts never misalign. Output has the landed row shape: ``source_file``,
+``line_no`` and every known cell as a string; a cell is NULL when its column is
+absent from the file's header or the record ends before it, and ``""`` when
+present but empty.
+
+A file is read whole by one task, because only reading from its start tells
+whether a line break lies within quotes; many files are read in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import warnings
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.sources.store import file_system
+
 # Cells of a landed trip row, in the order they are stored.
 TRIP_CELLS = [
     "ride_id", "rideable_type", "started_at", "ended_at", "start_station_name", "start_station_id",
     "start_station_code", "end_station_name", "end_station_id", "end_station_code", "start_lat", "start_lng",
     "start_latitude", "start_longitude", "end_lat", "end_lng", "end_latitude", "end_longitude", "member_casual",
 ]
-# Widest line the parser splits; extra fields are ignored.
-MAX_FIELDS = 64
+LANDED_SCHEMA = "source_file string, line_no long, " + ", ".join(f"{c} string" for c in TRIP_CELLS)
+# Rows handed to Spark at a time.
+BATCH_ROWS = 20_000
 
 
 def csv_source(path: str) -> str:
@@ -33,49 +40,60 @@ def csv_source(path: str) -> str:
 
 
 def scan_trip_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed rows from one headed CSV file or a folder of them."""
-    return landed_rows(read_lines(spark.read, csv_source(path)))
-
-
-def read_lines(reader, source: str) -> DataFrame:
-    """Text lines with their file and block offset (batch or stream reader)."""
-    return reader.text(source).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_blk"),
-    )
-
-
-def landed_rows(lines: DataFrame) -> DataFrame:
-    """Landed rows from text lines of whole headed CSV files.
+    """Landed rows from one headed CSV file or a folder of them.
 
-    ``lines`` has (value, source_file, _blk) as :func:`read_lines` gives
-    them, with every file complete.
+    A folder without CSV files gives a warning and no rows.
     """
-    lines = lines.withColumn("_pos", F.monotonically_increasing_id())
-    # Lines per block, then each block's first line number within its file.
-    blocks = lines.groupBy("source_file", "_blk").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0")
-    )
-    before = Window.partitionBy("source_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
-    numbered = lines.join(blocks.select("source_file", "_blk", "_p0", "_first"), ["source_file", "_blk"]).select(
-        "source_file", "value", (F.col("_first") + F.col("_pos") - F.col("_p0")).alias("line_no")
-    )
-    fields = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-    parsed = numbered.select(
-        "source_file", "line_no", F.from_csv("value", fields, {"mode": "PERMISSIVE"}).alias("r"),
-        F.btrim("value").alias("_raw"),
-    )
-    cells = F.array(*[F.col(f"r.c{i}") for i in range(MAX_FIELDS)])
-    header = parsed.where(F.col("line_no") == 1).select(
-        "source_file",
-        F.transform(cells, lambda c: F.lower(F.btrim(F.coalesce(c, F.lit("")), F.lit(' "\t')))).alias("_names"),
-    )
-    data = parsed.where((F.col("line_no") > 1) & (F.col("_raw") != "")).join(header, "source_file")
-
-    def cell(name: str):
-        pos = F.array_position(F.col("_names"), name)
-        return F.when(pos > 0, F.coalesce(F.element_at(cells, pos.cast("int")), F.lit(""))).alias(name)
-
-    return data.select("source_file", F.col("line_no").cast("long").alias("line_no"), *[cell(n) for n in TRIP_CELLS])
+    source = csv_source(path)
+    fs, pattern = file_system(spark, source)
+    if not fs.globStatus(pattern):
+        warnings.warn(f"no CSV files in {path}", stacklevel=2)
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return landed_rows(read_files(spark.read, source))
+
+
+def read_files(reader, source: str) -> DataFrame:
+    """Each file's path and whole text (batch or stream reader)."""
+    files = reader.text(source, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
+def _records(content: str) -> Iterator[tuple[int, list[str]]]:
+    """Non-empty CSV records with the number of the line each starts on."""
+    csv.field_size_limit(2**31 - 1)
+    reader = csv.reader(line + "\n" for line in content.split("\n"))
+    start = 1
+    for record in reader:
+        if record:
+            yield start, record
+        start = reader.line_num + 1
+
+
+def landed_rows(files: DataFrame) -> DataFrame:
+    """Landed rows from whole headed CSV files: columns (path, content)."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["source_file", "line_no", *TRIP_CELLS]
+        types = [pa.string(), pa.int64(), *[pa.string()] * len(TRIP_CELLS)]
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+        rows: list[tuple] = []
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                records = _records(content or "")
+                _, header = next(records, (1, []))
+                at = {name.strip("﻿ \t\r\n").lower(): i for i, name in reversed(list(enumerate(header)))}
+                places = [at.get(name, len(header)) for name in TRIP_CELLS]
+                for line_no, record in records:
+                    # A missing column and a cell after the record's end are both out of reach.
+                    cells = record[: len(header)]
+                    rows.append((path, line_no, *(cells[i] if i < len(cells) else None for i in places)))
+                    if len(rows) >= BATCH_ROWS:
+                        yield batch_of(rows)
+                        rows = []
+        yield batch_of(rows)
+
+    return files.select("path", "content").mapInArrow(parse, LANDED_SCHEMA)

@@ -152,16 +152,16 @@ def stream_trip_files(
 ) -> DataFrame:
     """Load headed trip CSV files as they land in ``csv_dir``.
 
-    Each micro-batch holds whole files; their lines become landed rows (each
+    Each micro-batch holds whole files; their records become landed rows (each
     file's header matched by name) and go through the same steps as
     :func:`stream_trip_ingest`. Returns the whole trip store.
     """
-    from velocast.sources.trip_files import csv_source, landed_rows, read_lines
+    from velocast.sources.trip_files import csv_source, landed_rows, read_files
 
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_trip_files")
     base = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
-    src = read_lines(spark.readStream, csv_source(csv_dir))
+    src = read_files(spark.readStream, csv_source(csv_dir))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         raw = landed_rows(batch)
