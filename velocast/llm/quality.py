@@ -132,7 +132,7 @@ class PassageAttention:
         if not len(labels):
             self.weights["score"][:] = 0
             return self
-        parts = [passage_features(run) for run in text_runs(texts)]
+        parts = [passage_features(run) for run in text_runs(texts, 1_000_000)]
         x, counts = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 0.02
         x = (x - self.mean) / self.scale
