@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from velocast.operators import demand, forecast, matching
+from velocast.operators import demand, forecast, matching, trips
 from velocast.operators.ranking import with_row_number
 
 T0 = dt.datetime(2025, 5, 5, 8, 0)
@@ -66,6 +68,63 @@ def test_nearest_search_equals_brute_force(spark):
     assert got == want
 
 
+def _layout(kind):
+    """Sources and sinks in one of three layouts over a city."""
+    rnd = random.Random(5)
+    n = 400
+    if kind == "rim":
+        turn = [rnd.random() * 6.283 for _ in range(n)]
+        qs = [(40 + 0.2 * math.sin(a), -80 + 0.2 * math.cos(a)) for a in turn]
+        ts = [(40 + rnd.gauss(0, 0.01), -80 + rnd.gauss(0, 0.01)) for _ in range(n)]
+    else:
+        qs, ts = ([(40 + rnd.random() * 0.3, -80 + rnd.random() * 0.3) for _ in range(n)] for _ in range(2))
+        if kind == "far station":
+            ts[0] = (0.0, 0.0)
+    return [(f"q{i}", *p) for i, p in enumerate(qs)], [(f"t{i}", *p) for i, p in enumerate(ts)]
+
+
+@pytest.mark.parametrize("kind", ["uniform", "far station", "rim"])
+def test_nearest_search_looks_at_few_targets_in_any_layout(spark, kind):
+    qs, ts = _layout(kind)
+    q = spark.createDataFrame(qs, "q_id string, q_lat double, q_lon double")
+    t = spark.createDataFrame(ts, "t_id string, t_lat double, t_lon double")
+    near = matching.near_by_planar(q, t)
+    assert near.count() <= 64 * len(qs)
+    got = {r["q_id"]: r["t_id"] for r in matching.nearest_by_planar(q, t).collect()}
+    assert got == {
+        qid: min(ts, key=lambda x: (((x[1] - qa) ** 2 + (x[2] - qo) ** 2) ** 0.5, x[0]))[0] for qid, qa, qo in qs
+    }
+
+
+def test_nearest_search_without_targets_is_empty(spark):
+    q = spark.createDataFrame([("q", 1.0, 2.0)], "q_id string, q_lat double, q_lon double")
+    assert matching.nearest_by_planar(q, spark.createDataFrame([], "t_id string, t_lat double, t_lon double")).count() == 0
+
+
+def test_distance_limit_turns_to_the_next_priority(spark):
+    sources = spark.createDataFrame(
+        [("a", 0.0, 0.0, 5), ("b", 0.0, 9.0, 5), ("c", 50.0, 50.0, 5)], "station_id string, lat double, lon double, available int"
+    )
+    sinks = spark.createDataFrame(
+        [("x", 0.0, 10.0, 3, 1), ("y", 0.0, 1.0, 4, 2)], "station_id string, lat double, lon double, needed int, priority int"
+    )
+
+    def pairs(limit):
+        return {(r["from_station_id"], r["to_station_id"]) for r in matching.nearest_sink_jobs(sources, sinks, limit).collect()}
+
+    assert pairs(None) == {("a", "x"), ("b", "x"), ("c", "x")}
+    assert pairs(2.0) == {("a", "y"), ("b", "x")}
+
+
+def test_new_rides_are_sought_without_moving_the_stored_ones(spark):
+    stored = spark.range(1000).select(F.col("id").cast("string").alias("ride_id"))
+    new = spark.createDataFrame([("7",), ("x",)], "ride_id string")
+    left = trips.not_stored(new, stored, ["ride_id"])
+    assert [r["ride_id"] for r in left.collect()] == ["x"]
+    plan = left._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
 def _sequential_greedy(pairs):
     srcs = {}
     for p in pairs:

@@ -11,12 +11,12 @@ def _rows(df):
 
 def test_ingest_rerun_changes_no_table(spark, sf001, store):
     first = _rows(ingest.ingest_run(spark, sf001, store))
-    tables = {n: _rows(store.read_all(n) if n == "trip_history" else store.read(n))
+    tables = {n: _rows(store.read(n))
               for n in ("station", "trip_history", "station_15min_demand")}
     second = _rows(ingest.ingest_run(spark, sf001, store))
     assert first == second
     for n, rows in tables.items():
-        again = _rows(store.read_all(n) if n == "trip_history" else store.read(n))
+        again = _rows(store.read(n))
         assert again == rows, n
     rides = [r[0] for r in tables["trip_history"]]
     assert len(rides) == len(set(rides))

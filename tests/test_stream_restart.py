@@ -34,6 +34,38 @@ def test_trip_ingest_resumes_after_more_files_land(spark, sf001, tmp_path, store
     assert got.exceptAll(want).count() == 0
 
 
+def test_earlier_files_that_land_late_still_come_first(spark, sf001, tmp_path, store):
+    root, first, second = _stage(spark, sf001, tmp_path)
+    second.write.parquet(f"{root}/trip_csv")
+    jobs.stream_trip_ingest(spark, root, store)
+    first.write.mode("append").parquet(f"{root}/trip_csv")
+    got = jobs.stream_trip_ingest(spark, root, store)
+    want = ingest.load_trips(spark, sf001)
+    assert got.exceptAll(want).count() == 0
+    assert got.count() == want.count()
+
+
+def test_replayed_trip_batches_change_no_stored_table(spark, sf001, store, monkeypatch):
+    def stored_rows():
+        return {n: store.read_all(n).count() for n in ("trip_rejects", "landed_trips")} | {"station": store.read("station").count()}
+
+    jobs.stream_trip_ingest(spark, sf001, store)
+    before = stored_rows()
+    run = jobs._run
+    monkeypatch.setattr(jobs, "_run", lambda stream, handler, checkpoint: run(stream, handler, f"{checkpoint}-again"))
+    jobs.stream_trip_ingest(spark, sf001, store)
+    assert stored_rows() == before
+
+
+def test_same_time_report_with_greater_id_wins_across_batches(spark):
+    inventory = spark.sql("SELECT 's' station_id, 1 current_bikes, 9 capacity, TIMESTAMP_NTZ '2025-01-01 00:00:00' last_reported")
+    for report, bikes in ((5, 3), (4, 2), (6, 4), (6, 4)):
+        inventory = jobs.merge_inventory(inventory, spark.sql(
+            f"SELECT {report}L id, 's' station_id, {bikes} num_bikes_available, TIMESTAMP_NTZ '2025-01-02 00:00:00' last_reported"
+        ))
+        assert inventory.first()["current_bikes"] == max(3, bikes)
+
+
 def test_inventory_state_resumes_with_late_older_reports(spark, sf001, tmp_path, store):
     root = tmp_path / "tables"
     s = Tables(spark, sf001).station_status

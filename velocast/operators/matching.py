@@ -5,24 +5,23 @@ Two matchers exist. The one-sink matcher gives each source its single best sink
 need, so a sink can be oversupplied. The intended one allocates within a
 radius in metres with budgets on both sides (:func:`greedy_allocation`).
 
-No matcher builds the sources x sinks product. Nearest-sink search runs over a
-grid that is refined level by level; radius search joins each source to the
+No matcher builds the sources x sinks product. Nearest-sink search goes down a
+hierarchy of the cells that hold sinks; radius search joins each source to the
 sinks in its neighbouring cubes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.geo import haversine_m, planar_deg, unit_cube_cell
 from velocast.functions.numeric import round_half_up
 from velocast.functions.time import ts_lit
 from velocast.operators.ranking import with_row_number
-from velocast.sources.store import cut_lineage, reuse
+from velocast.sources.store import broadcast_within, cut_lineage, reuse
 
 JOB_COLUMNS = [
     "job_id", "from_station_id", "to_station_id", "bikes_to_move", "distance_m", "priority",
@@ -92,95 +91,112 @@ def split_roles(snapshot: DataFrame, ratio: float = 0.5) -> tuple[DataFrame, Dat
     return sources, sinks
 
 
-def _grid_start(points: DataFrame) -> tuple[float, float] | None:
-    """First cell width for nearest search, and the extent of all points."""
-    b = points.agg(
-        F.min("lat").alias("a0"), F.max("lat").alias("a1"),
-        F.min("lon").alias("o0"), F.max("lon").alias("o1"), F.count(F.lit(1)).alias("n"),
-    ).first()
-    if b is None or not b["n"]:
-        return None
-    extent = max(b["a1"] - b["a0"], b["o1"] - b["o0"], 1e-9)
-    spacing = extent / math.sqrt(b["n"])
-    return max(spacing, 1e-7), extent
+#: Grid cells are squares of 2**shift steps; a step is 2**-24 degrees, some 7 mm.
+STEPS_PER_DEGREE = 2.0**24
+SHIFTS = (63, *range(40, -1, -2))
+#: A search starts from at most this many cells and ends in cells of at most this many points.
+FEW = 16
 
 
-def nearest_by_planar(queries: DataFrame, targets: DataFrame, qkey: str = "q_id", tkey: str = "t_id") -> DataFrame:
-    """For every query point, the target with least (planar distance, id).
+def _box_distance(least: bool) -> Column:
+    """Least or greatest planar distance from a query to its candidate cell's points."""
 
-    ``queries`` has (q_id, q_lat, q_lon) and ``targets`` (t_id, t_lat, t_lon).
-    Level by level the grid coarsens by 2. A query is settled when its best
-    candidate among the 3 x 3 cells around it lies within one cell width,
-    because every target outside those cells is farther than that. Only
-    unsettled queries go on, so each level touches few candidates, and the
-    last level (cells wider than all points) settles everything.
+    def away(q: str, low: str, high: str) -> Column:
+        if least:
+            return F.greatest(F.col(low) - F.col(q), F.col(q) - F.col(high), F.lit(0.0))
+        return F.greatest(F.abs(F.col(q) - F.col(low)), F.abs(F.col(high) - F.col(q)))
+
+    return F.sqrt(F.pow(away("q_lat", "lat0", "lat1"), 2) + F.pow(away("q_lon", "lon0", "lon1"), 2))
+
+
+def near_by_planar(queries: DataFrame, targets: DataFrame, qkey: str = "q_id", tkey: str = "t_id") -> DataFrame:
+    """For every query point, a few targets (key, target key, dist) among which its nearest one is.
+
+    Only cells that hold targets exist, each with the box its targets span.
+    Level by level a query's cells are replaced by the cells inside them, and
+    those farther away than another cell's farthest corner are dropped. How
+    many remain does not depend on where queries and targets lie relative to
+    each other. Targets at one point count as their least key.
     """
-    start = _grid_start(
-        targets.select(F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon")).unionByName(
-            queries.select(F.col("q_lat").alias("lat"), F.col("q_lon").alias("lon"))
-        )
+    points = (
+        targets.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
+        .groupBy("t_lat", "t_lon").agg(F.min(tkey).alias(tkey))
+        .withColumn("i", F.floor(F.col("t_lat") * STEPS_PER_DEGREE))
+        .withColumn("j", F.floor(F.col("t_lon") * STEPS_PER_DEGREE))
     )
-    if start is None:
-        return queries.select(qkey, F.lit(None).cast("string").alias(tkey), F.lit(None).cast("double").alias("dist")).where(F.lit(False))
-    g, extent = start
-    pending = queries.select(qkey, "q_lat", "q_lon")
-    done = []
-    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    while True:
-        last = g > 2 * extent
-        cells_t = targets.select(
-            tkey, "t_lat", "t_lon",
-            F.floor(F.col("t_lat") / g).alias("ci"), F.floor(F.col("t_lon") / g).alias("cj"),
+    cells = cut_lineage(
+        points.withColumn("shift", F.explode(F.array(*[F.lit(s) for s in SHIFTS])))
+        .groupBy("shift", F.expr("shiftright(i, shift)").alias("ci"), F.expr("shiftright(j, shift)").alias("cj"))
+        .agg(
+            F.min("t_lat").alias("lat0"), F.max("t_lat").alias("lat1"),
+            F.min("t_lon").alias("lon0"), F.max("t_lon").alias("lon1"), F.count(F.lit(1)).alias("n"),
         )
-        probe = pending.select(qkey, "q_lat", "q_lon", F.explode(offsets).alias("o")).select(
-            qkey, "q_lat", "q_lon",
-            (F.floor(F.col("q_lat") / g) + F.col("o.di")).alias("ci"),
-            (F.floor(F.col("q_lon") / g) + F.col("o.dj")).alias("cj"),
+    )
+    sizes = {
+        r["shift"]: r
+        for r in cells.groupBy("shift").agg(F.count("n").alias("cells"), F.max("n").alias("most"), F.sum("n").alias("points")).collect()
+    }
+    # The finest level of few cells, and the coarsest one whose cells hold few points.
+    first = min((s for s in sizes if sizes[s]["cells"] <= FEW), default=0)
+    last = max((s for s in sizes if sizes[s]["most"] <= FEW), default=0)
+    levels = [s for s in SHIFTS[1:] if s in sizes and last <= s <= max(first, last)]
+
+    corners = F.array(*[F.struct(F.lit(i).cast("long").alias("ci"), F.lit(j).cast("long").alias("cj")) for i in (-1, 0) for j in (-1, 0)])
+    near = queries.select(qkey, "q_lat", "q_lon", F.inline(corners))
+    above = SHIFTS[0]
+    for shift in levels:
+        inner = cells.where(F.col("shift") == shift).select(
+            F.shiftright("ci", above - shift).alias("pi"), F.shiftright("cj", above - shift).alias("pj"),
+            F.col("ci").alias("ni"), F.col("cj").alias("nj"), "lat0", "lat1", "lon0", "lon1",
         )
-        cand = probe.join(cells_t, ["ci", "cj"], "left").select(
-            qkey, "q_lat", "q_lon", tkey, planar_deg("q_lat", "q_lon", "t_lat", "t_lon").alias("dist")
+        inner = broadcast_within(inner, sizes[shift]["cells"])
+        near = (
+            near.join(inner, (F.col("ci") == F.col("pi")) & (F.col("cj") == F.col("pj")))
+            .withColumn("least", _box_distance(least=True))
+            .withColumn("reach", F.min(_box_distance(least=False)).over(Window.partitionBy(qkey)))
+            # The margin is for rounding.
+            .where(F.col("least") <= F.col("reach") * (1 + 1e-12))
+            .select(qkey, "q_lat", "q_lon", F.col("ni").alias("ci"), F.col("nj").alias("cj"))
         )
-        best = cand.groupBy(qkey, "q_lat", "q_lon").agg(
-            F.min(F.when(F.col(tkey).isNotNull(), F.struct("dist", tkey))).alias("b")
-        ).select(qkey, "q_lat", "q_lon", "b.dist", F.col(f"b.{tkey}").alias(tkey))
-        ok = F.col(tkey).isNotNull() & (F.lit(last) | (F.col("dist") <= F.lit(g)))
-        best = cut_lineage(best.withColumn("ok", ok))
-        done.append(best.where("ok").select(qkey, tkey, "dist"))
-        pending = best.where(~F.col("ok")).select(qkey, "q_lat", "q_lon")
-        if last or pending.limit(1).count() == 0:
-            break
-        g *= 2.0
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def nearest_sink_jobs(sources: DataFrame, sinks: DataFrame) -> DataFrame:
+        above = shift
+    ends = points.select(tkey, "t_lat", "t_lon", F.shiftright("i", above).alias("ci"), F.shiftright("j", above).alias("cj"))
+    ends = broadcast_within(ends, sizes[above]["points"] if sizes else 0)
+    return near.join(ends, ["ci", "cj"]).select(qkey, tkey, planar_deg("q_lat", "q_lon", "t_lat", "t_lon").alias("dist"))
+
+
+def nearest_by_planar(queries: DataFrame, targets: DataFrame, qkey: str = "q_id", tkey: str = "t_id") -> DataFrame:
+    """For every query point, the target with least (planar distance, id).
+
+    ``queries`` has (q_id, q_lat, q_lon) and ``targets`` (t_id, t_lat, t_lon).
+    Query ids are unique. Without targets the result is empty.
+    """
+    best = near_by_planar(queries, targets, qkey, tkey).groupBy(qkey).agg(F.min(F.struct("dist", tkey)).alias("b"))
+    return best.select(qkey, f"b.{tkey}", "b.dist")
+
+
+def nearest_sink_jobs(sources: DataFrame, sinks: DataFrame, max_distance_deg: float | None = None) -> DataFrame:
     """One sink per source: least sink priority, then planar distance, then id.
 
-    The best priority present among all sinks is chosen first (the distance
-    limit of 5000 planar degrees never binds on Earth coordinates), then the
-    nearest sink of that priority. Keeps moves above 0.
+    With ``max_distance_deg`` only sinks within that many planar degrees count,
+    and a source without one of the best priority turns to the next.
+    Keeps moves above 0.
     """
-    best_p = sinks.agg(F.min("priority").alias("p")).first()["p"]
-    if best_p is None:
-        return sources.select(
-            F.col("station_id").alias("from_station_id"),
-            F.lit(None).cast("string").alias("to_station_id"),
-            F.lit(None).cast("int").alias("bikes_to_move"),
-            F.lit(None).cast("double").alias("distance_m"),
-            F.lit(None).cast("int").alias("priority"),
-        ).where(F.lit(False))
-    tier = sinks.where(F.col("priority") == best_p)
-    q = sources.select(F.col("station_id").alias("q_id"), F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
-    t = tier.select(F.col("station_id").alias("t_id"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"))
-    pick = nearest_by_planar(q, t)
+    # Priorities are 1 and 2.
+    priorities = sorted(r["priority"] for r in sinks.select("priority").distinct().collect())
+    left = sources.select(F.col("station_id").alias("q_id"), F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
+    t = sinks.select(F.col("station_id").alias("t_id"), F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), "priority")
+    pick = nearest_by_planar(left, t.where(F.col("priority") == priorities[0] if priorities else F.lit(False)))
+    if max_distance_deg is not None:
+        pick = cut_lineage(pick.where(F.col("dist") <= max_distance_deg))
+        for priority in priorities[1:]:
+            left = left.join(pick, "q_id", "left_anti")
+            more = nearest_by_planar(left, t.where(F.col("priority") == priority))
+            pick = cut_lineage(pick.unionByName(more.where(F.col("dist") <= max_distance_deg)))
     s = sources.select(
         F.col("station_id").alias("from_station_id"), F.col("lat").alias("lat1"),
         F.col("lon").alias("lon1"), "available",
     )
-    k = tier.select(
+    k = sinks.select(
         F.col("station_id").alias("to_station_id"), F.col("lat").alias("lat2"),
         F.col("lon").alias("lon2"), "needed", "priority",
     )

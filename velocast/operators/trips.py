@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.text import blank_to_null, strip_ws
-from velocast.functions.time import parse_trip_timestamp, ts_lit
+from velocast.functions.time import AS_OF, parse_trip_timestamp, ts_lit
+from velocast.sources.store import broadcast_within, cut_lineage
 
 STORED_TRIP_COLUMNS = [
     "ride_id", "start_station_id", "end_station_id", "started_at", "ended_at", "rideable_type", "member_casual",
@@ -70,15 +71,30 @@ def trip_clean(raw: DataFrame, resolved: bool = False) -> tuple[DataFrame, DataF
     return r.where(F.col("reason").isNull()).drop("reason"), r.where(F.col("reason").isNotNull())
 
 
-def first_copies(accepted: DataFrame) -> DataFrame:
+PLACE = ["source_file", "line_no"]
+
+
+def first_copies(accepted: DataFrame, keep_place: bool = False) -> DataFrame:
     """The first row per ride_id in file order (source_file, line_no).
 
     ``min`` over a struct led by the order keys is a partial aggregate, so
-    repeated rides collapse on the map side before the shuffle.
+    repeated rides collapse on the map side before the shuffle. With
+    ``keep_place`` the row's file and line stay.
     """
     payload = [c for c in STORED_TRIP_COLUMNS if c != "ride_id"]
-    best = accepted.groupBy("ride_id").agg(F.min(F.struct("source_file", "line_no", *payload)).alias("f"))
-    return best.select("ride_id", *[F.col(f"f.{c}").alias(c) for c in payload])
+    best = accepted.groupBy("ride_id").agg(F.min(F.struct(*PLACE, *payload)).alias("f"))
+    return best.select("ride_id", *[F.col(f"f.{c}").alias(c) for c in payload + PLACE * keep_place])
+
+
+def not_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose keys ``stored`` lacks.
+
+    The few new keys go to the large stored table, not the other way round, so
+    it is scanned in place. ``new`` is read three times: pass a saved table.
+    """
+    rows = new.count()
+    hits = stored.select(*keys).join(broadcast_within(new.select(*keys), rows), keys, "left_semi").distinct()
+    return new.join(broadcast_within(hits, rows), keys, "left_anti").select(*new.columns)
 
 
 def load_trips(raw: DataFrame, stored: DataFrame, resolved: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -89,10 +105,29 @@ def load_trips(raw: DataFrame, stored: DataFrame, resolved: bool = False) -> tup
     :func:`resolve_trip_rows`.
     """
     accepted, rejected = trip_clean(raw, resolved)
-    new = first_copies(accepted).join(stored.select("ride_id"), "ride_id", "left_anti").select(*STORED_TRIP_COLUMNS)
+    new = not_stored(cut_lineage(first_copies(accepted)), stored, ["ride_id"]).select(*STORED_TRIP_COLUMNS)
     return new, stored.select(*STORED_TRIP_COLUMNS).unionByName(new), rejected
 
 
+def land_trips(raw: DataFrame, stored: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows to add to ``landed``, rejected rows) for files that may arrive in any order.
+
+    ``landed`` keeps each ride's file and line. A copy is added when no stored
+    trip has its ride and no landed copy precedes it in file order;
+    :func:`first_copies` of ``landed`` are then the rides.
+    """
+    accepted, rejected = trip_clean(raw)
+    copies = not_stored(cut_lineage(first_copies(accepted, keep_place=True)), stored, ["ride_id"])
+    copies = cut_lineage(copies)
+    rows = copies.count()
+    before = (
+        landed.join(broadcast_within(copies.select("ride_id"), rows), "ride_id", "left_semi")
+        .groupBy("ride_id").agg(F.min(F.struct(*PLACE)).alias("_before"))
+    )
+    first = F.col("_before").isNull() | (F.struct(*PLACE) < F.col("_before"))
+    return copies.join(broadcast_within(before, rows), "ride_id", "left").where(first).drop("_before"), rejected
+
+
 def stations_per_file(raw: DataFrame, resolved: bool = False) -> DataFrame:
     """Per (file, station): last non-missing name, lat and lon in line order.
 
@@ -122,12 +157,13 @@ def stations_per_file(raw: DataFrame, resolved: bool = False) -> DataFrame:
     return ends.groupBy("source_file", "station_id").agg(last("name"), last("lat"), last("lon"))
 
 
-def station_upsert(station: DataFrame, per_file: DataFrame) -> DataFrame:
+def station_upsert(station: DataFrame, per_file: DataFrame, as_of=AS_OF) -> DataFrame:
     """Apply files in ascending name order as upserts into the registry.
 
     The name is replaced from the last file naming the station, even by NULL;
     the point only from the last file that gave both lat and lon. New
-    stations get NULL capacity; stations in no file keep their row.
+    stations get NULL capacity and ``as_of`` as their creation time; stations
+    in no file keep their row.
     """
     has_point = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     seen = per_file.groupBy("station_id").agg(
@@ -145,6 +181,8 @@ def station_upsert(station: DataFrame, per_file: DataFrame) -> DataFrame:
             out.append(F.when(F.col("pt").isNotNull(), F.col("pt.lat")).otherwise(F.col(c)).alias(c))
         elif c == "lon":
             out.append(F.when(F.col("pt").isNotNull(), F.col("pt.lon")).otherwise(F.col(c)).alias(c))
+        elif c == "created_at":
+            out.append(F.coalesce(c, ts_lit(as_of)).alias(c))
         else:
             out.append(F.col(c))
     return x.select(*out)

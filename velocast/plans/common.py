@@ -19,7 +19,7 @@ def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 # Bumped when the stored layout changes, so jobs never read folders
 # written in an older layout.
-STORE_LAYOUT = "3"
+STORE_LAYOUT = "4"
 
 
 def job_store(spark: SparkSession, tables_dir: str, job: str) -> TableStore:

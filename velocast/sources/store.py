@@ -68,6 +68,18 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+#: Rows of a few narrow columns that every executor can hold.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_within(small: DataFrame, rows: int) -> DataFrame:
+    """Mark a counted table of narrow rows for broadcast, up to ``BROADCAST_ROWS``.
+
+    A larger one is left to Spark, which shuffles both sides of the join.
+    """
+    return F.broadcast(small) if rows <= BROADCAST_ROWS else small
+
+
 def scoped_root(spark: SparkSession, *parts: str) -> str:
     """A folder under the checkpoint root, keyed by the given names."""
     tag = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]

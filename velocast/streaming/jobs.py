@@ -14,7 +14,7 @@ from velocast.operators import demand, forecast, trips
 from velocast.operators.demand import movements
 from velocast.plans.common import job_store, open_tables
 from velocast.plans.forecasting import jobs_from_forecasts
-from velocast.sources.store import TableStore
+from velocast.sources.store import TableStore, cut_lineage
 
 # GBFS station_status snapshot as landed: counts and flags per station,
 # times in epoch seconds.
@@ -127,24 +127,37 @@ def stream_inventory(spark: SparkSession, tables_dir: str, store: TableStore | N
     return st.read("inventory_state")
 
 
+def _land(st: TableStore, station: DataFrame, stored: DataFrame, raw: DataFrame) -> None:
+    """Apply one batch of landed rows: stations first, then rejects and new rides.
+
+    A batch that is applied again adds nothing.
+    """
+    st.write("station", trips.station_upsert(st.read("station", station), trips.stations_per_file(raw)))
+    new, rejected = trips.land_trips(raw, stored, _landed(st, stored))
+    known = st.read_all("trip_rejects", rejected.where(F.lit(False)))
+    st.append("trip_rejects", trips.not_stored(cut_lineage(rejected), known, trips.PLACE))
+    st.append("landed_trips", new)
+
+
+def _landed(st: TableStore, stored: DataFrame) -> DataFrame:
+    """Landed copies of rides so far, each with its file and line."""
+    none = stored.where(F.lit(False)).select(
+        "*", F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("line_no")
+    )
+    return st.read_all("landed_trips", none)
+
+
 def stream_trip_ingest(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load trip rows as files land: stations first, rejects quarantined, no duplicates."""
+    """Load trip rows as files land: stations first, rejects quarantined, no duplicates.
+
+    Of a ride's copies the first in file order counts, whichever landed first.
+    """
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_trip_ingest")
-    base = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
-    raw_schema = t["trip_csv"].schema
-    src = spark.readStream.schema(raw_schema).parquet(landing_path(tables_dir, "trip_csv"))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        station = st.read("station", t.station)
-        st.write("station", trips.station_upsert(station, trips.stations_per_file(batch)))
-        stored = base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
-        new, _, rejected = trips.load_trips(batch, stored)
-        st.append("trip_rejects", rejected)
-        st.append("trip_history", new)
-
-    _run(src, handle, st.path("_checkpoints/trips"))
-    return base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
+    stored = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
+    src = spark.readStream.schema(t["trip_csv"].schema).parquet(landing_path(tables_dir, "trip_csv"))
+    _run(src, lambda batch, epoch: _land(st, t.station, stored, batch), st.path("_checkpoints/trips"))
+    return stored.unionByName(trips.first_copies(_landed(st, stored)))
 
 
 def stream_trip_files(
@@ -160,20 +173,10 @@ def stream_trip_files(
 
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_trip_files")
-    base = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
+    stored = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
     src = read_files(spark.readStream, csv_source(csv_dir))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        raw = landed_rows(batch)
-        station = st.read("station", t.station)
-        st.write("station", trips.station_upsert(station, trips.stations_per_file(raw)))
-        stored = base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
-        new, _, rejected = trips.load_trips(raw, stored)
-        st.append("trip_rejects", rejected)
-        st.append("trip_history", new)
-
-    _run(src, handle, st.path("_checkpoints/trip_files"))
-    return base.unionByName(st.read_all("trip_history", base.where(F.lit(False))))
+    _run(src, lambda batch, epoch: _land(st, t.station, stored, landed_rows(batch)), st.path("_checkpoints/trip_files"))
+    return stored.unionByName(trips.first_copies(_landed(st, stored)))
 
 
 def stream_flow_15min(
@@ -225,20 +228,27 @@ def stream_flow_15min(
 
 
 def merge_inventory(inventory: DataFrame, obs: DataFrame) -> DataFrame:
-    """Newer observations replace bikes and report time; capacity stays."""
+    """Newer observations replace bikes and report time; capacity stays.
+
+    ``report_id`` keeps which observation a row holds, so of reports at one
+    time the greatest id wins even when they come in different batches.
+    """
     key = F.struct(F.col("last_reported"), F.col("id"))
     newest = obs.where(F.col("last_reported").isNotNull()).groupBy("station_id").agg(
-        F.max_by(F.struct("num_bikes_available", "last_reported"), key).alias("o")
+        F.max_by(F.struct("num_bikes_available", "last_reported", "id"), key).alias("o")
     )
-    x = inventory.join(newest, "station_id", "left")
-    newer = F.col("o").isNotNull() & (
-        F.col("last_reported").isNull() | (F.col("o.last_reported") > F.col("last_reported"))
+    held = F.col("report_id") if "report_id" in inventory.columns else F.lit(None).cast("long")
+    x = inventory.withColumn("report_id", held).join(newest, "station_id", "left")
+    later = (F.col("o.last_reported") > F.col("last_reported")) | (
+        (F.col("o.last_reported") == F.col("last_reported")) & (F.col("o.id") > F.col("report_id"))
     )
+    newer = F.col("o").isNotNull() & (F.col("last_reported").isNull() | later)
     return x.select(
         "station_id",
         F.when(newer, F.col("o.num_bikes_available")).otherwise(F.col("current_bikes")).alias("current_bikes"),
         "capacity",
         F.when(newer, F.col("o.last_reported")).otherwise(F.col("last_reported")).alias("last_reported"),
+        F.when(newer, F.col("o.id")).otherwise(F.col("report_id")).alias("report_id"),
     )
 
 
@@ -246,7 +256,8 @@ def stream_forecast(spark: SparkSession, tables_dir: str, store: TableStore | No
     """Refresh inventory, forecasts and jobs whenever status observations arrive."""
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_forecast")
-    profile = demand.demand_profile(t.trip_history)
+    # Stored once a run, so batches do not scan the trips again.
+    profile = st.write("station_15min_demand", demand.demand_profile(t.trip_history))
     src = spark.readStream.schema(_status_schema(spark, tables_dir)).parquet(landing_path(tables_dir, "station_status"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
