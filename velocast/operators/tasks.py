@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocast.functions.text import strip_ws
 from velocast.functions.time import ts_lit
 from velocast.operators.ranking import with_row_number
 from velocast.sources.store import cut_lineage, reuse
@@ -312,7 +313,7 @@ def task_metrics(tasks: DataFrame, by: str = "worker") -> DataFrame:
     from velocast.functions.time import hour_floor
 
     keys = {
-        "worker": F.lower(F.btrim(F.col("worker_id"), F.lit(" \t\n\r"))).alias("worker"),
+        "worker": F.lower(strip_ws(F.col("worker_id"))).alias("worker"),
         "station": F.col("to_station_id").alias("station"),
         "hour": hour_floor("created_at").alias("hour"),
     }
