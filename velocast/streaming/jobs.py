@@ -89,7 +89,7 @@ def stream_status_feed(spark: SparkSession, tables_dir: str, store: TableStore |
         snaps = batch.dropDuplicates(["snapshot_id"])
         seen = st.read_all("feed_status", None)
         if seen is not None:
-            snaps = snaps.join(seen.select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+            snaps = trips.not_stored(cut_lineage(snaps), seen, ["snapshot_id"])
         st.append("feed_status", flatten_feed(snaps))
 
     _run(src, handle, st.path("_checkpoints/status_feed"))
