@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from velocast.operators import demand, forecast, matching, trips
+from velocast.operators import demand, forecast, matching, models, trips
 from velocast.operators.ranking import with_row_number
 
 T0 = dt.datetime(2025, 5, 5, 8, 0)
@@ -125,6 +125,23 @@ def test_new_rides_are_sought_without_moving_the_stored_ones(spark):
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
+def test_previous_observation_is_found_at_any_age(spark):
+    rnd = random.Random(2)
+    start = dt.datetime(2025, 1, 1)
+    rows = [
+        (i, f"s{i % 3}", start + dt.timedelta(minutes=rnd.choice([rnd.randint(0, 60), rnd.randint(0, 9000)])), i)
+        for i in range(200)
+    ]
+    obs = spark.createDataFrame(rows, "id long, station_id string, last_reported timestamp_ntz, num_bikes_available int")
+    got = {r["o_id"]: (r["prev_at"], r["prev_bikes"]) for r in models.previous_observation(obs).collect()}
+    want = {}
+    for i, station, at, _ in rows:
+        earlier = [(t, j) for j, s, t, _ in rows if s == station and t < at]
+        if earlier:
+            want[i] = max(earlier)
+    assert got == want
+
+
 def _sequential_greedy(pairs):
     srcs = {}
     for p in pairs:

@@ -14,7 +14,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.time import epoch_micros, from_epoch_seconds, slot_columns, ts_lit
@@ -57,22 +57,24 @@ def next_observation(obs: DataFrame, lo_min: int = 15, hi_min: int = 30) -> Data
     )
 
 
-def previous_observation(obs: DataFrame, window_min: int = 60) -> DataFrame:
-    """For each observation, the same station's latest earlier one within ``window_min``."""
-    w = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_min))
-    probe = obs.select(
-        F.col("id").alias("o_id"), "station_id", F.col("last_reported").alias("o_at"),
-        F.explode(F.sequence(_bucket(F.col("last_reported") - w), _bucket(F.col("last_reported")))).alias("b"),
-    )
-    earlier = obs.select(
-        F.col("id").alias("p_id"), "station_id", F.col("last_reported").alias("p_at"),
-        F.col("num_bikes_available").alias("p_bikes"), _bucket(F.col("last_reported")).alias("b"),
-    )
-    c = probe.join(earlier, ["station_id", "b"]).where(
-        (F.col("p_at") < F.col("o_at")) & (F.col("p_at") >= F.col("o_at") - w)
+def previous_observation(obs: DataFrame) -> DataFrame:
+    """For each observation, the same station's latest earlier one, however old.
+
+    Ties on time go to the greatest id. It is sought among the reports of the
+    same 15 minutes, else it is the last report of the station's previous
+    bucket that has any; only one row per bucket is ordered per station.
+    """
+    report = F.struct(F.col("last_reported").alias("p_at"), F.col("id").alias("p_id"), F.col("num_bikes_available").alias("p_bikes"))
+    x = obs.select(
+        F.col("id").alias("o_id"), "station_id", _bucket(F.col("last_reported")).alias("b"),
+        epoch_micros(F.col("last_reported")).alias("at"), report.alias("r"),
     )
-    best = c.groupBy("o_id").agg(F.max(F.struct("p_at", "p_id", "p_bikes")).alias("p"))
-    return best.select("o_id", F.col("p.p_at").alias("prev_at"), F.col("p.p_bikes").alias("prev_bikes"))
+    lasts = x.groupBy("station_id", "b").agg(F.max("r").alias("r"))
+    before = lasts.select("station_id", "b", F.lag("r").over(Window.partitionBy("station_id").orderBy("b")).alias("before"))
+    earlier = Window.partitionBy("station_id", "b").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    found = x.withColumn("p", F.max("r").over(earlier)).join(before, ["station_id", "b"])
+    p = F.coalesce("p", "before")
+    return found.where(p.isNotNull()).select("o_id", p["p_at"].alias("prev_at"), p["p_bikes"].alias("prev_bikes"))
 
 
 def stockout_examples(status: DataFrame, station: DataFrame) -> DataFrame:
