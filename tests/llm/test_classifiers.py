@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from velocast.llm import queries
@@ -40,6 +41,20 @@ def test_models_without_labels_still_score():
     assert ToxicityModel().fit([], __import__("numpy").empty(0)).score(["a", None]).max() < 0.01
 
 
+def test_toxic_phrase_late_in_an_unspaced_text():
+    rng = np.random.default_rng(3)
+    # Made up for the test: random characters, and a phrase that only texts labelled toxic hold.
+    signs, phrase = [chr(c) for c in range(0x4E00, 0x4E00 + 300)], "\u6bd2\u8bdd\u9a82\u4eba\u574f\u8bcd"
+
+    def text(toxic):
+        return "".join(rng.choice(signs, 150)) + phrase * toxic + "".join(rng.choice(signs, 20))
+
+    labels = np.arange(600) % 2
+    model = ToxicityModel().fit([text(toxic) for toxic in labels], labels.astype(np.float32))
+    scores = model.score([text(toxic) for toxic in labels[:200]])
+    assert ((scores >= model.CUT) == labels[:200]).mean() >= 0.95
+
+
 def test_languages(spark, sf001, tables):
     found = queries.document_language(spark, sf001).join(tables[0], "doc_id").where("held_out")
     rows = found.select("lang", "lang_pred").collect()

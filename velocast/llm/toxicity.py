@@ -26,7 +26,7 @@ WINDOW = 40
 STRIDE = 28
 #: Characters of an n-gram, the mark before a word's first letter included.
 GRAMS = (4, 6, 8)
-#: Letters of a word that its n-grams cover.
+#: Bytes of a word, mark included; longer ones are read in pieces that overlap, so that each n-gram lies whole in one.
 LETTERS = 24
 TABLE = 1 << 20
 INPUTS = 5
@@ -35,13 +35,35 @@ INPUTS = 5
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+def _pieces(word: bytes) -> list[bytes]:
+    """A word after its mark, whole if it has at most LETTERS bytes, else cut into overlapping pieces."""
+    marked = b"<" + word
+    shared = max(GRAMS) - 1
+    return [marked[at : at + LETTERS] for at in range(0, max(1, len(marked) - shared), LETTERS - shared)]
+
+
 def _words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's number of words, every word's place among the distinct words, and those."""
+    """Each text's number of words, every word's place among the distinct words, and those.
+
+    The pieces of a long word count as words. Scripts without spaces are so read to the end.
+    """
     split = [(text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split() for text in texts]
     flat = np.empty(sum(map(len, split)), dtype=object)
     flat[:] = [word for words in split for word in words]
-    codes, distinct = pd.factorize(flat)
-    return np.array([len(words) for words in split]), codes, distinct
+    counts = np.array([len(words) for words in split], dtype=np.int64)
+    codes, whole = pd.factorize(flat)
+    cut = [_pieces(word) for word in whole]
+    sizes = np.array([len(pieces) for pieces in cut], dtype=np.int64)
+    flat = np.empty(sizes.sum(), dtype=object)
+    flat[:] = [piece for pieces in cut for piece in pieces]
+    places, distinct = pd.factorize(flat)
+    if len(flat) == len(whole):
+        return counts, places[codes], distinct
+    each = sizes[codes]
+    ends = np.r_[0, np.cumsum(each)]
+    within = np.arange(ends[-1]) - np.repeat(ends[:-1], each)
+    codes = places[np.repeat((np.cumsum(sizes) - sizes)[codes], each) + within]
+    return np.diff(ends[np.r_[0, np.cumsum(counts)]]), codes, distinct
 
 
 class WordEvidence:
@@ -53,9 +75,10 @@ class WordEvidence:
 
     @staticmethod
     def _places(distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Table places of words and of their n-grams, and which n-grams exist."""
-        words = (hash_array(distinct, categorize=False) & np.uint64(TABLE - 1)).astype(np.int64)
-        padded = np.array([b"<" + word for word in distinct], dtype=f"S{LETTERS}")
+        """Table places of words, without their first byte, and of their n-grams, and which n-grams exist."""
+        unmarked = np.array([word[1:] for word in distinct], dtype=object)
+        words = (hash_array(unmarked, categorize=False) & np.uint64(TABLE - 1)).astype(np.int64)
+        padded = np.array(distinct, dtype=f"S{LETTERS}")
         letters = padded.view(np.uint8).reshape(len(distinct), LETTERS).astype(np.uint32)
         places, real = [], []
         for n in GRAMS:
