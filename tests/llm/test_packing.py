@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from velocast.llm.packing import SumOfSquaresPacker, pack_documents
 
-ODD = [None, "", " ", "a  b \n c", "<|endoftext|> 𝛼é\u00a0x", "word " * 5000, "\n\n\tx's I'll 123,456", "A b", "A b"]
+ODD = [None, "", " ", "a  b \n c", "<|endoftext|> 𝛼é\u00a0x", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n <|endoftext|", "word " * 5000, "\n\n\tx's I'll 123,456", "A b", "A b"]
 
 
 def test_every_id_lies_in_one_piece(spark, sf001):
@@ -16,7 +16,6 @@ def test_every_id_lies_in_one_piece(spark, sf001):
     docs = documents.unionByName(odd).cache()
     pieces = pack_documents(docs, length=256).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in docs.collect():
         own = pieces[pieces.doc_id == doc_id].sort_values("start")
         ids = [np.frombuffer(piece, "<u4") for piece in own.ids]

@@ -28,13 +28,16 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     vocab, byte_of = spec["model"]["vocab"], _byte_of()
-    special = {token["content"] for token in spec.get("added_tokens", [])}
+    added = spec.get("added_tokens", [])
+    special = {token["content"]: token["id"] for token in added}
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
     made = [vocab[a + b] for a, b in merges]
     if (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or spec.get("normalizer") or made != sorted(made):
         raise ValueError(f"{path} is not a plain byte-level BPE file whose ids follow the order of its merges")
+    if any(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
@@ -44,5 +47,8 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 
 def token_ids(text: str | None, path: str) -> np.ndarray:
-    """The ids of a whole text as little-endian unsigned 32-bit numbers; null and empty texts have none."""
-    return np.array(encoding(path).encode_ordinary(text or ""), dtype="<u4")
+    """The ids of a whole text as little-endian unsigned 32-bit numbers; null and empty texts have none.
+
+    An added token of the file, such as <|endoftext|>, has its own id wherever a text holds it.
+    """
+    return np.array(encoding(path).encode(text or "", allowed_special="all"), dtype="<u4")
