@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from velocast.llm import queries
+from velocast.llm.byte_context import learn_contexts
 from velocast.llm.frames import fold_of
-from velocast.llm.language import learn_languages, with_language
+from velocast.llm.language import learn_languages, letters_only, with_language
 from velocast.llm.quality import PassageAttention, learn_quality, with_quality
 from velocast.llm.toxicity import ToxicityModel, learn_toxicity, with_toxicity
 
@@ -65,3 +66,12 @@ def test_languages(spark, sf001, tables):
     assert [odd[i] for i in (1, 2, 3, 4)] == ["und"] * 4 and "und" not in (odd[5], odd[6], odd[7])
     nothing = learn_languages(tables[0].limit(0), fold_of("doc_id", 4) != 2)
     assert {r.lang_pred for r in with_language(docs, nothing).collect()} == {"und"}
+
+
+def test_rare_byte_runs_count_in_a_large_corpus(spark):
+    # Made up for the test: both classes hold the same long text, and one of them a rare word besides.
+    rows = [("with", "ab " * 1_000_000), ("without", "ab " * 1_000_000), ("with", "zqj")]
+    model = learn_contexts(spark.createDataFrame(rows, "class string, text string"), letters_only)
+    bits, _ = model.bits(["zqj"], letters_only)
+    assert model.classes == ["with", "without"]
+    assert bits[0, 0] < bits[0, 1] / 2

@@ -1,10 +1,11 @@
-"""Variable-order byte models: counts of byte runs, learnt by Spark, and code lengths read from frozen tables."""
+"""Variable-order byte models: counts of byte runs, learnt by Spark, and code lengths looked up for each kind of run."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,8 +15,6 @@ from velocast.llm.shingles import text_runs
 
 #: Bytes of a counted run: a byte and up to three before it.
 RUN = 4
-#: A byte run makes up at least this share of its class's text to be kept, so no class keeps more than its inverse.
-LEAST_SHARE = 1e-6
 
 Normalize = Callable[[str | None], bytes]
 
@@ -27,15 +26,18 @@ def joined(texts: Sequence[str | None], normalize: Normalize) -> tuple[np.ndarra
     return np.frombuffer(b"".join(data), dtype=np.uint8), np.cumsum(lengths) - lengths
 
 
-def _runs_of(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The RUN bytes that end at every byte of a text, as one number each."""
+def _padding(starts: np.ndarray) -> np.ndarray:
+    """Where the zero bytes before each text stand."""
+    return (starts[:, None] + np.arange(RUN - 1)).ravel()
+
+
+def _runs_of(raw: np.ndarray) -> np.ndarray:
+    """The RUN bytes that end at every byte, as one number each, the last byte lowest."""
     wide = raw.astype(np.uint32)
     runs = np.zeros(len(raw), np.uint32)
     for j in range(RUN):
         runs[j:] |= wide[: len(raw) - j] << np.uint32(8 * j)
-    real = np.ones(len(raw), dtype=bool)
-    real[(starts[:, None] + np.arange(RUN - 1)).ravel()] = False
-    return runs[real]
+    return runs
 
 
 def count_runs(texts: DataFrame, normalize: Normalize) -> DataFrame:
@@ -51,7 +53,8 @@ def count_runs(texts: DataFrame, normalize: Normalize) -> DataFrame:
             table = pa.Table.from_batches([batch])
             for name in table.column("class").unique().to_pylist():
                 own = table.filter(pc.equal(table.column("class"), name)).column("text").to_pylist()
-                parts = [np.unique(_runs_of(*joined(run, normalize)), return_counts=True) for run in text_runs(own)]
+                together = (joined(run, normalize) for run in text_runs(own))
+                parts = [np.unique(np.delete(_runs_of(raw), _padding(starts)), return_counts=True) for raw, starts in together]
                 runs, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
                 n = np.bincount(place, np.concatenate([p[1] for p in parts]), minlength=len(runs))
                 yield pa.RecordBatch.from_arrays(
@@ -63,60 +66,61 @@ def count_runs(texts: DataFrame, normalize: Normalize) -> DataFrame:
     return counted.groupBy("class", "run").agg(F.sum("n").alias("n"))
 
 
+class _Costs:
+    """Bits by byte run and class, as sorted keys with a value each."""
+
+    def __init__(self, keys: np.ndarray, bits: np.ndarray, classes: int):
+        self.keys, self.bits, self.classes = keys, bits.astype(np.float32), classes
+
+    def of(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All that is known of these runs: the place of the run, the class, and the bits."""
+        first = np.searchsorted(self.keys, runs * self.classes)
+        size = np.searchsorted(self.keys, (runs + 1) * self.classes) - first
+        place = np.repeat(np.arange(len(runs)), size)
+        at = np.arange(len(place)) + np.repeat(first - (np.cumsum(size) - size), size)
+        return place, self.keys[at] % self.classes, self.bits[at]
+
+
 class ByteContextModel:
     """One context tree per class: how many bits each byte costs after the bytes before it.
 
     A byte is coded in its longest known context. One not seen there pays the
     context's escape probability and is coded in the next shorter context, down
-    to equal odds for all bytes. The costs are worked out once, for every known
-    context and byte, and then only looked up.
+    to equal odds for all bytes. Every counted run is kept, so the model grows
+    with the kinds of runs of each class, not with the length of its texts.
     """
 
-    def __init__(self, classes: list[str], counts: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, classes: list[str], owner: np.ndarray, runs: np.ndarray, n: np.ndarray):
+        """Each run was seen n times in the class whose place in classes is its owner."""
         self.classes = classes
-        used = np.zeros(256, dtype=bool)
-        used[0] = True
-        for runs, _ in counts:
-            used[(runs & 255).astype(np.int64)] = True
-        #: Bytes never learnt share one symbol, the last.
-        self.symbols = int(used.sum()) + 1
-        self.symbol = np.where(used, np.cumsum(used) - 1, self.symbols - 1).astype(np.uint8)
-        size = self.symbols
-        coded = []
-        for runs, n in counts:
-            parts = [self.symbol[((runs >> (8 * j)) & 255).astype(np.int64)].astype(np.int64) for j in range(RUN)]
-            coded.append((sum(p * size**j for j, p in enumerate(parts)), n))
-        # The table of the order below, and the row in it of each context that is one symbol longer.
-        costs = np.full((1, size, len(classes)), np.log2(257), np.float32)
-        rows = np.zeros(1, np.int64)
+        size = max(1, len(classes))
+        #: From no context to the longest: what a byte costs where it was seen, and what leaving a context costs.
+        self.orders: list[tuple[_Costs, _Costs]] = []
         for order in range(RUN):
-            contexts = [np.unique(runs % size ** (order + 1) // size) for runs, _ in coded]
-            known = np.unique(np.concatenate(contexts)) if contexts else np.empty(0, np.int64)
-            shorter = rows[known % max(1, size ** (order - 1))] if order else np.zeros(len(known), np.int64)
-            longer = costs[shorter].copy()
-            for c, (runs, n) in enumerate(coded):
-                at = np.searchsorted(known, runs % size ** (order + 1) // size)
-                seen = np.bincount(at * size + runs % size, n, minlength=len(known) * size).reshape(-1, size)
-                total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    direct = np.log2(total + kinds) - np.log2(seen)
-                    escape = np.log2(total + kinds) - np.log2(kinds)
-                    longer[..., c] = np.where(total > 0, np.where(seen > 0, direct, longer[..., c] + escape), longer[..., c])
-            # Contexts without a row of their own keep that of their shorter form.
-            table = np.concatenate([costs, longer]) if order else longer
-            below = np.tile(rows, size) if order > 1 else np.zeros(size**order, np.int64)
-            below[known] = np.arange(len(known)) + (len(costs) if order else 0)
-            costs, rows = table, below
-        self.costs, self.rows = costs, rows.astype(np.int32)
+            keys, place = np.unique((runs & (256 ** (order + 1) - 1)) * size + owner, return_inverse=True)
+            seen = np.bincount(place, n, minlength=len(keys))
+            contexts, place = np.unique((keys // size >> 8) * size + keys % size, return_inverse=True)
+            kinds = np.bincount(place, minlength=len(contexts))
+            whole = np.log2(np.bincount(place, seen, minlength=len(contexts)) + kinds)
+            self.orders.append((_Costs(keys, whole[place] - np.log2(seen), size), _Costs(contexts, whole - np.log2(kinds), size)))
+
+    def _run_bits(self, runs: np.ndarray) -> np.ndarray:
+        """What the last byte of each run costs under every class."""
+        costs = np.full((len(runs), len(self.classes)), np.log2(257), np.float32)
+        for order, (direct, escape) in enumerate(self.orders):
+            own = runs & (256 ** (order + 1) - 1)
+            place, owner, bits = escape.of(own >> 8)
+            costs[place, owner] += bits
+            place, owner, bits = direct.of(own)
+            costs[place, owner] = bits
+        return costs
 
     def bits(self, texts: Sequence[str | None], normalize: Normalize) -> tuple[np.ndarray, np.ndarray]:
         """The code length of each whole text under every class, and each text's length in bytes."""
         raw, starts = joined(texts, normalize)
-        coded, size = self.symbol[raw].astype(np.int32), self.symbols
-        context = coded[2:-1] + size * (coded[1:-2] + size * coded[:-3])
-        costs = np.zeros((len(raw), len(self.classes)), np.float32)
-        costs[RUN - 1 :] = self.costs.reshape(-1, len(self.classes))[self.rows[context].astype(np.int64) * size + coded[3:]]
-        costs[(starts[:, None] + np.arange(RUN - 1)).ravel()] = 0
+        place, runs = pd.factorize(_runs_of(raw))
+        costs = self._run_bits(runs.astype(np.int64))[place]
+        costs[_padding(starts)] = 0
         lengths = np.diff(np.r_[starts, len(raw)]) - (RUN - 1)
         return np.add.reduceat(costs, starts, axis=0, dtype=np.float64), lengths
 
@@ -124,16 +128,9 @@ class ByteContextModel:
 def learn_contexts(texts: DataFrame, normalize: Normalize) -> ByteContextModel:
     """Learn a context tree per class from all texts; see count_runs for the columns.
 
-    Only byte runs that make up LEAST_SHARE of their class's text reach the
-    driver, which bounds the model whatever the size of the corpus.
+    The driver receives one row for every class and kind of byte run.
     """
-    counts = count_runs(texts.where("class IS NOT NULL"), normalize).persist()
-    try:
-        totals = counts.groupBy("class").agg(F.sum("n").alias("total"))
-        kept = counts.join(totals, "class").where(F.col("n") >= F.col("total") * LEAST_SHARE)
-        table = kept.select("class", "run", "n").toArrow().to_pandas()
-    finally:
-        counts.unpersist()
-    classes = sorted(table["class"].unique())
-    own = [table[table["class"] == name] for name in classes]
-    return ByteContextModel(classes, [(t["run"].to_numpy(np.int64), t["n"].to_numpy(np.int64)) for t in own])
+    table = count_runs(texts.where("class IS NOT NULL"), normalize).toArrow()
+    classes = sorted(table.column("class").unique().to_pylist())
+    owner = pc.index_in(table.column("class"), value_set=pa.array(classes, pa.string()))
+    return ByteContextModel(classes, *(c.to_numpy().astype(np.int64) for c in (owner, table.column("run"), table.column("n"))))
