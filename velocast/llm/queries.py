@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.llm.clustering import cluster_vectors, vector_sha256
+from velocast.llm.fill_middle import fill_in_middle, restored_text
 from velocast.llm.frames import fold_of, read_table
 from velocast.llm.language import learn_languages, with_language
 from velocast.llm.licenses import scan_licenses
 from velocast.llm.mixing import mix_sources
 from velocast.llm.packing import pack_documents
 from velocast.llm.quality import learn_quality, with_quality
+from velocast.llm.repeated_passages import remove_repeated_passages
 from velocast.llm.shingle_join import near_duplicate_components
 from velocast.llm.text_rules import apply_quality_rules
 from velocast.llm.toxicity import learn_toxicity, with_toxicity
@@ -102,3 +105,28 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the quality rules to every document."""
     return apply_quality_rules(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the passages of 50 words or more that an earlier one holds."""
+    kept = remove_repeated_passages(read_table(spark, tables_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrange every document for filling in its middle, and restore it from the result."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    arranged = fill_in_middle(documents, percent=100, spm_percent=50, seed=7)
+    restored = restored_text(F.col("arranged.output"), F.col("arranged.form"))
+    return arranged.select(
+        "doc_id", "arranged.n", "arranged.form", "arranged.prefix_chars", "arranged.middle_chars", "arranged.output_sha256",
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids, in whole 1024ths."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=8, rounds=10, seed=3)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", vector_sha256(F.col("centroid")).alias("centroid_sha256")
+    )
