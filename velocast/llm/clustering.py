@@ -54,7 +54,7 @@ def _next_centroids(kept: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """Each centroid moved to the floor of its vectors' mean; those without vectors stay.
 
     Tasks add their own vectors up first, so a row per task and centroid is
-    shuffled and one row per centroid reaches the driver.
+    shuffled and one sum per centroid and dimension reaches the driver.
     """
     dims = centroids.shape[1]
 
@@ -68,10 +68,12 @@ def _next_centroids(kept: DataFrame, centroids: np.ndarray) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(columns, names=["cluster", "n", "sums"])
 
     parts = kept.select("v").mapInArrow(add_up, "cluster int, n long, sums array<long>")
-    sums = [F.sum(F.col("sums")[d].cast("decimal(38,0)")).alias(f"s{d}") for d in range(dims)]
+    totals = parts.select("cluster", "n", F.posexplode("sums").alias("dim", "s")).groupBy("cluster", "dim").agg(
+        F.sum(F.col("s").cast("decimal(38,0)")).alias("s"), F.sum("n").alias("n")
+    )
     moved = centroids.copy()
-    for cluster, n, *total in parts.groupBy("cluster").agg(F.sum("n"), *sums).collect():
-        moved[cluster] = [int(s) // n for s in total]
+    for row in totals.collect():
+        moved[row.cluster, row.dim] = int(row.s) // row.n
     return moved
 
 
