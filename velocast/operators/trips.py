@@ -7,6 +7,8 @@ types times and coordinates, and keeps a reason for every rejected row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +76,17 @@ def trip_clean(raw: DataFrame, resolved: bool = False) -> tuple[DataFrame, DataF
 PLACE = ["source_file", "line_no"]
 
 
-def first_copies(accepted: DataFrame, keep_place: bool = False) -> DataFrame:
+def first_copies(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The first row per ride_id in file order (source_file, line_no).
 
     ``min`` over a struct led by the order keys is a partial aggregate, so
-    repeated rides collapse on the map side before the shuffle. With
-    ``keep_place`` the row's file and line stay.
+    repeated rides collapse on the map side before the shuffle. The
+    columns to ``keep`` stay as well.
     """
     payload = [c for c in STORED_TRIP_COLUMNS if c != "ride_id"]
-    best = accepted.groupBy("ride_id").agg(F.min(F.struct(*PLACE, *payload)).alias("f"))
-    return best.select("ride_id", *[F.col(f"f.{c}").alias(c) for c in payload + PLACE * keep_place])
+    more = [c for c in keep if c not in PLACE]
+    best = accepted.groupBy("ride_id").agg(F.min(F.struct(*PLACE, *payload, *more)).alias("f"))
+    return best.select("ride_id", *[F.col(f"f.{c}").alias(c) for c in [*payload, *keep]])
 
 
 def not_stored(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -117,7 +120,7 @@ def land_trips(raw: DataFrame, stored: DataFrame, landed: DataFrame) -> tuple[Da
     :func:`first_copies` of ``landed`` are then the rides.
     """
     accepted, rejected = trip_clean(raw)
-    copies = not_stored(cut_lineage(first_copies(accepted, keep_place=True)), stored, ["ride_id"])
+    copies = not_stored(cut_lineage(first_copies(accepted, keep=PLACE)), stored, ["ride_id"])
     copies = cut_lineage(copies)
     rows = copies.count()
     before = (

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.time import slot_columns
-from velocast.operators import approx, demand, forecast, models
+from velocast.operators import approx, backtests, forecast, levels, lost_demand, models, relocations
+from velocast.plans import profile as profiles
 from velocast.plans.common import log, open_tables
+from velocast.sources.tables import Tables
 
 # Examples observed before this moment train the models; later ones are held out.
 HOLDOUT_START = dt.datetime(2025, 7, 13, 0, 0)
@@ -32,14 +34,13 @@ def stockout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.stockout_risk_model(t.station_status, t.station, HOLDOUT_START)
 
 
-def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backtest: every status observation of a known station acts as inventory.
+def _backtest(t: Tables) -> DataFrame:
+    """Past forecasts beside what came: every status observation of a known station acts as inventory.
 
     Its prediction follows the production forecast; the actual is the same
     station's first observation 15 to 30 minutes later.
     """
-    t = open_tables(spark, tables_dir)
-    profile = demand.demand_profile(t.trip_history)
+    profile = profiles.demand_profile(t)
     obs = t.station_status.where(F.col("num_bikes_available").isNotNull() & F.col("last_reported").isNotNull())
     obs = obs.join(t.station.select("station_id", "capacity"), "station_id")
     pts = obs.select(
@@ -49,13 +50,23 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     nxt = models.next_observation(obs.select(
         "id", "station_id", "last_reported", "num_bikes_available", "num_docks_available"
     ))
-    x = pred.join(nxt, pred.id == nxt.o_id)
+    return pred.join(nxt, pred.id == nxt.o_id)
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error and bias of past forecasts per station."""
+    x = _backtest(open_tables(spark, tables_dir))
     err = F.col("predicted_bikes_15m") - F.col("next_bikes")
     return x.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("pairs"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")
     )
 
 
+def risk_threshold_backtest(spark: SparkSession, tables_dir: str, thresholds: int = 10) -> DataFrame:
+    """How well each empty and full threshold up to ``thresholds`` warned of past stockouts."""
+    return backtests.threshold_scores(_backtest(open_tables(spark, tables_dir)), thresholds)
+
+
 def forecast_trend_blend(spark: SparkSession, tables_dir: str, weight: float = 0.5) -> DataFrame:
     """Forecast from a blend of the profile flow and the last observed trend.
 
@@ -63,7 +74,7 @@ def forecast_trend_blend(spark: SparkSession, tables_dir: str, weight: float = 0
     inventory's time (highest id per report time).
     """
     t = open_tables(spark, tables_dir)
-    profile = demand.demand_profile(t.trip_history)
+    profile = profiles.demand_profile(t)
     pts = forecast.expected_flow(forecast.forecast_inputs(t.station_inventory, t.station), profile)
     inv_t = pts.select("station_id", F.col("last_reported").alias("_inv_at"))
     s = t.station_status.join(inv_t, "station_id").where(F.col("last_reported") <= F.col("_inv_at"))
@@ -97,6 +108,23 @@ def forecast_trend_blend(spark: SparkSession, tables_dir: str, weight: float = 0
     )
 
 
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups and returns each station lost while it stood empty or full."""
+    t = open_tables(spark, tables_dir)
+    return lost_demand.unmet_demand(t.station_status, profiles.demand_profile_per_week(t))
+
+
+def start_of_day_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes each station should hold at midnight of each weekday to last the day."""
+    t = open_tables(spark, tables_dir)
+    return levels.start_of_day_levels(t.station, profiles.demand_profile_per_week(t))
+
+
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station pairs between which bikes were moved without a ride."""
+    return relocations.bike_relocations(open_tables(spark, tables_dir).trip_history)
+
+
 def learned_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast with a learned model of 15-minute net flow instead of the profile.
 
@@ -111,7 +139,7 @@ def learned_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("hist_net") - F.col("net"))).alias("profile_mae"),
     ).first()
     log.info("net flow hold-out MAE: learned %s, profile %s", score["learned_mae"], score["profile_mae"])
-    full_profile = demand.demand_profile(t.trip_history)
+    full_profile = profiles.demand_profile(t)
     pts = forecast.forecast_inputs(t.station_inventory, t.station)
     keys = ["station_id", "day_of_week", "hour_of_day", "quarter_hour"]
     windows = models.net_flow_windows(t.trip_history).select(

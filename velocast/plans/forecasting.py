@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.time import AS_OF, ts_lit
-from velocast.operators import demand, forecast, matching, reports
+from velocast.operators import forecast, matching, reports
+from velocast.plans import profile as profiles
 from velocast.plans.common import job_store, log, open_tables
 from velocast.sources.store import TableStore, reuse
 
 
 def _forecasts(t) -> DataFrame:
-    profile = demand.demand_profile(t.trip_history)
+    profile = profiles.demand_profile(t)
     return forecast.run_forecast(t.station_inventory, t.station, profile)
 
 
@@ -104,7 +105,7 @@ def risk_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_to_stockout(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    profile = demand.demand_profile(t.trip_history)
+    profile = profiles.demand_profile(t)
     return forecast.time_to_stockout(t.station_inventory, t.station, profile)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from velocast.functions.text import strip_ws
 from velocast.functions.time import AS_OF
 from velocast.operators import demand, flows, forecast, quality, reports, status
+from velocast.plans import profile as profiles
 from velocast.plans.common import job_store, open_tables
 from velocast.sources.store import TableStore, reuse
 
@@ -76,7 +77,7 @@ def fullest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_station_flow_15min(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build the demand profile and upsert it by slot into the stored profile."""
     t = open_tables(spark, tables_dir)
-    profile = reuse(demand.demand_profile(t.trip_history))
+    profile = reuse(profiles.demand_profile(t))
     store = store or job_store(spark, tables_dir, "build_station_flow_15min")
     old = store.read("station_15min_demand", profile.where(F.lit(False)))
     store.write("station_15min_demand", demand.demand_upsert(old, profile))
@@ -84,17 +85,17 @@ def build_station_flow_15min(spark: SparkSession, tables_dir: str, store: TableS
 
 
 def demand_profile_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.demand_profile_per_week(open_tables(spark, tables_dir).trip_history)
+    return profiles.demand_profile_per_week(open_tables(spark, tables_dir))
 
 
 def peak_demand_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    return reports.peak_demand_report(demand.demand_profile(t.trip_history))
+    return reports.peak_demand_report(profiles.demand_profile(t))
 
 
 def weekday_demand_by_station(spark: SparkSession, tables_dir: str, dow: int = 1) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    return reports.weekday_demand_by_station(demand.demand_profile(t.trip_history), t.station, dow)
+    return reports.weekday_demand_by_station(profiles.demand_profile(t), t.station, dow)
 
 
 # ---- flows -----------------------------------------------------------------
@@ -198,7 +199,7 @@ def stockout_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    profile = reuse(demand.demand_profile(t.trip_history))
+    profile = reuse(profiles.demand_profile(t))
     fc = forecast.run_forecast(t.station_inventory, t.station, profile)
     return quality.quality_checks(t.station, t.trip_history, t.station_inventory, fc, profile)
 

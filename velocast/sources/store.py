@@ -131,8 +131,10 @@ class TableStore:
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """The newest committed version of a table, or ``default`` when none exists."""
         v = self.latest_version(name)
-        if v is None:
-            return default
+        return default if v is None else self.read_version(name, v)
+
+    def read_version(self, name: str, v: int) -> DataFrame:
+        """One committed version of a table."""
         return self._reader(name).parquet(self._version_path(name, v))
 
     def _next(self, name: str) -> int:

@@ -757,7 +757,8 @@ SELECT station_id, forecast_ts, expected_net_flow AS historical_flow, trend_flow
   FROM r
 """
 
-FORECAST_ACCURACY = f"""
+# Each past observation's forecast beside the first observation 15 to 30 minutes later.
+PAST_FORECASTS = f"""
 WITH p AS ({DEMAND_PROFILE}),
 o AS (
   SELECT st.id, st.station_id, st.num_bikes_available AS current_bikes, s.capacity, st.last_reported,
@@ -776,17 +777,23 @@ f AS (
     (SELECT avg(avg_net_flow_15m) FROM p WHERE p.station_id = o.station_id), 0) AS flow
   FROM o
 ),
-pr AS (SELECT *, greatest(0, least(capacity, round(current_bikes + flow)))::INT AS pred FROM f),
+pr AS (SELECT *, round(current_bikes + flow) AS raw FROM f),
 pa AS (
-  SELECT pr.station_id, pred, (
-    SELECT n.num_bikes_available FROM station_status n
+  SELECT pr.station_id, raw, capacity, (
+    SELECT {{'bikes': n.num_bikes_available, 'docks': n.num_docks_available}} FROM station_status n
      WHERE n.station_id = pr.station_id AND n.num_bikes_available IS NOT NULL
        AND n.last_reported BETWEEN pr.last_reported + INTERVAL 15 MINUTE AND pr.last_reported + INTERVAL 30 MINUTE
      ORDER BY n.last_reported, n.id DESC LIMIT 1) AS actual
   FROM pr
 )
-SELECT station_id, count(*)::BIGINT AS pairs, avg(abs(pred - actual)) AS mae, avg(pred - actual) AS bias
-  FROM pa WHERE actual IS NOT NULL GROUP BY 1
+SELECT station_id, raw, capacity, greatest(0, least(capacity, raw))::INT AS pred, actual.bikes AS next_bikes,
+       actual.docks AS next_docks
+  FROM pa WHERE actual IS NOT NULL
+"""
+
+FORECAST_ACCURACY = f"""
+SELECT station_id, count(*)::BIGINT AS pairs, avg(abs(pred - next_bikes)) AS mae, avg(pred - next_bikes) AS bias
+  FROM ({PAST_FORECASTS}) GROUP BY 1
 """
 
 JOBS_SUMMARY = f"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.functions.time import AS_OF, as_instant, from_epoch_seconds, instant_to_wall, ts_lit
-from velocast.operators import demand, forecast, trips
+from velocast.operators import forecast, trips
 from velocast.operators.demand import movements
+from velocast.plans import profile as profiles
 from velocast.plans.common import job_store, open_tables
 from velocast.plans.forecasting import jobs_from_forecasts
 from velocast.sources.store import TableStore, cut_lineage
@@ -257,7 +258,7 @@ def stream_forecast(spark: SparkSession, tables_dir: str, store: TableStore | No
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_forecast")
     # Stored once a run, so batches do not scan the trips again.
-    profile = st.write("station_15min_demand", demand.demand_profile(t.trip_history))
+    profile = st.write("station_15min_demand", profiles.demand_profile(t))
     src = spark.readStream.schema(_status_schema(spark, tables_dir)).parquet(landing_path(tables_dir, "station_status"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
