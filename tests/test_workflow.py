@@ -6,6 +6,8 @@ import heapq
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from velocast.plans import ingest, workflow
 from velocast.sources.tables import Tables
 
@@ -75,20 +77,28 @@ def test_load_trips_rerun_changes_nothing(spark, sf001, store):
     assert len(ids) == len(set(ids))
 
 
-def test_station_suggestion_approval_equals_plain_loop(spark, sf001):
+def test_station_suggestion_approval_equals_plain_loop(spark, sf001, store):
     t = Tables(spark, sf001)
     sugg = t.suggestions.toPandas()
     reqs = t.task_requests.toPandas()
-    first = reqs[reqs.action == "approve"].groupby("target_id").requested_at.min()
-    want = {}
-    for r in sugg.itertuples():
-        if r.status == "pending" and r.id in first.index:
-            station = r.to_station_id if r.to_station_id is not None else r.from_station_id
-            kind = "ADD_BIKES" if r.to_station_id is not None else "REMOVE_BIKES"
-            want[r.id] = (station, kind, r.qty, first[r.id])
-    got = {x["suggestion_id"]: (x["station_id"], x["task_type"], x["bikes_count"], x["approved_at"])
-           for x in workflow.approve_station_suggestions(spark, sf001).collect()}
-    assert got == want
+    pending = {r.id: r for r in sugg.itertuples() if r.status == "pending" and r.qty > 0}
+    number = t.tasks.toPandas().id.max()
+    want = []
+    for q in reqs[reqs.action == "approve"].sort_values(["requested_at", "request_id"]).itertuples():
+        r = pending.pop(q.target_id, None)
+        if r is not None:
+            number += 1
+            station = (r.to_station_id, "ADD_BIKES") if r.to_station_id is not None else (r.from_station_id, "REMOVE_BIKES")
+            want.append((number, r.id, *station, r.qty, "ready", q.requested_at))
+    got = workflow.approve_station_suggestions(spark, sf001, store)
+    assert got.columns == ["task_id", "suggestion_id", "station_id", "task_type", "bikes_count", "status", "approved_at"]
+    assert sorted(map(tuple, got.collect())) == want
+    approved = store.read("suggestions").where("status = 'approved'").join(got.select("suggestion_id", "approved_at"), "approved_at")
+    assert approved.where("id = suggestion_id").count() == len(want)
+    assert store.read("suggestions").count() == len(sugg)
+    assert store.read("tasks").where("status = 'ready'").join(got.select("task_id"), F.col("id") == F.col("task_id")).count() == len(want)
+    # The next run works on what this one stored, and finds nothing left to approve.
+    assert workflow.approve_station_suggestions(spark, sf001, store).count() == 0
 
 
 def test_task_metrics_by_station_and_hour(spark, sf001):

@@ -16,7 +16,7 @@ DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "
 
 # A trip time cell: date, space or T, time, optional fraction, optional
 # offset written as +HHMM or +HH:MM.
-TRIP_TS_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(([+-])(\d{2}):?(\d{2}))?$"
+TRIP_TS_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(([+-])(\d{2}):?(\d{2}))?\z"
 
 
 def ts_lit(value: dt.datetime) -> Column:

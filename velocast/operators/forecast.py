@@ -106,6 +106,12 @@ def predict(
     )
 
 
+def count_risks(forecasts: DataFrame, by: list[str]) -> DataFrame:
+    """Forecasts labelled empty_soon and full_soon, per group of ``by``."""
+    labels = ["empty_soon", "full_soon"]
+    return forecasts.groupBy(*by).agg(*[F.count_if(F.col("risk_status") == label).alias(label) for label in labels])
+
+
 def run_forecast(
     inventory: DataFrame,
     station: DataFrame,

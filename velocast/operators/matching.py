@@ -13,6 +13,8 @@ sinks in its neighbouring cubes.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from velocast.functions.time import ts_lit
 from velocast.operators.ranking import with_row_number
 from velocast.sources.store import broadcast_within, cut_lineage, reuse
 
+log = logging.getLogger("velocast")
+
 JOB_COLUMNS = [
     "job_id", "from_station_id", "to_station_id", "bikes_to_move", "distance_m", "priority",
     "forecast_ts", "created_at",
@@ -69,22 +73,23 @@ def latest_forecast_per_station(forecasts: DataFrame, station: DataFrame, invent
     )
 
 
-def split_roles(snapshot: DataFrame, ratio: float = 0.5) -> tuple[DataFrame, DataFrame]:
+def split_roles(snapshot: DataFrame, ratio: float = 0.5, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Sources (predicted above target) and sinks (predicted below target).
 
     Sources offer ``available`` with priority 1 when full_soon, 2 when
     balanced; empty_soon stations never give. Sinks need ``needed`` with
     priority 1 when empty_soon, 2 when balanced; full_soon never takes.
+    Columns named in ``by`` stay.
     """
     t = snapshot.withColumn("target", target_level("capacity", ratio))
     p = F.col("predicted_bikes_15m")
     sources = t.where((p > F.col("target")) & (F.col("risk_status") != "empty_soon")).select(
-        "station_id", "lat", "lon", "capacity", "predicted_bikes_15m", "risk_status", "target",
+        *by, "station_id", "lat", "lon", "capacity", "predicted_bikes_15m", "risk_status", "target",
         (p - F.col("target")).alias("available"),
         F.when(F.col("risk_status") == "full_soon", 1).otherwise(2).alias("priority"),
     )
     sinks = t.where((p < F.col("target")) & (F.col("risk_status") != "full_soon")).select(
-        "station_id", "lat", "lon", "capacity", "predicted_bikes_15m", "risk_status", "target",
+        *by, "station_id", "lat", "lon", "capacity", "predicted_bikes_15m", "risk_status", "target",
         (F.col("target") - p).alias("needed"),
         F.when(F.col("risk_status") == "empty_soon", 1).otherwise(2).alias("priority"),
     )
@@ -226,17 +231,19 @@ def number_jobs(moves: DataFrame, forecast_ts, created_at: dt.datetime) -> DataF
     )
 
 
-def radius_pairs(sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5000.0) -> DataFrame:
+def radius_pairs(
+    sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5000.0, by: Sequence[str] = ()
+) -> DataFrame:
     """Every (source, sink) pair with different ids within ``max_distance_m`` metres.
 
     Sinks are placed in cubes of side ``max_distance_m`` over Earth-centred
     coordinates and each source probes its 27 neighbouring cubes, so the join
     is an equi-join whose output is only near pairs; the haversine filter
-    then makes it exact.
+    then makes it exact. Only stations that agree in the columns ``by`` are paired.
     """
     cell = float(max_distance_m)
     k = sinks.select(
-        F.col("station_id").alias("to_station_id"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
+        *by, F.col("station_id").alias("to_station_id"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
         F.col("needed"), F.col("priority").alias("sink_priority"),
         F.col("capacity").alias("sink_capacity"), F.col("predicted_bikes_15m").alias("sink_predicted"),
         *unit_cube_cell(F.col("lat"), F.col("lon"), cell),
@@ -244,82 +251,90 @@ def radius_pairs(sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5
     rng = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     s = (
         sources.select(
-            F.col("station_id").alias("from_station_id"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
+            *by, F.col("station_id").alias("from_station_id"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
             "available", F.col("priority").alias("source_priority"),
             *unit_cube_cell(F.col("lat"), F.col("lon"), cell),
         )
         .withColumn("dx", F.explode(rng)).withColumn("dy", F.explode(rng)).withColumn("dz", F.explode(rng))
         .select(
-            "from_station_id", "lat1", "lon1", "available", "source_priority",
+            *by, "from_station_id", "lat1", "lon1", "available", "source_priority",
             (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"),
             (F.col("cz") + F.col("dz")).alias("cz"),
         )
     )
-    pairs = s.join(k, ["cx", "cy", "cz"]).where(F.col("from_station_id") != F.col("to_station_id"))
+    pairs = s.join(k, [*by, "cx", "cy", "cz"]).where(F.col("from_station_id") != F.col("to_station_id"))
     pairs = pairs.withColumn("distance_m", haversine_m("lat1", "lon1", "lat2", "lon2"))
     return pairs.where(F.col("distance_m") <= F.lit(max_distance_m)).select(
-        "from_station_id", "to_station_id", "distance_m", "source_priority", "sink_priority",
+        *by, "from_station_id", "to_station_id", "distance_m", "source_priority", "sink_priority",
         "available", "needed", F.least("available", "needed").cast("int").alias("move_count"),
         "sink_capacity", "sink_predicted",
     )
 
 
-def greedy_allocation(pairs: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 4) -> DataFrame:
+def greedy_allocation(
+    pairs: DataFrame, max_rounds: int | None = None, rounds_per_job: int = 4, by: Sequence[str] = ()
+) -> DataFrame:
     """Sequential greedy allocation, computed as a fixed point on Spark.
 
     Sources are served in order (priority, available descending, id); each
     fills its sinks in order (sink priority, distance, id). A move is the
     least of the surplus left at the source, the need left at the sink and
-    the free docks left there.
+    the free docks left there. ``by`` names columns whose values are
+    allocated apart from each other, all in the same rounds.
 
     Each round takes the previous round's moves as given: a sink's room on an
     edge is its need minus what higher-ranked sources sent it (running sum
     per sink), and a source fills its edges in order until the surplus is
-    gone (running sum per source). After k rounds the first k sources are
-    final, so the fixed point is the sequential answer. ``rounds_per_job``
-    rounds are planned together and then materialised, which bounds the plan
-    and the number of jobs. Raises when ``max_rounds`` pass without
-    convergence.
+    gone (running sum per source). A source is settled once all that rank above it
+    at its sinks are. ``rounds_per_job`` rounds are planned together and then
+    materialised; the moves of settled sources are put aside, and their pairs and
+    those of filled sinks drop out of the rounds that follow. Raises when
+    ``max_rounds`` pass without convergence.
     """
-    e = pairs.select(
-        "from_station_id", "to_station_id", "distance_m", "source_priority", "sink_priority",
-        "available", "needed",
-        F.coalesce(F.col("sink_capacity") - F.col("sink_predicted"), F.col("needed")).alias("free_docks"),
-    )
-    src_key = F.struct(
-        F.col("source_priority"), (-F.col("available")).alias("neg_avail"), F.col("from_station_id")
-    )
-    e = cut_lineage(e.withColumn("src_key", src_key).withColumn("move", F.lit(0)).withColumn("prev_move", F.lit(-1)))
-    n_sources = e.select("from_station_id").distinct().count()
-    limit = max_rounds if max_rounds is not None else n_sources + 1
-    by_sink = Window.partitionBy("to_station_id").orderBy("src_key", "from_station_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    by_src = Window.partitionBy("from_station_id").orderBy("sink_priority", "distance_m", "to_station_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    src_key = F.struct("source_priority", (-F.col("available")).alias("neg_avail"), "from_station_id")
+    free_docks = F.coalesce(F.col("sink_capacity") - F.col("sink_predicted"), F.col("needed"))
+    keep = [*by, "from_station_id", "to_station_id", "distance_m", "sink_priority", "available", "src_key", "open"]
+    e = pairs.withColumn("src_key", src_key).withColumn("open", F.least("needed", free_docks)).select(
+        *keep, F.lit(0).alias("move"), F.lit(-1).alias("prev_move"), F.lit(False).alias("settled")
     )
-    keep = [c for c in e.columns if c not in ("move", "prev_move")]
+    e = cut_lineage(e.where("open > 0"))
+    sink, source = Window.partitionBy(*by, "to_station_id"), Window.partitionBy(*by, "from_station_id")
+    above = sink.orderBy("src_key").rowsBetween(Window.unboundedPreceding, -1)
+    nearer = source.orderBy("sink_priority", "distance_m", "to_station_id").rowsBetween(Window.unboundedPreceding, -1)
 
     def one_round(df: DataFrame) -> DataFrame:
-        sent_before = F.coalesce(F.sum("move").over(by_sink), F.lit(0))
-        room = F.greatest(F.lit(0), F.least(F.col("needed"), F.col("free_docks")) - sent_before)
-        x = df.select(*keep, "move", room.alias("room"))
-        used_before = F.coalesce(F.sum("room").over(by_src), F.lit(0))
-        left = F.greatest(F.lit(0), F.col("available") - used_before)
-        return x.select(*keep, F.col("move").alias("prev_move"), F.least(F.col("room"), left).cast("int").alias("move"))
+        room = F.greatest(F.lit(0), F.col("open") - F.coalesce(F.sum("move").over(above), F.lit(0)))
+        unsettled = F.coalesce(F.max(~F.col("settled")).over(above), F.lit(False))
+        x = df.select(*keep, "move", room.alias("room"), unsettled.alias("unsettled"))
+        left = F.greatest(F.lit(0), F.col("available") - F.coalesce(F.sum("room").over(nearer), F.lit(0)))
+        return x.select(
+            *keep, F.col("move").alias("prev_move"), F.least("room", left).cast("int").alias("move"),
+            (~F.max("unsettled").over(source)).alias("settled"),
+        )
+
+    def moves(df: DataFrame) -> DataFrame:
+        return df.where("move > 0").select(
+            *by, "from_station_id", "to_station_id", F.col("move").alias("bikes_to_move"), "distance_m",
+            F.col("sink_priority").alias("priority"),
+        )
 
+    found = moves(e)
     done = 0
-    while done <= limit:
+    while True:
+        state = e.agg(F.count("*").alias("pairs"), F.count_if(F.col("move") != F.col("prev_move")).alias("changed")).first()
+        log.info("greedy allocation: %s pairs open after %s rounds", state.pairs, done)
+        if not state.changed:
+            return found.unionByName(moves(e))
+        if max_rounds is not None and done > max_rounds:
+            raise RuntimeError(f"greedy allocation did not converge in {done} rounds")
+        if done:
+            found = found.unionByName(moves(e.where("settled")))
+            sent = F.coalesce(F.sum(F.when(F.col("settled"), F.col("move"))).over(sink), F.lit(0))
+            e = e.withColumn("open", F.col("open") - sent).where("NOT settled AND open > 0")
         for _ in range(rounds_per_job):
             e = one_round(e)
         done += rounds_per_job
         e = cut_lineage(e)
-        if e.where(F.col("move") != F.col("prev_move")).limit(1).count() == 0:
-            return e.where(F.col("move") > 0).select(
-                "from_station_id", "to_station_id", F.col("move").alias("bikes_to_move"), "distance_m",
-                F.col("sink_priority").alias("priority"),
-            )
-    raise RuntimeError(f"greedy allocation did not converge in {done} rounds")
 
 
 def nearest_source_suggestions(pairs: DataFrame, sinks: DataFrame) -> DataFrame:

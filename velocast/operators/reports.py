@@ -51,12 +51,11 @@ def jobs_report(jobs: DataFrame, station: DataFrame, n: int = 10) -> DataFrame:
         names.select(F.col("station_id").alias("to_station_id"), F.col("station_name").alias("to_station_name")),
         "to_station_id", "left",
     )
-    return x.select(
+    first = x.orderBy(F.col("priority").asc_nulls_last(), F.col("distance_m").asc_nulls_last(), F.col("job_id")).limit(n)
+    return first.select(
         "job_id", "from_station_name", "to_station_name", "bikes_to_move",
         round_half_up("distance_m").alias("distance_m"), "priority",
-    ).orderBy(
-        F.col("priority").asc_nulls_last(), F.col("distance_m").asc_nulls_last(), F.col("job_id")
-    ).limit(n)
+    )
 
 
 def risk_summary(forecasts: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -75,13 +75,7 @@ def approve_suggestions(suggestions: DataFrame, tasks: DataFrame, requests: Data
         F.when(F.col("task_id").isNotNull(), "approved").otherwise("not_found").alias("outcome"),
         "task_id", "from_station_id", "to_station_id", "qty",
     )
-    new_tasks = won.select(
-        F.col("task_id").alias("id"), F.col("target_id").alias("suggestion_id"), "from_station_id",
-        "to_station_id", "qty", "reason", "priority", F.lit("ready").alias("status"),
-        F.lit(None).cast("string").alias("worker_id"), F.col("requested_at").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("assigned_at"),
-        F.lit(None).cast("timestamp_ntz").alias("completed_at"), F.lit(None).cast("string").alias("notes"),
-    )
+    new_tasks = _ready_tasks(won.withColumnsRenamed({"target_id": "suggestion_id", "requested_at": "approved_at"}))
     tasks_after = tasks.select(*TASK_COLUMNS).unionByName(new_tasks)
     sugg_after = suggestions.join(won.select(F.col("target_id").alias("id")), "id", "left_anti")
     return outcomes, tasks_after, sugg_after
@@ -346,8 +340,8 @@ def suggestion_dedup(moves: DataFrame, suggestions: DataFrame, tasks: DataFrame,
     )
 
 
-def append_suggestions(suggestions: DataFrame, added: DataFrame) -> DataFrame:
-    """The suggestions table with ``added`` moves as new pending suggestions.
+def new_suggestions(suggestions: DataFrame, added: DataFrame) -> DataFrame:
+    """``added`` moves as pending rows to append to the suggestions table.
 
     New ids follow the current maximum in (from, to) order; the reason names
     the move.
@@ -361,15 +355,20 @@ def append_suggestions(suggestions: DataFrame, added: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("priority"), F.lit("pending").alias("status"), "created_at",
         F.lit(None).cast("timestamp_ntz").alias("approved_at"),
     )
-    return suggestions.unionByName(new.select(*suggestions.columns))
+    return new.select(*suggestions.columns)
 
 
 def inventory_apply_moves(inventory: DataFrame, tasks: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    """Apply net completed moves; the whole batch is refused if any station breaks bounds."""
+    """Apply the net moves that were completed in the last hours."""
     lo = ts_lit(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
     done = tasks.where(
         (F.col("status") == "completed") & (F.col("completed_at") > lo) & (F.col("completed_at") <= ts_lit(as_of))
     )
+    return apply_moves(inventory, done)
+
+
+def apply_moves(inventory: DataFrame, done: DataFrame) -> DataFrame:
+    """Apply the net bikes of completed moves; the whole batch is refused if any station breaks bounds."""
     legs = done.select(
         F.explode(F.array(
             F.struct(F.col("to_station_id").alias("station_id"), F.col("qty").cast("long").alias("d")),
@@ -390,26 +389,49 @@ def inventory_apply_moves(inventory: DataFrame, tasks: DataFrame, as_of, hours:
     )
 
 
-def approve_station_suggestions(suggestions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Approve pending one-station suggestions into add-bikes or remove-bikes tasks.
+def approve_station_suggestions(suggestions: DataFrame, tasks: DataFrame, requests: DataFrame):
+    """Approve pending one-station suggestions into tasks that add or remove bikes.
 
-    A one-station suggestion is the ``to`` end of a move when bikes are added
-    and the ``from`` end when they are removed; ``bikes_to_add`` is the
-    quantity for a sink, ``bikes_to_remove`` for a source. Only pending
-    suggestions named by an approve request are approved, once each.
+    A move is read as its ``to`` station's need for bikes, or without one as its
+    ``from`` station's surplus. The first approve request of a pending suggestion
+    with a positive quantity approves it; the suggestion stays, marked as approved.
+
+    Returns (new tasks by station, tasks_after, suggestions_after).
     """
-    ap = requests.where(F.col("action") == "approve").groupBy(F.col("target_id").alias("id")).agg(
-        F.min("requested_at").alias("approved_at")
+    first = _ordered(requests, "approve").groupBy(F.col("target_id").alias("id")).agg(
+        F.min(F.struct("requested_at", "request_id")).alias("r")
+    )
+    won = suggestions.where("status = 'pending' AND qty > 0").join(first, "id")
+    base = _max_task_id(tasks)
+    won = with_row_number(won, [F.col("r.requested_at"), F.col("r.request_id")], "_n").select(
+        (F.col("_n") + base).alias("task_id"), F.col("id").alias("suggestion_id"), "from_station_id", "to_station_id", "qty",
+        "reason", "priority", F.col("r.requested_at").alias("approved_at"),
     )
-    pend = suggestions.drop("approved_at").where(F.col("status") == "pending").join(ap, "id")
-    add = F.when(F.col("to_station_id").isNotNull(), F.col("qty"))
-    remove = F.when(F.col("to_station_id").isNull(), F.col("qty"))
-    return pend.select(
-        F.col("id").alias("suggestion_id"),
-        F.coalesce(F.col("to_station_id"), F.col("from_station_id")).alias("station_id"),
-        F.when(add.isNotNull(), "ADD_BIKES").otherwise("REMOVE_BIKES").alias("task_type"),
-        F.coalesce(add, remove).alias("bikes_count"),
-        F.coalesce(F.col("priority"), F.lit("medium")).alias("priority"),
-        F.lit("approved").alias("suggestion_status"), "approved_at",
-        F.lit("pending").alias("task_status"),
+    new = won.select(
+        "task_id", "suggestion_id", F.coalesce("to_station_id", "from_station_id").alias("station_id"),
+        F.when(F.col("to_station_id").isNotNull(), "ADD_BIKES").otherwise("REMOVE_BIKES").alias("task_type"),
+        F.col("qty").alias("bikes_count"), F.lit("ready").alias("status"), "approved_at",
     )
+    approved = won.select(F.col("suggestion_id").alias("id"), F.col("approved_at").alias("_at"))
+    marked = suggestions.join(approved, "id", "left").withColumns({
+        "status": F.when(F.col("_at").isNotNull(), "approved").otherwise(F.col("status")), "approved_at": F.coalesce("_at", "approved_at"),
+    })
+    return new, tasks.select(*TASK_COLUMNS).unionByName(_ready_tasks(won)), marked.select(*suggestions.columns)
+
+
+def ready_tasks(tasks: DataFrame, suggestions: DataFrame, as_of) -> DataFrame:
+    """Suggestions approved at one time as new rows of the task table, numbered in order of their ids."""
+    numbered = with_row_number(suggestions.drop("approved_at"), [F.col("id")], "_n")
+    return _ready_tasks(numbered.select(
+        "*", (F.col("_n") + _max_task_id(tasks)).alias("task_id"), F.col("id").alias("suggestion_id"), ts_lit(as_of).alias("approved_at")
+    ))
+
+
+def _ready_tasks(won: DataFrame) -> DataFrame:
+    """Approved suggestions as rows of the task table, created when they were approved."""
+    given = {
+        "id": F.col("task_id"), "status": F.lit("ready"), "created_at": F.col("approved_at"),
+        "worker_id": F.lit(None).cast("string"), "notes": F.lit(None).cast("string"),
+        "assigned_at": F.lit(None).cast("timestamp_ntz"), "completed_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    return won.select(*[given.get(c, F.col(c)).alias(c) for c in TASK_COLUMNS])

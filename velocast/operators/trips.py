@@ -240,7 +240,7 @@ def station_update(station: DataFrame, inventory: DataFrame, as_of) -> DataFrame
         F.max("capacity").alias("_cap")
     )
     x = station.join(inv, "station_id", "left")
-    changed = F.coalesce(F.col("capacity") != F.col("_cap"), F.lit(False))
+    changed = F.col("_cap").isNotNull() & ~F.col("capacity").eqNullSafe(F.col("_cap"))
     return x.select(
         *[F.when(changed, F.col("_cap")).otherwise(F.col(c)).alias(c) if c == "capacity"
           else F.when(changed, ts_lit(as_of)).otherwise(F.col(c)).alias(c) if c == "updated_at"

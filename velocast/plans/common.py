@@ -17,6 +17,16 @@ def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def current_tables(spark: SparkSession, tables_dir: str, store: TableStore | None) -> Tables:
+    """The tables a workflow job works on.
+
+    Jobs that are given one store form a chain: each reads what the one before it
+    wrote. Without a store a job starts from the tables as given, so running it
+    again gives the same rows.
+    """
+    return Tables(spark, tables_dir, store)
+
+
 # Bumped when the stored layout changes, so jobs never read folders
 # written in an older layout.
 STORE_LAYOUT = "4"

@@ -8,27 +8,36 @@ shuffle joins when it does not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.time import AS_OF, ts_lit
 from velocast.operators import forecast, matching, reports
 from velocast.plans import profile as profiles
-from velocast.plans.common import job_store, log, open_tables
-from velocast.sources.store import TableStore, reuse
+from velocast.plans.common import current_tables, job_store, log, open_tables
+from velocast.sources.store import TableStore, cut_lineage, reuse
+
+
+# A station is about to run empty at this many predicted bikes, and full within this many of its docks.
+EMPTY_THRESHOLD, FULL_MARGIN = 2, 3
 
 
-def _forecasts(t) -> DataFrame:
+def _forecasts(t, empty_threshold: int = EMPTY_THRESHOLD, full_margin: int = FULL_MARGIN) -> DataFrame:
     profile = profiles.demand_profile(t)
-    return forecast.run_forecast(t.station_inventory, t.station, profile)
+    return forecast.run_forecast(t.station_inventory, t.station, profile, empty_threshold, full_margin)
 
 
-def jobs_from_forecasts(forecasts: DataFrame, station: DataFrame, inventory: DataFrame, as_of=AS_OF) -> DataFrame:
+def jobs_from_forecasts(
+    forecasts: DataFrame, station: DataFrame, inventory: DataFrame, as_of=AS_OF, max_distance: float | None = None
+) -> DataFrame:
     """One-sink matcher: one best sink per source, numbered by (from, to)."""
     snap = matching.forecast_snapshot(forecasts, station, inventory)
     ts = snap.agg(F.max("forecast_ts").alias("t")).first()["t"]
     sources, sinks = matching.split_roles(snap)
-    moves = matching.nearest_sink_jobs(sources, sinks)
+    moves = matching.nearest_sink_jobs(sources, sinks, max_distance)
     return matching.number_jobs(moves, ts, as_of)
 
 
@@ -44,34 +53,47 @@ def _log_summary(jobs: DataFrame, as_of=AS_OF) -> None:
     log.info("jobs created: %s, bikes to move: %s", row["jobs"], row["bikes"])
 
 
-def run_forecast(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def run_forecast(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None, *,
+    empty_threshold: int = EMPTY_THRESHOLD, full_margin: int = FULL_MARGIN,
+) -> DataFrame:
     """Forecast every station 15 minutes ahead and upsert the forecast history."""
-    t = open_tables(spark, tables_dir)
-    f = reuse(_forecasts(t))
+    t = current_tables(spark, tables_dir, store)
+    f = reuse(_forecasts(t, empty_threshold, full_margin))
     store = store or job_store(spark, tables_dir, "run_forecast")
     old = store.read("forecast_station_status", f.where(F.lit(False)))
     store.write("forecast_station_status", forecast.forecast_upsert(old, f))
     return f
 
 
-def build_suggestions(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Turn the latest forecasts into jobs and replace the stored jobs."""
-    t = open_tables(spark, tables_dir)
-    jobs = jobs_from_forecasts(_forecasts(t), t.station, t.station_inventory)
+def build_suggestions(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None, *,
+    empty_threshold: int = EMPTY_THRESHOLD, full_margin: int = FULL_MARGIN, max_distance: float | None = None,
+) -> DataFrame:
+    """Turn the latest forecasts into jobs and replace the stored jobs.
+
+    ``max_distance`` limits how far apart, in degrees, two stations may be.
+    """
+    t = current_tables(spark, tables_dir, store)
+    f = _forecasts(t, empty_threshold, full_margin)
+    jobs = jobs_from_forecasts(f, t.station, t.station_inventory, max_distance=max_distance)
     store = store or job_store(spark, tables_dir, "build_suggestions")
     written = store.write("rebalancing_jobs", jobs)
     _log_summary(written)
     return written
 
 
-def rebalance_next_15min(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def rebalance_next_15min(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None, *,
+    empty_threshold: int = EMPTY_THRESHOLD, full_margin: int = FULL_MARGIN, max_distance: float | None = None,
+) -> DataFrame:
     """Forecast, store the forecasts, then build jobs from the stored history."""
-    t = open_tables(spark, tables_dir)
+    t = current_tables(spark, tables_dir, store)
     store = store or job_store(spark, tables_dir, "rebalance_next_15min")
-    f = _forecasts(t)
+    f = _forecasts(t, empty_threshold, full_margin)
     old = store.read("forecast_station_status", f.where(F.lit(False)))
     history = store.write("forecast_station_status", forecast.forecast_upsert(old, f))
-    jobs = jobs_from_forecasts(history, t.station, t.station_inventory)
+    jobs = jobs_from_forecasts(history, t.station, t.station_inventory, max_distance=max_distance)
     written = store.write("rebalancing_jobs", jobs)
     _log_summary(written)
     return written
@@ -146,6 +168,43 @@ def rebalance_plan_metres(
     return store.write("rebalancing_jobs", jobs)
 
 
+def rebalance_settings_comparison(
+    spark: SparkSession, tables_dir: str, empty_thresholds: Sequence[int] = (1, 2, 4), full_margins: Sequence[int] = (1, 3, 6),
+    max_distances_m: Sequence[int] = (1000, 2500, 5000),
+) -> DataFrame:
+    """What rebalancing would move and leave unserved under each combination of settings.
+
+    Stations are forecast once. All combinations are then labelled, paired and
+    allocated together, each apart from the others.
+    """
+    t = open_tables(spark, tables_dir)
+    labels, settings = ["empty_threshold", "full_margin"], ["empty_threshold", "full_margin", "max_distance_m"]
+
+    def each(name: str, values: Sequence[int]) -> F.Column:
+        return F.explode(F.array(*[F.lit(v) for v in values])).alias(name)
+
+    points = forecast.expected_flow(forecast.forecast_inputs(t.station_inventory, t.station), profiles.demand_profile(t))
+    predicted = forecast.predict(points).select("*", each("empty_threshold", empty_thresholds)).select("*", each("full_margin", full_margins))
+    risk = forecast.risk_status(F.col("raw"), F.col("capacity"), F.col("empty_threshold"), F.col("full_margin"))
+    forecasts = reuse(predicted.select(
+        *labels, "station_id", F.col("last_reported").alias("forecast_ts"), "predicted_bikes_15m", risk.alias("risk_status")
+    ))
+    sources, sinks = matching.split_roles(matching.forecast_snapshot(forecasts, t.station, t.station_inventory), by=labels)
+    pairs = matching.radius_pairs(sources, sinks, float(max(max_distances_m)), by=labels)
+    pairs = pairs.select("*", each("max_distance_m", max_distances_m)).where("distance_m <= max_distance_m")
+    moves = cut_lineage(matching.greedy_allocation(pairs, by=settings))
+    totals = moves.groupBy(*settings).agg(
+        F.count("*").alias("moves"), F.sum("bikes_to_move").alias("bikes"),
+        F.sum(F.col("bikes_to_move") * F.col("distance_m") / 1000).alias("bike_km"),
+    )
+    urgent = sinks.where("risk_status = 'empty_soon'").select(*labels, "station_id", each("max_distance_m", max_distances_m))
+    served = moves.withColumnRenamed("to_station_id", "station_id")
+    unserved = urgent.join(served, [*settings, "station_id"], "left_anti").groupBy(*settings).agg(F.count("*").alias("unserved"))
+    combinations = spark.createDataFrame(list(product(empty_thresholds, full_margins, max_distances_m)), ", ".join(f"{s} int" for s in settings))
+    x = combinations.join(forecast.count_risks(forecasts, labels), labels, "left").join(totals, settings, "left").join(unserved, settings, "left")
+    return x.na.fill(0).select(*settings, "empty_soon", "full_soon", "moves", "bikes", "bike_km", "unserved")
+
+
 def nearest_source_suggestions(spark: SparkSession, tables_dir: str, max_distance_m: float = 5000.0) -> DataFrame:
     t = open_tables(spark, tables_dir)
     _, sources, sinks = _roles(t)

@@ -38,7 +38,7 @@ class SlotTotals(NamedTuple):
 def _list_files(t: Tables) -> DataFrame:
     """Every file of the trip history; only the file list is read."""
     files = t.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    return files.load(table_path(t.root, "trip_history")).select(
+    return files.load(table_path(t.spark, t.root, "trip_history")).select(
         "path", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_modification_time").alias("modified"),
     )

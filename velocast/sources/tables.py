@@ -7,11 +7,11 @@ pushed-down filters.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from velocast.sources.store import TableStore, file_system
+
 # Tables the jobs know, with the columns each one is read with.
 TABLE_COLUMNS = {
     "station": [
@@ -78,27 +78,35 @@ def table_schema(name: str) -> T.StructType | str | None:
     return ", ".join(f"{c} {t}" for c, t in zip(TABLE_COLUMNS[name], TABLE_TYPES[name]))
 
 
-def table_path(root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` when that exists locally, else ``<root>/<name>``."""
-    p = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(p):
-        return p
-    return f"{root.rstrip('/')}/{name}"
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>`` when only that exists, else ``<root>/<name>.parquet``."""
+    plain = f"{root.rstrip('/')}/{name}"
+    (fs, named), (_, folder) = file_system(spark, f"{plain}.parquet"), file_system(spark, plain)
+    return plain if fs.exists(folder) and not fs.exists(named) else f"{plain}.parquet"
 
 
 class Tables:
-    """Lazy access to the project's tables in one folder."""
+    """Lazy access to the project's tables in one folder.
+
+    With a store, tables that it holds are read from there instead, as the last
+    job to use it left them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: TableStore | None = None):
         self.spark = spark
         self.root = root
+        self.store = store
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            kept = self.store.read(name) if self.store else None
+            if kept is not None:
+                self._cache[name] = kept
+                return kept
             schema = table_schema(name)
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            self._cache[name] = reader.parquet(table_path(self.root, name))
+            self._cache[name] = reader.parquet(table_path(self.spark, self.root, name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -663,7 +663,7 @@ WITH j AS ({BUILD_SUGGESTIONS})
 SELECT job_id, a.station_name AS from_station_name, b.station_name AS to_station_name, bikes_to_move,
        round(distance_m) AS distance_m, priority
   FROM j LEFT JOIN station a ON a.station_id = j.from_station_id LEFT JOIN station b ON b.station_id = j.to_station_id
- ORDER BY priority, round(distance_m), job_id LIMIT 10
+ ORDER BY priority, j.distance_m, job_id LIMIT 10
 """
 
 CONSTRAINT_VIOLATIONS = """
@@ -850,12 +850,14 @@ SELECT start_station_id, end_station_id, count(*)::BIGINT AS trip_count FROM tri
 TRIPS_BY_MONTH = "SELECT *, strftime(started_at, '%Y-%m') AS month FROM trip_history"
 
 APPROVE_STATION_SUGGESTIONS = """
-WITH a AS (SELECT target_id, min(requested_at) AS approved_at FROM task_requests WHERE action = 'approve' GROUP BY 1)
-SELECT s.id AS suggestion_id, COALESCE(s.to_station_id, s.from_station_id) AS station_id,
+WITH a AS (
+  SELECT target_id, min((requested_at, request_id)) AS r FROM task_requests WHERE action = 'approve' GROUP BY 1
+)
+SELECT (SELECT COALESCE(max(id), 0) FROM tasks) + row_number() OVER (ORDER BY r) AS task_id, s.id AS suggestion_id,
+       COALESCE(s.to_station_id, s.from_station_id) AS station_id,
        CASE WHEN s.to_station_id IS NOT NULL THEN 'ADD_BIKES' ELSE 'REMOVE_BIKES' END AS task_type,
-       s.qty AS bikes_count, COALESCE(s.priority, 'medium') AS priority, 'approved' AS suggestion_status,
-       a.approved_at, 'pending' AS task_status
-  FROM suggestions s JOIN a ON a.target_id = s.id WHERE s.status = 'pending'
+       s.qty AS bikes_count, 'ready' AS status, r[1] AS approved_at
+  FROM suggestions s JOIN a ON a.target_id = s.id WHERE s.status = 'pending' AND s.qty > 0
 """
 
 _MERGED_INVENTORY = """

@@ -3,8 +3,6 @@ trip ingest, 15-minute flows and forecast refresh."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +14,7 @@ from velocast.plans import profile as profiles
 from velocast.plans.common import job_store, open_tables
 from velocast.plans.forecasting import jobs_from_forecasts
 from velocast.sources.store import TableStore, cut_lineage
+from velocast.sources.tables import table_path
 
 # GBFS station_status snapshot as landed: counts and flags per station,
 # times in epoch seconds.
@@ -38,17 +37,15 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
-def landing_path(tables_dir: str, name: str) -> str:
+def landing_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A stream source path for landed files of ``name``.
 
-    A folder ``<dir>/<name>`` is read as it fills. A single file
-    ``<dir>/<name>.parquet`` is given as a one-file glob, because file
-    streams list folders or glob patterns, not plain files.
+    A folder is read as it fills. A single file ``<dir>/<name>.parquet`` is
+    given as a one-file glob, because file streams list folders or glob
+    patterns, not plain files.
     """
-    base = f"{tables_dir.rstrip('/')}/{name}"
-    if "://" not in base and os.path.isdir(base):
-        return base
-    return f"{base}.parque[t]"
+    path = table_path(spark, tables_dir, name)
+    return f"{path[:-1]}[t]" if path.endswith(".parquet") else path
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -84,7 +81,7 @@ def flatten_feed(snapshots: DataFrame) -> DataFrame:
 def stream_status_feed(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Flatten landed feed snapshots into status rows, each snapshot once."""
     st = store or job_store(spark, tables_dir, "stream_status_feed")
-    src = spark.readStream.schema(FEED_SCHEMA).parquet(landing_path(tables_dir, "status_feed"))
+    src = spark.readStream.schema(FEED_SCHEMA).parquet(landing_path(spark, tables_dir, "status_feed"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         snaps = batch.dropDuplicates(["snapshot_id"])
@@ -113,7 +110,7 @@ def latest_state(obs: DataFrame) -> DataFrame:
 def stream_inventory(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Keep each station's newest state; an older report never replaces a newer one."""
     st = store or job_store(spark, tables_dir, "stream_inventory")
-    src = spark.readStream.schema(_status_schema(spark, tables_dir)).parquet(landing_path(tables_dir, "station_status"))
+    src = spark.readStream.schema(_status_schema(spark, tables_dir)).parquet(landing_path(spark, tables_dir, "station_status"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         obs = batch.select(
@@ -156,7 +153,7 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str, store: TableStore |
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_trip_ingest")
     stored = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
-    src = spark.readStream.schema(t["trip_csv"].schema).parquet(landing_path(tables_dir, "trip_csv"))
+    src = spark.readStream.schema(t["trip_csv"].schema).parquet(landing_path(spark, tables_dir, "trip_csv"))
     _run(src, lambda batch, epoch: _land(st, t.station, stored, batch), st.path("_checkpoints/trips"))
     return stored.unionByName(trips.first_copies(_landed(st, stored)))
 
@@ -192,7 +189,7 @@ def stream_flow_15min(
     """
     st = store or job_store(spark, tables_dir, "stream_flow_15min")
     t = open_tables(spark, tables_dir)
-    src = spark.readStream.schema(t.trip_history.schema).parquet(landing_path(tables_dir, "trip_history"))
+    src = spark.readStream.schema(t.trip_history.schema).parquet(landing_path(spark, tables_dir, "trip_history"))
     m = movements(src).withColumn("event_time", as_instant("at"))
     agg = (
         m.withWatermark("event_time", lateness)
@@ -259,7 +256,7 @@ def stream_forecast(spark: SparkSession, tables_dir: str, store: TableStore | No
     st = store or job_store(spark, tables_dir, "stream_forecast")
     # Stored once a run, so batches do not scan the trips again.
     profile = st.write("station_15min_demand", profiles.demand_profile(t))
-    src = spark.readStream.schema(_status_schema(spark, tables_dir)).parquet(landing_path(tables_dir, "station_status"))
+    src = spark.readStream.schema(_status_schema(spark, tables_dir)).parquet(landing_path(spark, tables_dir, "station_status"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         inv = st.read("station_inventory", t.station_inventory)
