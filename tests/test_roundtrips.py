@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from velocast.operators import demand, forecast, models, status
-from velocast.plans import analytics, forecasting, ingest
+from velocast.plans import analytics, forecasting, ingest, views
 from velocast.plans.common import open_tables
+from velocast.sources.tables import table_schema
 from velocast.streaming import jobs
 
 
@@ -40,6 +41,47 @@ def test_view_refresh_stores_what_reports_recompute(spark, sf001, store):
     assert spark.table("imbalance_scores").exceptAll(scores).count() == 0
 
 
+def test_reports_read_views_until_their_sources_change(spark, sf0001, tmp_path, store, monkeypatch):
+    t = open_tables(spark, sf0001)
+    for name in ("station", "station_status"):
+        t[name].write.parquet(str(tmp_path / name))
+    here = open_tables(spark, str(tmp_path))
+    first = views.stored_view(here, "imbalance_scores", store)
+    sources, compute = views.VIEWS["imbalance_scores"]
+    monkeypatch.setitem(views.VIEWS, "imbalance_scores", (sources, None))
+    # Nothing changed, so the stored rows are read and nothing is computed.
+    assert views.stored_view(here, "imbalance_scores", store).exceptAll(first).count() == 0
+    monkeypatch.setitem(views.VIEWS, "imbalance_scores", (sources, compute))
+    newest = t.station_status.orderBy(F.desc("last_reported")).limit(1)
+    newest.withColumns({"id": F.col("id") + 10**9, "num_bikes_available": F.lit(0), "num_docks_available": F.lit(9),
+                        "last_reported": F.col("last_reported") + F.expr("INTERVAL 1 MINUTE"), "is_installed": F.lit(True)}).write.mode(
+        "append").parquet(str(tmp_path / "station_status"))
+    here = open_tables(spark, str(tmp_path))
+    again = views.stored_view(here, "imbalance_scores", store)
+    assert again.exceptAll(status.imbalance_scores(here.station, here.station_status)).count() == 0
+    assert again.exceptAll(first).count() == 1
+
+
+def test_deleted_stations_leave_forecasts_and_jobs(spark, tmp_path, store):
+    """Made-up stations: one without docks or trips goes, with all that was built for it."""
+    at = "TIMESTAMP_NTZ '2025-07-27 00:00:00'"
+    rows = {
+        "station": f"SELECT * FROM VALUES ('A', 'a', 40.0D, -80.0D, 20, {at}, NULL), ('gone', 'g', 40.0D, -80.0D, 0, {at}, NULL)",
+        "station_inventory": f"SELECT * FROM VALUES ('A', 18, 20, {at}), ('gone', 1, 10, {at})",
+        "trip_history": f"SELECT 'r', 'A', 'A', {at}, {at}, 'x', 'member', 1.0D, 'b'",
+        "suggestions": f"SELECT 1L, 'A', 'gone', 3, 'x', 'low', 'pending', {at}, NULL",
+    }
+    for name, sql in rows.items():
+        spark.createDataFrame(spark.sql(sql).collect(), table_schema(name)).write.parquet(str(tmp_path / name))
+    forecasting.rebalance_next_15min(spark, str(tmp_path), store)
+    assert store.read("rebalancing_jobs").where("to_station_id = 'gone'").count() == 1
+    report = ingest.station_delete_cascade(spark, str(tmp_path), store).collect()
+    assert [(r.station_id, r.outcome) for r in report] == [("gone", "deleted")]
+    assert store.read("rebalancing_jobs").count() == 0
+    assert [r.station_id for r in store.read("forecast_station_status").collect()] == ["A"]
+    assert store.read("suggestions").first().to_station_id is None
+
+
 def test_relational_sync_round_trips_stations(spark, sf001):
     back = ingest.relational_table_sync(spark, sf001)
     st = open_tables(spark, sf001).station

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from velocast.operators.demand import movements
 from velocast.plans import ingest
 from velocast.sources.tables import Tables
 from velocast.streaming import jobs
@@ -80,3 +83,30 @@ def test_inventory_state_resumes_with_late_older_reports(spark, sf001, tmp_path,
     )
     assert got.select("station_id", "source_id").exceptAll(want).count() == 0
     assert got.count() == want.count()
+
+
+def test_flow_windows_are_written_once_as_final(spark, sf0001, tmp_path, store):
+    """Trips land in three steps; only events far behind those seen before may be missing."""
+    root = tmp_path / "tables"
+    trips = Tables(spark, sf0001).trip_history
+    days = [dt.datetime(2025, 5, 4), dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1), dt.datetime(2026, 1, 1)]
+    final = 0
+    for low, high in zip(days, days[1:]):
+        part = trips.where((F.col("started_at") >= F.lit(low)) & (F.col("started_at") < F.lit(high)))
+        part.coalesce(1).write.mode("append").parquet(str(root / "trip_history"))
+        got = jobs.stream_flow_15min(spark, str(root), store)
+        closed = spark.read.parquet(store.path("flow_15min"))
+        assert closed.select("station_id", "window_start").distinct().count() == closed.count() > final
+        final = closed.count()
+    # A trip's end may lie behind the watermark of an earlier step; none does so far behind here.
+    seen = trips.where(F.col("started_at") >= F.lit(days[0]))
+    m = movements(seen).groupBy("station_id", F.window(F.col("at").cast("timestamp"), "15 minutes").alias("w")).agg(
+        F.count_if(~F.col("is_arrival")).alias("departures"), F.count_if(F.col("is_arrival")).alias("arrivals")
+    ).select("station_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "departures", "arrivals")
+    assert got.count() == m.count() and got.select(*m.columns).exceptAll(m).count() == 0
+    assert final < got.count()
+
+
+def test_flow_stream_without_trips(spark, sf0001, tmp_path, store):
+    (tmp_path / "trip_history").mkdir()
+    assert jobs.stream_flow_15min(spark, str(tmp_path), store).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -98,3 +99,40 @@ def test_quotes_line_breaks_wide_files_and_short_records(spark):
 def test_folder_without_files(spark, tmp_path):
     with pytest.warns(UserWarning, match="no CSV files"):
         assert scan_trip_csv(spark, str(tmp_path)).count() == 0
+
+
+def test_a_lone_carriage_return_is_part_of_its_cell(spark):
+    text = 'ride_id,member_casual\r\nR1,a\rb\r\n"R\r2",c\r\n\r\nR3,\r\n'
+    rows = landed_rows(spark.createDataFrame([("f.csv", text)], "path string, content string")).collect()
+    assert [(r.line_no, r.ride_id, r.member_casual) for r in rows] == [(2, "R1", "a\rb"), (3, "R\r2", "c"), (5, "R3", "")]
+
+
+def test_files_read_in_splits_equal_files_read_whole(spark, tmp_path):
+    """Made-up files cut every few hundred bytes, often within quotes, some of them longer than a split."""
+    rng = random.Random(8)
+    cells = ["x", "", "a b", '"c, d"', '"say ""hi"""', '"two\nlines"', '"' + "long\r\n,line " * 90 + '"', "lone\rreturn"]
+    contents = {}
+    for name, count, end in (("a", 400, "\n"), ("b", 300, "\r\n"), ("c", 3, "\n"), ("d", 0, "\n")):
+        lines = ["END_station_name,ride_id , other,start_station_name"]
+        for i in range(count):
+            weights = [9, 3, 9, 5, 5, 3, 1, 3]
+            lines.append(",".join([rng.choices(cells, weights)[0], f"R{i}", *rng.choices(cells, weights, k=rng.randrange(4))]))
+            lines += [""] * (rng.random() < 0.1)
+        contents[name] = end.join(lines) + end * (name != "b")
+        (tmp_path / f"{name}.csv").write_bytes(contents[name].encode())
+
+    def rows(df):
+        return sorted((r.source_file.rsplit("/", 1)[-1], *tuple(r)[1:]) for r in df.na.fill("<null>").collect())
+
+    want = rows(landed_rows(spark.createDataFrame([(f"{n}.csv", c) for n, c in contents.items()], "path string, content string")))
+    assert len(want) == 703
+    options = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        found = scan_trip_csv(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 20
+        assert rows(found) == want
+    finally:
+        for key in options:
+            spark.conf.unset(key)

@@ -35,10 +35,10 @@ class SlotTotals(NamedTuple):
     last_day: dt.date | None
 
 
-def _list_files(t: Tables) -> DataFrame:
-    """Every file of the trip history; only the file list is read."""
+def list_files(t: Tables, name: str) -> DataFrame:
+    """Every file of a table; only the file list is read."""
     files = t.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    return files.load(table_path(t.spark, t.root, "trip_history")).select(
+    return files.load(table_path(t.spark, t.root, name)).select(
         "path", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_modification_time").alias("modified"),
     )
@@ -79,7 +79,7 @@ def _update(t: Tables, store: TableStore, files: DataFrame, known: DataFrame, fr
 def slot_totals(t: Tables, store: TableStore | None = None) -> SlotTotals:
     """Slot counts of the whole trip history, reading only trip files that changed since the last run."""
     store = store or job_store(t.spark, t.root, "slot_totals")
-    files = _list_files(t)
+    files = list_files(t, "trip_history")
     known = store.read("trip_files", t.spark.createDataFrame([], FILES_SCHEMA))
     changes = files.join(known, FILE, "full_outer").where("path IS NULL OR totals IS NULL").select("path").collect()
     if changes:

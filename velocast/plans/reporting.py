@@ -11,6 +11,7 @@ from velocast.functions.text import strip_ws
 from velocast.functions.time import AS_OF
 from velocast.operators import demand, flows, forecast, quality, reports, status
 from velocast.plans import profile as profiles
+from velocast.plans import views
 from velocast.plans.common import job_store, open_tables
 from velocast.sources.store import TableStore, reuse
 
@@ -122,8 +123,7 @@ def rolling_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_flow_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    hourly = flows.station_flows_hourly(t.trip_history, AS_OF)
-    return flows.rolling_flow_full(hourly, t.station, AS_OF)
+    return flows.rolling_flow_full(views.stored_view(t, "station_flows"), t.station, AS_OF)
 
 
 def movement_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def imbalance_scores(spark: SparkSession, tables_dir: str, store: TableStore | N
 
 def urgent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    return status.urgent_stations(status.imbalance_scores(t.station, t.station_status))
+    return status.urgent_stations(views.stored_view(t, "imbalance_scores"))
 
 
 def status_history(spark: SparkSession, tables_dir: str, station_id: str = "NV-A1") -> DataFrame:

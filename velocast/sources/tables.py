@@ -62,6 +62,10 @@ TRIP_CSV_CELLS = [
 ]
 
 
+# Tables that jobs store whole; trips are appended in batches instead.
+REWRITTEN = {"station", "station_inventory", "suggestions", "tasks"}
+
+
 def table_schema(name: str) -> T.StructType | str | None:
     """The declared schema of a known table (a StructType or DDL text), or None."""
     if name == "trip_csv":
@@ -88,8 +92,8 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 class Tables:
     """Lazy access to the project's tables in one folder.
 
-    With a store, tables that it holds are read from there instead, as the last
-    job to use it left them.
+    With a store, the tables that workflow jobs rewrite are read from there
+    instead, as the last job to use it left them.
     """
 
     def __init__(self, spark: SparkSession, root: str, store: TableStore | None = None):
@@ -100,7 +104,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            kept = self.store.read(name) if self.store else None
+            kept = self.store.read(name) if self.store and name in REWRITTEN else None
             if kept is not None:
                 self._cache[name] = kept
                 return kept

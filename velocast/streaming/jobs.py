@@ -13,7 +13,7 @@ from velocast.operators.demand import movements
 from velocast.plans import profile as profiles
 from velocast.plans.common import job_store, open_tables
 from velocast.plans.forecasting import jobs_from_forecasts
-from velocast.sources.store import TableStore, cut_lineage
+from velocast.sources.store import TableStore, cut_lineage, file_system
 from velocast.sources.tables import table_path
 
 # GBFS station_status snapshot as landed: counts and flags per station,
@@ -167,62 +167,68 @@ def stream_trip_files(
     file's header matched by name) and go through the same steps as
     :func:`stream_trip_ingest`. Returns the whole trip store.
     """
-    from velocast.sources.trip_files import csv_source, landed_rows, read_files
+    from velocast.sources.trip_files import csv_source, scan_files
 
     t = open_tables(spark, tables_dir)
     st = store or job_store(spark, tables_dir, "stream_trip_files")
     stored = t.trip_history.select(*trips.STORED_TRIP_COLUMNS)
-    src = read_files(spark.readStream, csv_source(csv_dir))
-    _run(src, lambda batch, epoch: _land(st, t.station, stored, landed_rows(batch)), st.path("_checkpoints/trip_files"))
+    # The stream only names the files; their lines are then read in splits.
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    src = files.load(csv_source(csv_dir)).select("path")
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        paths = [row.path for row in batch.collect()]
+        if paths:
+            _land(st, t.station, stored, scan_files(spark, paths))
+
+    _run(src, land, st.path("_checkpoints/trip_files"))
     return stored.unionByName(trips.first_copies(_landed(st, stored)))
 
 
+FLOW_SCHEMA = "station_id string, window_start timestamp_ntz, window_end timestamp_ntz, departures long, arrivals long"
+
+
+def _flow_rows(counts: DataFrame) -> DataFrame:
+    """Counts per station and window, columns (station_id, w, departures, arrivals), with wall-clock times."""
+    return counts.select(
+        "station_id", instant_to_wall("w.start").alias("window_start"), instant_to_wall("w.end").alias("window_end"),
+        "departures", "arrivals",
+    )
+
+
 def stream_flow_15min(
     spark: SparkSession, tables_dir: str, store: TableStore | None = None, lateness: str = "25 hours"
 ) -> DataFrame:
     """Tumbling 15-minute departures and arrivals per station, with a watermark.
 
-    The stream aggregates with bounded state: windows older than the
-    watermark are final and dropped from state, and events later than the
-    watermark are ignored. Updated windows are upserted into a stored table
-    each batch, so the table holds every window, final or still open.
+    Each window is written once, as final, when the watermark passes it; events
+    later than the watermark are ignored. Windows still open when the input ends are
+    read from the stream's own state, with their counts so far, so nothing is
+    written for them until they are final.
     """
     st = store or job_store(spark, tables_dir, "stream_flow_15min")
-    t = open_tables(spark, tables_dir)
-    src = spark.readStream.schema(t.trip_history.schema).parquet(landing_path(spark, tables_dir, "trip_history"))
-    m = movements(src).withColumn("event_time", as_instant("at"))
-    agg = (
-        m.withWatermark("event_time", lateness)
+    schema = open_tables(spark, tables_dir).trip_history.schema
+    src = spark.readStream.schema(schema).parquet(landing_path(spark, tables_dir, "trip_history"))
+    # The state names a count after its function; a sum tells the two sides apart there.
+    counts = (
+        movements(src).withColumn("event_time", as_instant("at")).withWatermark("event_time", lateness)
         .groupBy("station_id", F.window("event_time", "15 minutes").alias("w"))
-        .agg(
-            F.count_if(~F.col("is_arrival")).alias("departures"),
-            F.count_if(F.col("is_arrival")).alias("arrivals"),
-        )
-        .select(
-            "station_id", instant_to_wall("w.start").alias("window_start"),
-            instant_to_wall("w.end").alias("window_end"), "departures", "arrivals",
-        )
+        .agg(F.count_if(~F.col("is_arrival")).alias("departures"), F.sum(F.col("is_arrival").cast("long")).alias("arrivals"))
     )
-    keys = ["station_id", "window_start"]
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        # Update mode emits each changed window with its full count; only the
-        # batch's rows are written, and readers keep each window's newest.
-        st.append("flow_15min_updates", batch.withColumn("_batch", F.lit(epoch).cast("long")))
-
+    final, checkpoint = st.path("flow_15min"), st.path("_checkpoints/flow")
     q = (
-        agg.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", st.path("_checkpoints/flow"))
-        .trigger(availableNow=True).start()
+        _flow_rows(counts).writeStream.outputMode("append").format("parquet").option("path", final)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    updates = st.read_all("flow_15min_updates", None)
-    if updates is None:
-        return agg.sparkSession.createDataFrame([], "station_id string, window_start timestamp_ntz, window_end timestamp_ntz, departures bigint, arrivals bigint")
-    newest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct("window_end", "departures", "arrivals"), "_batch").alias("r")
-    ).select(*keys, "r.*")
-    return newest.where((F.col("departures") + F.col("arrivals")) > 0)
+    closed = spark.read.schema(FLOW_SCHEMA).parquet(final)
+    fs, state = file_system(spark, f"{checkpoint}/state")
+    if not fs.exists(state):
+        return closed
+    open_windows = spark.read.format("statestore").load(checkpoint).select(
+        "key.station_id", F.col("key.window").alias("w"), F.col("value.count").alias("departures"), F.col("value.sum").alias("arrivals")
+    )
+    return closed.unionByName(_flow_rows(open_windows))
 
 
 def merge_inventory(inventory: DataFrame, obs: DataFrame) -> DataFrame:
