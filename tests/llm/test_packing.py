@@ -7,7 +7,8 @@ from tokenizers import Tokenizer
 
 from velocast.llm.packing import SumOfSquaresPacker, pack_documents
 
-ODD = [None, "", " ", "a  b \n c", "<|endoftext|> 𝛼é\u00a0x", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n <|endoftext|", "word " * 5000, "\n\n\tx's I'll 123,456", "A b", "A b"]
+# The last two hold more white space than a look-ahead can take in.
+ODD = [None, "", " ", "a  b \n c", "<|endoftext|> 𝛼é\u00a0x", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>\n <|endoftext|", "word " * 5000, "\n\n\tx's I'll 123,456", "A b", "A b", " " * 1_000_000 + "x", "\n" * 12_001 + "<|endoftext|>" + " \n" * 9_000]
 
 
 def test_every_id_lies_in_one_piece(spark, sf001):
