@@ -37,6 +37,14 @@ def written_once(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that df doesn't have yet: name with underscores before it, if need be."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold_of(id_col: str, folds: int) -> Column:
     """A row's fold: CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
