@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and works on all that the one before
 it kept. All but the last return the columns of docs. Rows with a null id are
-not kept by stages that decide per document id; ids must be unique.
+not kept by stages that decide per document id; ids must be unique. Null and empty
+texts are scored like others and are near duplicates of nothing. Columns that the
+stages don't use stay as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.frames import read_table, semi_sized
+from velocast.llm.frames import free_name, read_table, semi_sized
 from velocast.llm.mixing import mix_sources
 from velocast.llm.packing import pack_documents
 from velocast.llm.quality import learn_quality, with_quality
@@ -26,13 +28,15 @@ TOXIC = 0.7
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier learnt from the quality labels rejects."""
     model = learn_quality(docs, read_table(spark, tables_dir, "labels"), F.lit(True))
-    return with_quality(docs, model, score_col="_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = free_name(docs, "_quality")
+    return with_quality(docs, model, score_col=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier learnt from the toxicity labels finds toxic."""
     model = learn_toxicity(docs, read_table(spark, tables_dir, "labels"), F.lit(True))
-    return with_toxicity(docs, model, score_col="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return with_toxicity(docs, model, score_col=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,10 +49,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
     mixed = mix_sources(docs, cut=False)
-    copies = cut_lineage(mixed.where("copies > 0").select("doc_id", F.col("copies").alias("_copies")))
+    number, copy = free_name(docs, "_copies"), free_name(docs, "_copy")
+    copies = cut_lineage(mixed.where("copies > 0").select("doc_id", F.col("copies").alias(number)))
     repeated = docs.join(semi_sized(copies, copies.count()), "doc_id")
-    each = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
-    return repeated.select(*docs.columns, each).drop("_copy")
+    each = F.explode(F.sequence(F.lit(1), F.col(number).cast("int"))).alias(copy)
+    return repeated.select(*docs.columns, each).drop(copy)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
