@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -110,12 +111,17 @@ def test_metre_plan_numbers_greedy_moves(spark, sf001, store):
     assert (plan.bikes_to_move > 0).all()
 
 
-def test_learned_net_flow_beats_profile_on_held_out_windows(spark):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    t = open_tables(spark, d)
-    _, _, holdout = models.learned_net_flow(t.trip_history, analytics.HOLDOUT_START)
-    s = holdout.agg(
-        F.avg(F.abs(F.col("prediction") - F.col("net"))).alias("learned"),
-        F.avg(F.abs(F.col("hist_net") - F.col("net"))).alias("profile"),
-    ).first()
-    assert s["learned"] < s["profile"]
+def test_learned_flow_beats_profile_and_no_change_on_held_out_time(spark, sf001):
+    errors = analytics.learned_flow_errors(spark, sf001)
+    assert errors["learned_flow"] < errors["no_change"] < errors["profile_flow"]
+
+
+def test_flow_cells_count_empty_windows(spark, sf001):
+    t = open_tables(spark, sf001)
+    since, until = dt.date(2025, 6, 2), dt.date(2025, 6, 13)
+    cells = models.flow_cells(t.trip_history, t.station, since, until)
+    assert cells.count() == t.station.count() * 168
+    total = cells.agg(F.sum("windows"), F.sum("departures"), F.sum("squares")).first()
+    m = demand.movements(t.trip_history).where((F.col("at") >= F.lit(since)) & (F.col("at") < F.lit(until))).join(t.station, "station_id", "left_semi")
+    net = m.groupBy("station_id", F.window(F.col("at").cast("timestamp"), "15 minutes")).agg(F.sum(F.when(F.col("is_arrival"), 1).otherwise(-1)).alias("n"))
+    assert tuple(total) == (t.station.count() * 11 * 96, m.where("NOT is_arrival").count(), net.agg(F.sum(F.col("n") ** 2)).first()[0])

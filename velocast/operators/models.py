@@ -11,13 +11,15 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velocast.functions.time import epoch_micros, from_epoch_seconds, slot_columns, ts_lit
+from velocast.functions.time import epoch_micros, slot_columns, ts_lit
+from velocast.operators.demand import movements
+from velocast.sources.store import reuse
 
 BUCKET_S = 15 * 60
 
@@ -137,53 +139,73 @@ def stockout_risk_model(status: DataFrame, station: DataFrame, split_at: dt.date
     )
 
 
-DEMAND_FEATURES = ["day_of_week", "hour_of_day", "quarter_hour", "hist_net", "hist_arr", "hist_dep", "prev_net"]
+CELL = ["station_id", "day_of_week", "hour_of_day"]
+SIDES = ["departures", "arrivals"]
 
 
-def window_start(ts) -> F.Column:
-    """Start of the 15-minute window holding a wall-clock time."""
-    return from_epoch_seconds(_bucket(ts) * BUCKET_S)
+def flow_cells(trips: DataFrame, stations: DataFrame, since: dt.date, until: dt.date) -> DataFrame:
+    """Trips per station, weekday and hour from ``since`` to before ``until``, empty windows included.
 
-
-def net_flow_windows(trips: DataFrame) -> DataFrame:
-    """Observed net flow per (station, 15-minute window) with its slot."""
-    from velocast.operators.demand import movements
-
-    m = movements(trips).withColumn("w", window_start(F.col("at")))
-    return m.groupBy("station_id", "w").agg(
-        (F.count_if(F.col("is_arrival")) - F.count_if(~F.col("is_arrival"))).cast("double").alias("net")
-    ).select("*", *slot_columns("w"))
+    A cell holds how many 15-minute windows it has in that time (``windows``), its
+    departures and arrivals, and the sum of its windows' squared net flows. Windows
+    without a trip have no row of their own: they count by number.
+    """
+    inside = movements(trips).where((F.col("at") >= F.lit(since)) & (F.col("at") < F.lit(until)))
+    arrivals, departures = F.count_if("is_arrival"), F.count_if(~F.col("is_arrival"))
+    by_window = inside.groupBy("station_id", _bucket("at").alias("w")).agg(
+        departures.alias("departures"), arrivals.alias("arrivals"), F.min("at").alias("at")
+    )
+    day, hour, _ = slot_columns("at")
+    counts = by_window.groupBy("station_id", day, hour).agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+        F.sum(F.pow(F.col("arrivals") - F.col("departures"), 2)).alias("squares"),
+    )
+    days = [sum((since + dt.timedelta(d)).isoweekday() % 7 == k for d in range((until - since).days)) for k in range(7)]
+    week = F.explode(F.array(*[F.struct(F.lit(k).alias("day_of_week"), F.lit(4 * n).alias("windows")) for k, n in enumerate(days)]))
+    every = stations.select("station_id").distinct().select("station_id", week.alias("d")).select(
+        "station_id", "d.*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")
+    )
+    return every.join(counts, CELL, "left").na.fill(0, [*SIDES, "squares"])
 
 
-def learned_net_flow(trips: DataFrame, split_at: dt.datetime, max_iter: int = 30):
-    """Fit a gradient-boosted model of 15-minute net flow per station.
+class FlowModel:
+    """Expected departures and arrivals per 15 minutes: Poisson counts with a rate per station and a common week.
 
-    Features are the slot, the station's historical profile for that slot
-    (from trips before ``split_at`` only) and the previous window's net flow.
-    Returns (model, profile used for features, holdout frame with both the
-    learned prediction and the profile heuristic).
+    A station's own rate is the offset of its cells; what is learnt is how rates
+    rise and fall over the hours and weekdays.
     """
-    from velocast.operators.demand import demand_profile
-
-    hist = demand_profile(trips.where(F.col("started_at") < ts_lit(split_at)))
-    keys = ["station_id", "day_of_week", "hour_of_day", "quarter_hour"]
-    w = net_flow_windows(trips)
-    prev = w.select(
-        "station_id", (F.col("w") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(15))).alias("w"),
-        F.col("net").alias("prev_net"),
-    )
-    x = w.join(hist, keys, "left").join(prev, ["station_id", "w"], "left").select(
-        "station_id", "w", "net", "day_of_week", "hour_of_day", "quarter_hour",
-        F.coalesce("avg_net_flow_15m", F.lit(0.0)).alias("hist_net"),
-        F.coalesce("avg_arrivals_15m", F.lit(0.0)).alias("hist_arr"),
-        F.coalesce("avg_departures_15m", F.lit(0.0)).alias("hist_dep"),
-        F.coalesce("prev_net", F.lit(0.0)).alias("prev_net"),
-    )
-    train = x.where(F.col("w") < ts_lit(split_at))
-    test = x.where(F.col("w") >= ts_lit(split_at))
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=DEMAND_FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="net", maxIter=max_iter, maxDepth=4, seed=7),
-    ])
-    model = pipe.fit(train)
-    return model, hist, model.transform(test)
+
+    def __init__(self, cells: DataFrame):
+        cells = reuse(cells)
+        every = Window.partitionBy("station_id")
+        self.rates = cells.groupBy("station_id").agg(*[(F.sum(s) / F.sum("windows")).alias(f"{s}_rate") for s in SIDES])
+        self.week = {}
+        for side in SIDES:
+            rate = F.sum(side).over(every) / F.sum("windows").over(every)
+            x = cells.where("windows > 0").withColumns({"rate": rate, "mean": F.col(side) / F.col("windows")}).where("rate > 0")
+            # Every step of the fit reads these rows again: one per station, weekday and hour.
+            x = x.select(*CELL, "windows", "mean", F.log("rate").alias("offset")).coalesce(8).cache()
+            shape = GeneralizedLinearRegression(
+                family="poisson", link="log", labelCol="mean", weightCol="windows", offsetCol="offset", regParam=1e-3, maxIter=50
+            )
+            encode = OneHotEncoder(inputCols=["hour_of_day", "day_of_week"], outputCols=["hour", "day"])
+            self.week[side] = Pipeline(stages=[encode, VectorAssembler(inputCols=["hour", "day"], outputCol="features"), shape]).fit(x)
+            x.unpersist()
+
+    def with_flow(self, points: DataFrame) -> DataFrame:
+        """Add ``learned_flow``, the expected net flow of rows with a station, weekday and hour; 0 without history."""
+        x = points.join(self.rates, "station_id", "left").withColumn("offset", F.lit(0.0))
+        for side, model in self.week.items():
+            x = model.transform(x).withColumn(side + "_share", F.col("prediction")).drop("hour", "day", "features", "prediction")
+        departures, arrivals = (F.coalesce(F.col(f"{s}_rate") * F.col(f"{s}_share"), F.lit(0.0)) for s in SIDES)
+        return x.withColumn("learned_flow", arrivals - departures).drop("offset", *[f"{s}_{c}" for s in SIDES for c in ("rate", "share")])
+
+
+def flow_errors(cells: DataFrame, flows: list[str]) -> dict[str, float]:
+    """Mean squared error over all windows, empty ones included, of forecasts held by the cells."""
+    net = F.col("arrivals") - F.col("departures")
+
+    def error(flow: str) -> F.Column:
+        return F.sum(F.col("squares") - 2 * F.col(flow) * net + F.col("windows") * F.pow(flow, F.lit(2))) / F.sum("windows")
+
+    return cells.agg(*[error(f).alias(f) for f in flows]).first().asDict()

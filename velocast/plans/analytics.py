@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.time import slot_columns
-from velocast.operators import approx, backtests, forecast, levels, lost_demand, models, relocations
+from velocast.operators import approx, backtests, demand, forecast, levels, lost_demand, models, relocations
 from velocast.plans import profile as profiles
-from velocast.plans.common import log, open_tables
+from velocast.plans.common import open_tables
 from velocast.sources.tables import Tables
 
 # Examples observed before this moment train the models; later ones are held out.
@@ -125,37 +125,37 @@ def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relocations.bike_relocations(open_tables(spark, tables_dir).trip_history)
 
 
+def learned_flow_errors(spark: SparkSession, tables_dir: str) -> dict[str, float]:
+    """Squared error per window after ``HOLDOUT_START`` of a model that learnt from the time before it.
+
+    Beside it stand the errors of the demand profile of that time and of a forecast of no change.
+    """
+    t = open_tables(spark, tables_dir)
+    span, split = profiles.slot_totals(t), HOLDOUT_START.date()
+    if span.first_day is None or not span.first_day < split <= span.last_day:
+        return {}
+    earlier = t.trip_history.where(F.greatest("started_at", "ended_at") < F.lit(split))
+    later = models.flow_cells(t.trip_history, t.station, split, span.last_day)
+    model = models.FlowModel(models.flow_cells(earlier, t.station, span.first_day, split))
+    usual = demand.demand_profile(earlier).groupBy(*models.CELL).agg((F.sum("avg_net_flow_15m") / 4).alias("profile_flow"))
+    both = model.with_flow(later).join(usual, models.CELL, "left").na.fill(0.0, ["profile_flow"]).withColumn("no_change", F.lit(0.0))
+    return models.flow_errors(both, ["learned_flow", "profile_flow", "no_change"])
+
+
 def learned_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast with a learned model of 15-minute net flow instead of the profile.
+    """Forecast with learnt departure and arrival rates instead of the demand profile.
 
-    The model trains on windows before the hold-out start; its hold-out
-    error next to the profile heuristic's is logged. Each forecastable
-    inventory row then gets the learned flow for its slot.
+    :func:`learned_flow_errors` tells how such a model does on time it has not seen.
     """
     t = open_tables(spark, tables_dir)
-    model, _, holdout = models.learned_net_flow(t.trip_history, HOLDOUT_START)
-    score = holdout.agg(
-        F.avg(F.abs(F.col("prediction") - F.col("net"))).alias("learned_mae"),
-        F.avg(F.abs(F.col("hist_net") - F.col("net"))).alias("profile_mae"),
-    ).first()
-    log.info("net flow hold-out MAE: learned %s, profile %s", score["learned_mae"], score["profile_mae"])
-    full_profile = profiles.demand_profile(t)
-    pts = forecast.forecast_inputs(t.station_inventory, t.station)
-    keys = ["station_id", "day_of_week", "hour_of_day", "quarter_hour"]
-    windows = models.net_flow_windows(t.trip_history).select(
-        "station_id", F.col("w").alias("_w"), F.col("net").alias("prev_net")
-    )
-    start = models.window_start(F.col("last_reported"))
-    x = pts.select("*", *slot_columns("last_reported"), (start - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(15))).alias("_w"))
-    x = x.join(full_profile, keys, "left").join(windows, ["station_id", "_w"], "left").select(
-        "station_id", "current_bikes", "capacity", "last_reported", "day_of_week", "hour_of_day", "quarter_hour",
-        F.coalesce("avg_net_flow_15m", F.lit(0.0)).alias("hist_net"),
-        F.coalesce("avg_arrivals_15m", F.lit(0.0)).alias("hist_arr"),
-        F.coalesce("avg_departures_15m", F.lit(0.0)).alias("hist_dep"),
-        F.coalesce("prev_net", F.lit(0.0)).alias("prev_net"),
-    )
-    y = forecast.predict(model.transform(x).withColumnRenamed("prediction", "learned_flow"), flow_col="learned_flow")
-    return y.select(
-        "station_id", F.col("last_reported").alias("forecast_ts"), F.col("hist_net").alias("profile_flow"),
-        "learned_flow", "predicted_bikes_15m", "risk_status",
+    span = profiles.slot_totals(t)
+    points = forecast.expected_flow(forecast.forecast_inputs(t.station_inventory, t.station), demand.profile_of(span.counts))
+    points = points.withColumnRenamed("expected_net_flow", "profile_flow").select("*", *slot_columns("last_reported"))
+    if span.first_day is None:
+        x = points.withColumn("learned_flow", F.lit(0.0))
+    else:
+        cells = models.flow_cells(t.trip_history, t.station, span.first_day, span.last_day + dt.timedelta(1))
+        x = models.FlowModel(cells).with_flow(points)
+    return forecast.predict(x, flow_col="learned_flow").select(
+        "station_id", F.col("last_reported").alias("forecast_ts"), "profile_flow", "learned_flow", "predicted_bikes_15m", "risk_status"
     )
