@@ -1,13 +1,15 @@
 """Mixing, license scan, quality rules and URL rules against plain Python over small made-up rows."""
 
 import collections
+import math
+import random
 import re
 
 import pytest
 
 from velocast.llm.licenses import PHRASES, scan_licenses
 from velocast.llm.mixing import mix_sources
-from velocast.llm.text_rules import apply_quality_rules
+from velocast.llm.text_rules import COMMON_WORDS, LARGEST_DISTANCE, apply_quality_rules
 from velocast.llm.urls import filter_urls
 
 TEXTS = [
@@ -61,6 +63,50 @@ def test_quality_counts(docs):
     assert apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def _distance(p, q):
+    """Jensen-Shannon distance of two lists of shares."""
+    parts = (x * math.log2(2 * x / (x + y)) for a, b in zip(p, q) for x, y in ((a, b), (b, a)) if x)
+    return math.sqrt(max(0.0, sum(parts) / 2))
+
+
+def test_texts_are_judged_by_the_common_words_of_their_own_language(spark):
+    # Made-up languages, more than any list of known ones would hold; each has 30 common words of its own.
+    rng = random.Random(5)
+    rows = []
+    for lang in range(230):
+        common = [f"l{lang}w{i}" for i in range(30)]
+        rows += [(3 * lang + i, " ".join(rng.choices(common, k=60)), f"lang{lang}", "x") for i in range(3)]
+    # Texts of one language under the name of another, and without a name.
+    foreign = " ".join(f"q{i}" for i in range(60))
+    rows += [(-1, foreign, "lang0", "x"), (-2, foreign, None, "x"), (-3, None, "lang1", "x"), (-2, foreign, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, usual string")
+    found = apply_quality_rules(docs).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    found = {r.doc_id: r for r in found}
+
+    kinds, common, by_lang = {}, {}, collections.defaultdict(list)
+    for i, text, lang, _ in rows:
+        if text and lang:
+            by_lang[lang].append((i, text))
+    for own in by_lang.values():
+        texts_with = collections.Counter(word for _, text in own for word in set(text.split()))
+        usual = sorted(texts_with, key=lambda word: (-texts_with[word], word))[:COMMON_WORDS]
+        for i, text in own:
+            n = collections.Counter(text.split())
+            digits = sum(c.isdigit() for c in text)
+            counts = [text.count(" "), 0, 0, digits, 0, len(text) - text.count(" ") - digits]
+            kinds[i] = [c / len(text) for c in counts]
+            common[i] = [n[word] / 60 for word in usual] + [1 - sum(n[word] for word in usual) / 60]
+        judged = [i for i, _ in own if not found[i].base_failed]
+        for i, _ in own:
+            expected = sum(_distance(p[i], [sum(x) / len(judged) for x in zip(*(p[j] for j in judged))]) for p in (kinds, common)) / 2
+            assert found[i].distance == pytest.approx(expected, abs=1e-6)
+            assert found[i].kept == (not found[i].base_failed and expected <= LARGEST_DISTANCE)
+    assert not found[-1].kept, "no word of its language"
+    assert found[-2].kept and found[-2].distance is None, "no language to compare with"
+    assert found[-3].base_failed
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i * i % 97), ["a", "b", "c", None][i % 7 % 4], 0) for i in range(700)] + [(700, None, "a", 0), (701, "", "z", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
