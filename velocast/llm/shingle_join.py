@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from velocast.llm.components import connected_components
 from velocast.llm.frames import semi_sized
-from velocast.llm.shingles import mix, shingle_sets
+from velocast.llm.shingles import mix, shingle_sets, small_batches
 from velocast.sources.store import cut_lineage
 
 #: Texts whose shingles tell which ones are common, and in how many of these a common one is.
@@ -83,7 +83,7 @@ def _sketches(docs: DataFrame, n: int, bands: Bands, common: np.ndarray) -> Data
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges, seen = bands.edges(1000), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, rows, keys = batch.column(0).to_pylist(), [], []
             for doc, own in zip(ids, shingle_sets(batch.column(1).to_pylist(), n), strict=True):
                 size = len(own)

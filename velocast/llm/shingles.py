@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pandas.util import hash_array
 
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -17,6 +18,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about max_bytes, so that what is worked out for a batch stays small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * max_bytes // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_runs(texts: Iterable[str | None], max_chars: int = 4_000_000) -> Iterator[list[str | None]]:
     """Consecutive runs of texts of about max_chars together; a longer text is a run of its own."""
     run: list[str | None] = []
@@ -43,7 +52,7 @@ def shingle_sets(texts: Iterable[str | None], n: int) -> Iterator[np.ndarray]:
     A text of fewer than n words has its whole word sequence as its only
     shingle; one without words has none.
     """
-    for run in text_runs(texts):
+    for run in text_runs(texts, 1_000_000):
         words = [words_of(text) for text in run]
         flat = np.empty(sum(map(len, words)), dtype=object)
         flat[:] = [word for ws in words for word in ws]
