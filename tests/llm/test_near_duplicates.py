@@ -6,6 +6,7 @@ import random
 import pytest
 
 from velocast.llm.components import connected_components
+from velocast.llm import shingle_join
 from velocast.llm.shingle_join import near_duplicate_components
 
 
@@ -50,6 +51,17 @@ def test_groups_equal_brute_force(spark, n, percent):
     assert len(found) == len(texts)
 
 
+def test_texts_that_share_a_passage_are_not_compared(spark):
+    """Made-up texts of which a third is one common passage; only the last two are similar."""
+    passage = " ".join(f"s{i}" for i in range(100))
+    rows = [(i, " ".join(f"o{i}_{j}" for j in range(200)) + " " + passage) for i in range(300)]
+    rows.append((300, rows[-1][1] + " more"))
+    docs = spark.createDataFrame(rows, "id long, text string")
+    common = shingle_join._common_shingles(docs, 5)
+    sketches = shingle_join._sketches(docs, 5, shingle_join.Bands(80), common)
+    assert {r.id for r in shingle_join._candidate_clusters(sketches).collect()} == {299, 300}
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
