@@ -26,7 +26,10 @@ def _auc(labels: np.ndarray, scores: np.ndarray) -> float:
 
 
 def test_stockout_model_ranks_well(spark, sf001):
-    got = analytics.stockout_risk_model(spark, sf001).toPandas()
+    scored = analytics.stockout_risk_model(spark, sf001)
+    # Scoring reads the stored examples and does not join the status history again.
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    got = scored.toPandas()
     assert got["probability"].between(0, 1).all()
     assert got["label"].nunique() == 2
     assert _auc(got["label"].to_numpy(), got["probability"].to_numpy()) >= 0.70

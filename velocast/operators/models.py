@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from velocast.functions.time import epoch_micros, slot_columns, ts_lit
 from velocast.operators.demand import movements
-from velocast.sources.store import reuse
+from velocast.sources.store import cut_lineage, reuse
 
 BUCKET_S = 15 * 60
 
@@ -94,6 +94,10 @@ def stockout_examples(status: DataFrame, station: DataFrame) -> DataFrame:
     return x.withColumn("label", label)
 
 
+EXAMPLE_COLUMNS = [
+    "id", "station_id", "last_reported", "num_bikes_available", "num_docks_available", "capacity", "is_renting",
+    "is_returning", "prev_at", "prev_bikes", "label",
+]
 STOCKOUT_FEATURES = [
     "bikes", "docks", "cap", "fill", "low1", "low3", "full1", "full3", "trend", "hour_sin", "hour_cos",
     "renting", "returning", "empty_now", "full_now", "min_side", "dow",
@@ -124,7 +128,8 @@ def stockout_features(x: DataFrame) -> DataFrame:
 
 def stockout_risk_model(status: DataFrame, station: DataFrame, split_at: dt.datetime) -> DataFrame:
     """Train on examples before ``split_at``, score those from then on."""
-    ex = stockout_features(stockout_examples(status, station))
+    # Training and scoring read the examples several times; only what features need is kept.
+    ex = stockout_features(cut_lineage(stockout_examples(status, station).select(*EXAMPLE_COLUMNS)))
     train = ex.where(F.col("last_reported") < ts_lit(split_at))
     test = ex.where(F.col("last_reported") >= ts_lit(split_at))
     pipe = Pipeline(stages=[
