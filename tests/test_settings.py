@@ -62,3 +62,30 @@ def test_settled_pairs_drop_out_of_later_rounds(spark, caplog):
     assert got == _sequential(edges)
     open_pairs = [int(n) for n in re.findall(r"allocation: (\d+) pairs", caplog.text)]
     assert open_pairs[-1] < open_pairs[0] and open_pairs == sorted(open_pairs, reverse=True)
+
+
+def test_allocation_in_a_dense_city_looks_at_few_pairs(spark, caplog):
+    """All stations are in range of each other; moves equal the sequential loop's over all pairs, group by group."""
+    rng = random.Random(4)
+
+    def stations(kind: str) -> list[tuple]:
+        return [
+            (g, f"{kind}{i:03}", 40.4 + rng.random() * 0.02, -80 + rng.random() * 0.02, rng.randint(1, 9), rng.randint(1, 2), 20, rng.randint(5, 18))
+            for g in (1, 2) for i in range(250)
+        ]
+
+    columns = "g int, station_id string, lat double, lon double, {} int, priority int, capacity int, predicted_bikes_15m int"
+    sources = spark.createDataFrame(stations("s"), columns.format("available"))
+    sinks = spark.createDataFrame(stations("k"), columns.format("needed"))
+    with caplog.at_level(logging.INFO, logger="velocast"):
+        moves = matching.allocate_within(sources, sinks, 5000.0, by=["g"]).collect()
+    edges = matching.radius_pairs(sources, sinks, 5000.0, by=["g"]).select(
+        "g", "from_station_id", "to_station_id", "distance_m", "source_priority", "sink_priority", "available", "needed",
+        "sink_capacity", "sink_predicted",
+    ).collect()
+    assert len(edges) == 2 * 250 * 250
+    for g in (1, 2):
+        got = {(m.from_station_id, m.to_station_id): m.bikes_to_move for m in moves if m.g == g}
+        assert got == _sequential([tuple(e)[1:] for e in edges if e.g == g])
+    seen = [int(n) for n in re.findall(r"allocation: (\d+) pairs", caplog.text)]
+    assert max(seen) <= matching.PAIRS_PER_SOURCE * 500

@@ -3,7 +3,8 @@
 Two matchers exist. The one-sink matcher gives each source its single best sink
 (by sink priority, then planar distance in degrees) and never lowers a sink's
 need, so a sink can be oversupplied. The intended one allocates within a
-radius in metres with budgets on both sides (:func:`greedy_allocation`).
+radius in metres with budgets on both sides (:func:`allocate_within`, and
+:func:`greedy_allocation` over given pairs).
 
 No matcher builds the sources x sinks product. Nearest-sink search goes down a
 hierarchy of the cells that hold sinks; radius search joins each source to the
@@ -23,7 +24,7 @@ from velocast.functions.geo import haversine_m, planar_deg, unit_cube_cell
 from velocast.functions.numeric import round_half_up
 from velocast.functions.time import ts_lit
 from velocast.operators.ranking import with_row_number
-from velocast.sources.store import broadcast_within, cut_lineage, reuse
+from velocast.sources.store import broadcast_within, cut_lineage, reuse, written_once
 
 log = logging.getLogger("velocast")
 
@@ -232,43 +233,160 @@ def number_jobs(moves: DataFrame, forecast_ts, created_at: dt.datetime) -> DataF
 
 
 def radius_pairs(
-    sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5000.0, by: Sequence[str] = ()
+    sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5000.0, by: Sequence[str] = (),
+    also: Sequence[str] = (), sinks_fit: bool = False,
 ) -> DataFrame:
     """Every (source, sink) pair with different ids within ``max_distance_m`` metres.
 
-    Sinks are placed in cubes of side ``max_distance_m`` over Earth-centred
-    coordinates and each source probes its 27 neighbouring cubes, so the join
-    is an equi-join whose output is only near pairs; the haversine filter
+    Sinks are placed in cubes of side 2 * ``max_distance_m`` over Earth-centred
+    coordinates and each source probes the 8 cubes that its radius can reach, so
+    the join is an equi-join whose output is only near pairs; the haversine filter
     then makes it exact. Only stations that agree in the columns ``by`` are paired.
+    ``also`` names further columns of either side to keep; ``sinks_fit`` says that
+    every executor can hold the sinks.
     """
     cell = float(max_distance_m)
+    cube = ("cx", "cy", "cz")
     k = sinks.select(
         *by, F.col("station_id").alias("to_station_id"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
         F.col("needed"), F.col("priority").alias("sink_priority"),
         F.col("capacity").alias("sink_capacity"), F.col("predicted_bikes_15m").alias("sink_predicted"),
-        *unit_cube_cell(F.col("lat"), F.col("lon"), cell),
-    )
-    rng = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    s = (
-        sources.select(
-            *by, F.col("station_id").alias("from_station_id"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
-            "available", F.col("priority").alias("source_priority"),
-            *unit_cube_cell(F.col("lat"), F.col("lon"), cell),
-        )
-        .withColumn("dx", F.explode(rng)).withColumn("dy", F.explode(rng)).withColumn("dz", F.explode(rng))
-        .select(
-            *by, "from_station_id", "lat1", "lon1", "available", "source_priority",
-            (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"),
-            (F.col("cz") + F.col("dz")).alias("cz"),
-        )
+        *[c for c in also if c in sinks.columns], *unit_cube_cell(F.col("lat"), F.col("lon"), cell),
+    ).withColumns({c: F.shiftright(c, 1) for c in cube})
+    s = sources.select(
+        *by, F.col("station_id").alias("from_station_id"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"),
+        "available", F.col("priority").alias("source_priority"),
+        *[c for c in also if c in sources.columns], *unit_cube_cell(F.col("lat"), F.col("lon"), cell),
     )
-    pairs = s.join(k, [*by, "cx", "cy", "cz"]).where(F.col("from_station_id") != F.col("to_station_id"))
+    for c in cube:
+        s = s.withColumn(c, F.explode(F.array(F.shiftright(F.col(c) - 1, 1), F.shiftright(F.col(c) + 1, 1))))
+    if sinks_fit:
+        k = F.broadcast(k)
+    pairs = s.join(k, [*by, *cube]).where(F.col("from_station_id") != F.col("to_station_id"))
     pairs = pairs.withColumn("distance_m", haversine_m("lat1", "lon1", "lat2", "lon2"))
     return pairs.where(F.col("distance_m") <= F.lit(max_distance_m)).select(
         *by, "from_station_id", "to_station_id", "distance_m", "source_priority", "sink_priority",
         "available", "needed", F.least("available", "needed").cast("int").alias("move_count"),
-        "sink_capacity", "sink_predicted",
+        "sink_capacity", "sink_predicted", *also,
+    )
+
+
+def _sink_room() -> Column:
+    """Bikes a sink can take before the free docks or its need run out."""
+    return F.least("needed", F.coalesce(F.col("capacity") - F.col("predicted_bikes_15m"), F.col("needed"))).cast("int")
+
+
+#: Searches for sinks see about this many pairs per source, and reach down to 2**-HALVINGS of the greatest distance.
+PAIRS_PER_SOURCE, HALVINGS = 16, 10
+#: Sinks with the bikes promised to them that every executor can hold.
+SINKS_TO_BROADCAST = 100_000
+#: What sources offer to one sink.
+OFFERS = "array<struct<rank:bigint,bikes:int,distance_m:double>>"
+
+
+def _first_reach(sources: DataFrame, sinks: DataFrame, max_distance_m: float, by: Sequence[str], pairs: int) -> float:
+    """The greatest halving of ``max_distance_m`` within which about ``pairs`` pairs lie."""
+    cube = ("cx", "cy", "cz")
+    finest = unit_cube_cell(F.col("lat"), F.col("lon"), max_distance_m / 2**HALVINGS)
+    points = sources.select(*by, *finest, F.lit(1).alias("s"), F.lit(0).alias("k")).unionByName(
+        sinks.select(*by, *finest, F.lit(0).alias("s"), F.lit(1).alias("k"))
+    ).withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(HALVINGS))))
+    cells = points.groupBy(*by, "h", *[F.expr(f"shiftright({c}, {HALVINGS} - h)").alias(c) for c in cube]).agg(
+        F.sum("s").alias("s"), F.sum("k").alias("k")
     )
+    # A circle has three times the area of the square over its radius, and cubes cut the ground into smaller pieces.
+    found = {r.h: 6 * r.n for r in cells.groupBy("h").agg(F.sum(F.col("s") * F.col("k")).alias("n")).collect()}
+    return max_distance_m / 2 ** min((h for h, n in found.items() if n <= pairs), default=HALVINGS)
+
+
+def allocate_within(sources: DataFrame, sinks: DataFrame, max_distance_m: float = 5000.0, by: Sequence[str] = ()) -> DataFrame:
+    """The moves of :func:`greedy_allocation` over all :func:`radius_pairs`, without listing all pairs.
+
+    Every source offers its bikes to the best sinks that still have room for it,
+    and every sink keeps the offers of the highest-ranked sources. What a sink
+    turns down or gives back is offered elsewhere in the next round. A sink's room for a
+    source only ever shrinks, so the rounds end in the sequential loop's moves. Only
+    sources with bikes left search, and only as far out as ``PAIRS_PER_SOURCE``
+    allows; the reach grows as sources and sinks drop out. Sinks of the next priority
+    follow when those of the one before are settled.
+
+    Where ``by`` holds a column ``max_distance_m``, it limits the distance further.
+    """
+    order = ["priority", F.col("available").desc(), "station_id", *by]
+    sources = sources.select(*by, "station_id", "lat", "lon", "available", "priority", F.col("available").alias("left"))
+    sources = written_once(with_row_number(sources, order, "rank"))
+    sinks = written_once(
+        sinks.withColumn("room", _sink_room()).where("room > 0")
+        .select(*by, "station_id", "lat", "lon", "needed", "capacity", "predicted_bikes_15m", "priority", "room")
+        .withColumn("sink", F.monotonically_increasing_id())
+    )
+    pairs = PAIRS_PER_SOURCE * sources.count()
+    sent = sinks.select("sink", F.inline(F.array().cast(OFFERS)))
+    for priority, count in sorted((r[0], r[1]) for r in sinks.groupBy("priority").count().collect()):
+        left = written_once(_less(sources, sent))
+        needy = sinks.where(F.col("priority") == priority)
+        sent = sent.unionByName(_settle(left, needy, float(max_distance_m), by, pairs, count <= SINKS_TO_BROADCAST))
+    moves = sent.groupBy("sink", "rank").agg(F.sum("bikes").cast("int").alias("bikes_to_move"), F.first("distance_m").alias("distance_m"))
+    return (
+        moves.join(sources.select("rank", F.col("station_id").alias("from_station_id")), "rank")
+        .join(sinks.select("sink", *by, F.col("station_id").alias("to_station_id"), "priority"), "sink")
+        .select(*by, "from_station_id", "to_station_id", "bikes_to_move", "distance_m", "priority")
+    )
+
+
+def _less(sources: DataFrame, sent: DataFrame) -> DataFrame:
+    """Sources that have bikes left after those ``sent``."""
+    gone = sent.groupBy("rank").agg(F.sum("bikes").alias("gone"))
+    left = (F.col("left") - F.coalesce("gone", F.lit(0))).cast("int")
+    return sources.join(gone, "rank", "left").withColumn("left", left).drop("gone").where("left > 0")
+
+
+def _settle(sources: DataFrame, sinks: DataFrame, max_distance_m: float, by: Sequence[str], pairs: int, fit: bool) -> DataFrame:
+    """Rounds of offers to sinks of one priority: (sink, rank, bikes, distance_m) of the moves.
+
+    Each round looks at about ``pairs`` pairs at most; ``fit`` says that every executor can hold the sinks.
+    """
+    none = F.array().cast(OFFERS)
+    reach = _first_reach(sources, sinks, max_distance_m, by, pairs)
+    sinks = sinks.withColumn("taken", none)
+    nearest = Window.partitionBy("rank").orderBy("distance_m", "to_station_id")
+
+    def keep(state: Column, offer: Column) -> Column:
+        bikes = F.least(state["room"], offer["bikes"])
+        kept = F.array(F.struct(offer["rank"].alias("rank"), bikes.alias("bikes"), offer["distance_m"].alias("distance_m")))
+        return F.when(bikes > 0, F.struct((state["room"] - bikes).alias("room"), F.concat(state["taken"], kept).alias("taken"))).otherwise(state)
+
+    while True:
+        active = _less(sources, sinks.select(F.inline("taken")))
+        promised = F.filter("taken", lambda x: x["rank"] <= F.col("rank"))
+        for_it = F.col("room") - F.aggregate(promised, F.lit(0), lambda n, x: n + x["bikes"])
+        near = radius_pairs(active, sinks, reach, by, also=["rank", "left", "sink", "room", "taken"], sinks_fit=fit)
+        if "max_distance_m" in by:
+            near = near.where("distance_m <= max_distance_m")
+        near = near.select("rank", "left", "sink", "to_station_id", "distance_m", for_it.alias("room")).where("room > 0")
+        before = F.coalesce(F.sum("room").over(nearest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        offers = near.select(
+            "sink", "rank", F.least("room", F.col("left") - before).cast("int").alias("bikes"), "distance_m",
+            # Counted once per source, with its first offer.
+            F.when(before == 0, F.count("*").over(Window.partitionBy("rank"))).otherwise(0).alias("seen"),
+        ).where("bikes > 0")
+        more = offers.groupBy("sink").agg(
+            F.collect_list(F.struct("rank", "bikes", "distance_m")).alias("more"), F.sum("seen").alias("seen")
+        )
+        state = F.struct(F.col("room"), none.alias("taken"))
+        all_offers = F.array_sort(F.concat("taken", "more"))
+        sinks = written_once(
+            sinks.drop("seen").join(more, "sink", "left")
+            .withColumn("taken", F.when(F.col("more").isNull(), F.col("taken")).otherwise(F.aggregate(all_offers, state, keep)["taken"]))
+            .drop("more")
+        )
+        seen = sinks.agg(F.sum("seen")).first()[0] or 0
+        log.info("allocation: %s pairs open within %.0f m", seen, reach)
+        if not seen and reach >= max_distance_m:
+            return sinks.select("sink", F.inline("taken"))
+        # Twice the reach sees some four times the pairs.
+        if 4 * seen <= pairs:
+            reach = min(2 * reach, max_distance_m)
 
 
 def greedy_allocation(

@@ -145,8 +145,7 @@ def radius_pairs_m(spark: SparkSession, tables_dir: str, max_distance_m: float =
 def greedy_allocation(spark: SparkSession, tables_dir: str, max_distance_m: float = 5000.0) -> DataFrame:
     t = open_tables(spark, tables_dir)
     _, sources, sinks = _roles(t)
-    pairs = matching.radius_pairs(sources, sinks, max_distance_m)
-    return matching.greedy_allocation(pairs).select(
+    return matching.allocate_within(sources, sinks, max_distance_m).select(
         "from_station_id", "to_station_id", "bikes_to_move", "distance_m"
     )
 
@@ -163,7 +162,7 @@ def rebalance_plan_metres(
     snap = matching.forecast_snapshot(history, t.station, t.station_inventory)
     ts = snap.agg(F.max("forecast_ts").alias("t")).first()["t"]
     sources, sinks = matching.split_roles(snap)
-    moves = matching.greedy_allocation(matching.radius_pairs(sources, sinks, max_distance_m))
+    moves = matching.allocate_within(sources, sinks, max_distance_m)
     jobs = matching.number_jobs(moves, ts, AS_OF)
     return store.write("rebalancing_jobs", jobs)
 
@@ -190,9 +189,8 @@ def rebalance_settings_comparison(
         *labels, "station_id", F.col("last_reported").alias("forecast_ts"), "predicted_bikes_15m", risk.alias("risk_status")
     ))
     sources, sinks = matching.split_roles(matching.forecast_snapshot(forecasts, t.station, t.station_inventory), by=labels)
-    pairs = matching.radius_pairs(sources, sinks, float(max(max_distances_m)), by=labels)
-    pairs = pairs.select("*", each("max_distance_m", max_distances_m)).where("distance_m <= max_distance_m")
-    moves = cut_lineage(matching.greedy_allocation(pairs, by=settings))
+    offering, needing = (side.select("*", each("max_distance_m", max_distances_m)) for side in (sources, sinks))
+    moves = cut_lineage(matching.allocate_within(offering, needing, float(max(max_distances_m)), by=settings))
     totals = moves.groupBy(*settings).agg(
         F.count("*").alias("moves"), F.sum("bikes_to_move").alias("bikes"),
         F.sum(F.col("bikes_to_move") * F.col("distance_m") / 1000).alias("bike_km"),

@@ -49,7 +49,7 @@ def _suggest(t: Tables, st: TableStore, max_distance_m: float) -> DataFrame:
     located = t.station.where("lat IS NOT NULL AND lon IS NOT NULL").select("station_id", "lat", "lon")
     own = f.join(located, "station_id").join(inventory.select("station_id", "capacity"), "station_id")
     sources, sinks = matching.split_roles(own)
-    moves = matching.greedy_allocation(matching.radius_pairs(sources, sinks, max_distance_m))
+    moves = matching.allocate_within(sources, sinks, max_distance_m)
     added = cut_lineage(tasks.new_suggestions(t.suggestions, tasks.suggestion_dedup(moves, t.suggestions, t.tasks, AS_OF)))
     st.write("suggestions", t.suggestions.unionByName(added))
     return added
