@@ -9,7 +9,7 @@ from velocast.llm import queries
 from velocast.llm.byte_context import learn_contexts
 from velocast.llm.frames import fold_of
 from velocast.llm.language import learn_languages, letters_only, with_language
-from velocast.llm.quality import PassageAttention, learn_quality, with_quality
+from velocast.llm.quality import PassageAttention, learn_quality, passage_features, with_quality
 from velocast.llm.toxicity import ToxicityModel, learn_toxicity, with_toxicity
 
 ODD = [(1, None), (2, ""), (3, " \n"), (4, "###"), (5, "ab " * 200_000), (6, "é"), (7, "x" * 300_000)]
@@ -37,6 +37,20 @@ def test_odd_texts_and_clashing_columns(spark, tables, learn, score):
     assert score(docs.limit(0), model).count() == 0
 
 
+def test_passages_are_worked_out_for_a_few_texts_at_a_time(monkeypatch):
+    texts, sizes = [None, *[start + " ab" * 3_000 for start in ("x", "7", "\u00e9", "")] * 50], []
+
+    def noted(run):
+        sizes.append(sum(len(text or "") for text in run))
+        return passage_features(run)
+
+    monkeypatch.setattr("velocast.llm.quality.passage_features", noted)
+    scores = PassageAttention().score(texts)
+    assert len(sizes) > 1 and max(sizes) <= 250_001
+    monkeypatch.setattr("velocast.llm.quality.RUN_CHARS", 10**9)
+    assert np.array_equal(scores, PassageAttention().score(texts))
+
+
 def test_models_without_labels_still_score():
     assert PassageAttention().fit([], __import__("numpy").empty(0)).score(["a", None]).tolist() == [0.5, 0.5]
     assert ToxicityModel().fit([], __import__("numpy").empty(0)).score(["a", None]).max() < 0.01
